@@ -331,3 +331,54 @@ def model_ready_daily(orders_df: DataFrame, keys=CITY) -> DataFrame:
 def training_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """30-day input windows and the next 7 days' revenue, per city and split."""
     return S.sliding_windows(model_ready_daily(orders(spark, base_dir)), keys=CITY)
+
+
+# ---------------------------------------------------------------- daily feature table
+
+FEATURE_EXTRA = [
+    "daily_revenue_lag_1", "daily_revenue_lag_7", "daily_revenue_lag_14", "daily_revenue_lag_30",
+    "daily_revenue_roll_mean_7", "daily_revenue_roll_mean_14", "daily_revenue_roll_mean_30",
+    "daily_revenue_roll_std_7", "daily_revenue_roll_std_14", "daily_revenue_roll_std_30",
+    "daily_revenue_ema_7", "daily_revenue_ema_14", "daily_revenue_ema_30",
+    "day_of_week", "day_of_month", "month_num", "quarter", "is_weekend", "week_of_year", "day_of_year_feat",
+    "hour_sin", "hour_cos", "dow_sin", "dow_cos", "month_sin", "month_cos",
+    "fourier_sin_1", "fourier_cos_1", "fourier_sin_2", "fourier_cos_2",
+    "fourier_sin_3", "fourier_cos_3", "fourier_sin_4", "fourier_cos_4",
+    "trend_diff_1", "trend_diff_7", "trend_pct_change_7", "momentum",
+]
+"""Derived feature columns of the daily feature table, after the 13 daily measures."""
+
+FEATURE_INPUTS = [m for m in S.DAILY_MEASURES if m != "daily_revenue"] + FEATURE_EXTRA + ["daily_revenue"]
+"""The 51 model inputs of a feature row: 12 measures, 38 derived features, then the target."""
+
+
+def daily_features(orders_df: DataFrame, keys=CITY) -> DataFrame:
+    """Daily rollup plus lag, rolling, EMA, calendar, cyclical, Fourier and trend features,
+    with rows holding any null dropped (this removes each series' 30-row lead-in)."""
+    daily = S.daily_rollup(orders_df, keys)
+    feats = (S.add_window_features(daily, "daily_revenue", keys)
+             .withColumns(calendar_columns("date"))
+             .withColumns(cyclical_columns("date"))
+             .withColumns(fourier_columns("date")))
+    return feats.select(*keys, "date", *S.DAILY_MEASURES, *FEATURE_EXTRA).dropna()
+
+
+def cleaned_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders with missing measures and dimensions imputed (group medians, modes).
+
+    Amounts are not capped or scaled here, so revenue stays in currency.
+    """
+    from orderlens.operators import prepare as P
+    o = orders(spark, base_dir)
+    med, fallback = P.fit_group_medians(o.select("city", "category", *P.MEDIAN_COLUMNS))
+    o = P.apply_group_medians(o, med, fallback)
+    return P.apply_modes(o, P.fit_modes(o.select(*P.MODE_COLUMNS)))
+
+
+def daily_feature_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write the daily feature table per city (Parquet, partitioned by city) and return it."""
+    from orderlens.session import output_path
+    path = target or output_path(spark, "tables", "daily_features")
+    daily_features(cleaned_orders(spark, base_dir)).write.mode("overwrite").partitionBy("city").parquet(path)
+    t = spark.read.parquet(path)
+    return t.select("city", *[c for c in t.columns if c != "city"])

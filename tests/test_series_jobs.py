@@ -32,3 +32,12 @@ CASES = [
 def test_matches_sql(spark, sf001, job, sql, key):
     want = duck(sf001).execute(sql).fetchall()
     assert_same_rows(job(spark, sf001), want, key, rel=1e-9, abs_=1e-9)
+
+
+def test_daily_feature_table(spark, sf0001):
+    df = J.daily_feature_job(spark, sf0001)
+    assert len(df.columns) == 1 + 1 + 51
+    assert df.count() > 0
+    assert df.dropna().count() == df.count()
+    lead = df.groupBy("city").agg({"date": "min"}).collect()
+    assert lead
