@@ -1,0 +1,162 @@
+"""Spark jobs that train, store and apply one forecasting network per series and model.
+
+The daily rows of each series are repeated once per model name (an
+``explode`` of the model list) and hash-partitioned on ``(*keys, model)``
+so that every group trains in its own task through ``applyInPandas``. A
+group holds one series' daily rows, bounded by its number of days, never
+order lines. Scoring pairs each series' rows with its stored model through
+``cogroup``.
+
+Inside a group, inputs are scaled to [0, 1] with the minimum and maximum of
+the series' training rows; windows of ``seq_len`` rows predict the next
+``horizon`` targets and never cross a split.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.operators import networks as N
+
+MODEL_TABLE_FIELDS = (
+    "n_train_windows int, n_val_windows int, n_epochs int, best_epoch int, best_val_loss double, "
+    "weights binary, x_min array<double>, x_max array<double>, y_min double, y_max double, "
+    "train_loss array<double>, val_loss array<double>")
+
+
+def _key_schema(keys: Sequence[str]) -> str:
+    return ", ".join(f"{k} string" for k in keys)
+
+
+def with_models(daily: DataFrame, models: Sequence[str]) -> DataFrame:
+    """One copy of every daily row per model name."""
+    return daily.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
+
+
+def _scaled(pdf: pd.DataFrame, inputs: Sequence[str], target: str, lo=None, hi=None, ylo=None, yhi=None):
+    x = pdf[list(inputs)].to_numpy(dtype=np.float64)
+    y = pdf[target].to_numpy(dtype=np.float64)
+    train = (pdf["split"] == "train").to_numpy()
+    if lo is None:
+        lo, hi = x[train].min(0), x[train].max(0)
+        ylo, yhi = float(y[train].min()), float(y[train].max())
+    span = np.where(hi > lo, hi - lo, 1.0)
+    xs = np.where(hi > lo, (x - lo) / span, 0.0)
+    yspan = yhi - ylo if yhi > ylo else 1.0
+    ys = (y - ylo) / yspan if yhi > ylo else np.zeros_like(y)
+    return xs, ys, y, lo, hi, ylo, yhi
+
+
+def _windows(xs, ys, mask, seq_len, horizon):
+    idx = np.flatnonzero(mask)
+    k = len(idx)
+    n = k - seq_len - horizon + 1
+    if n <= 0:
+        return np.zeros((0, seq_len, xs.shape[1])), np.zeros((0, horizon)), np.zeros(0, dtype=int)
+    rows = idx[np.arange(n)[:, None] + np.arange(seq_len)[None, :]]
+    tgt = idx[np.arange(n)[:, None] + seq_len + np.arange(horizon)[None, :]]
+    return xs[rows], ys[tgt], rows[:, -1]
+
+
+def fit_models(daily: DataFrame, inputs: Sequence[str], target: str = "daily_revenue",
+               keys: Sequence[str] = ("city",), models: Sequence[str] = N.MODELS,
+               cfg: N.NetConfig | None = None, seed: str = "orderlens") -> DataFrame:
+    """Train every model on every series; one row per series and model.
+
+    ``daily`` needs ``(*keys, date, split, *inputs)``; series lacking a
+    training or validation window are left out. The seed of each fit is a
+    stable hash of the series keys, the model name and ``seed``.
+    """
+    keys, inputs, models = list(keys), list(inputs), list(models)
+    cfg = cfg or N.NetConfig()
+    schema = f"{_key_schema(keys)}, model string, {MODEL_TABLE_FIELDS}"
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date").reset_index(drop=True)
+        model = pdf["model"].iloc[0]
+        key_vals = [str(pdf[k].iloc[0]) for k in keys]
+        xs, ys, _, lo, hi, ylo, yhi = _scaled(pdf, inputs, target)
+        split = pdf["split"].to_numpy()
+        xt, yt, _ = _windows(xs, ys, split == "train", cfg.seq_len, cfg.horizon)
+        xv, yv, _ = _windows(xs, ys, split == "validation", cfg.seq_len, cfg.horizon)
+        if len(xt) == 0 or len(xv) == 0:
+            return pd.DataFrame(columns=[*keys, "model", *[f.split()[0] for f in MODEL_TABLE_FIELDS.split(", ")]])
+        params, history, best_epoch = N.train_network(model, xt, yt, xv, yv, cfg,
+                                                      N.stable_seed(*key_vals, model, seed))
+        row = {**dict(zip(keys, key_vals)), "model": model, "n_train_windows": len(xt),
+               "n_val_windows": len(xv), "n_epochs": len(history), "best_epoch": best_epoch,
+               "best_val_loss": float(history[best_epoch - 1][1]), "weights": N.pack(params),
+               "x_min": lo.tolist(), "x_max": hi.tolist(), "y_min": ylo, "y_max": yhi,
+               "train_loss": [h[0] for h in history], "val_loss": [h[1] for h in history]}
+        return pd.DataFrame([row])
+
+    from orderlens.session import cut_lineage
+    daily = cut_lineage(daily.select(*keys, "date", "split", *inputs), "model_inputs")
+    n_series = daily.select(*keys).distinct().count()
+    rows = with_models(daily, models)
+    return (rows.repartition(max(1, 2 * n_series * len(models)), *keys, "model")
+            .groupBy(*keys, "model").applyInPandas(fit, schema))
+
+
+def score_models(daily: DataFrame, model_table: DataFrame, inputs: Sequence[str], target: str = "daily_revenue",
+                 keys: Sequence[str] = ("city",), split: str = "test", cfg: N.NetConfig | None = None,
+                 models: Sequence[str] = N.MODELS) -> DataFrame:
+    """Forecast every window of ``split`` with the stored models, all horizon steps at once.
+
+    One row per series, model, window and step with ``origin`` (day of the
+    window's last input row), ``actual`` (target in currency), ``predicted``
+    (model output scaled back to currency) and, for attention models, the
+    window's attention weights.
+    """
+    keys, inputs = list(keys), list(inputs)
+    cfg = cfg or N.NetConfig()
+    schema = (f"{_key_schema(keys)}, model string, origin date, step int, actual double, predicted double, "
+              "attention array<double>")
+    cols = [*keys, "model", "origin", "step", "actual", "predicted", "attention"]
+
+    def score(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or stored.empty:
+            return pd.DataFrame(columns=cols)
+        rows = rows.sort_values("date").reset_index(drop=True)
+        m = stored.iloc[0]
+        xs, _, y, *_ = _scaled(rows, inputs, target, np.asarray(m["x_min"]), np.asarray(m["x_max"]),
+                               float(m["y_min"]), float(m["y_max"]))
+        mask = (rows["split"] == split).to_numpy()
+        xw, _, last = _windows(xs, np.zeros(len(rows)), mask, cfg.seq_len, cfg.horizon)
+        if len(xw) == 0:
+            return pd.DataFrame(columns=cols)
+        params = N.unpack(m["weights"])
+        pred, att = N.predict(m["model"], params, xw, cfg)
+        span = float(m["y_max"]) - float(m["y_min"])
+        pred = pred.astype(np.float64) * (span if span > 0 else 0.0) + float(m["y_min"])
+        idx = np.flatnonzero(mask)
+        pos = {r: i for i, r in enumerate(idx)}
+        out = []
+        dates = rows["date"].to_numpy()
+        for w, r_last in enumerate(last):
+            start = pos[r_last] + 1
+            for step in range(cfg.horizon):
+                out.append({**{k: str(rows[k].iloc[0]) for k in keys}, "model": m["model"],
+                            "origin": dates[r_last], "step": step + 1,
+                            "actual": float(y[idx[start + step]]), "predicted": float(pred[w, step]),
+                            "attention": att[w].astype(np.float64).tolist() if att is not None else None})
+        return pd.DataFrame(out, columns=cols)
+
+    rows = with_models(daily.select(*keys, "date", "split", *inputs), list(models))
+    grouped_rows = rows.groupBy(*keys, "model")
+    grouped_models = model_table.groupBy(*keys, "model")
+    return grouped_rows.cogroup(grouped_models).applyInPandas(score, schema)
+
+
+def history_rows(model_table: DataFrame, keys: Sequence[str] = ("city",)) -> DataFrame:
+    """Per-epoch training and validation loss with the first best epoch flagged."""
+    h = model_table.select(*keys, "model", "best_epoch",
+                           F.posexplode(F.arrays_zip("train_loss", "val_loss")).alias("_i", "_l"))
+    return h.select(*keys, "model", (F.col("_i") + 1).cast("int").alias("epoch"),
+                    F.col("_l.train_loss").alias("train_loss"), F.col("_l.val_loss").alias("val_loss"),
+                    ((F.col("_i") + 1) == F.col("best_epoch")).alias("is_best"))

@@ -1,0 +1,494 @@
+"""Forecasting networks for one series, trained inside a Spark task with NumPy.
+
+Three architectures map a window of ``T`` input rows to ``horizon`` future
+targets:
+
+* ``lstm``: two stacked LSTM layers, the last hidden state, then
+  dropout → dense(H/2) → ReLU → dropout → dense(horizon).
+* ``attention``: the same LSTM stack; hidden states are pooled with weights
+  ``softmax(v·tanh(W·h_t))`` (no biases) before the same head.
+* ``transformer``: input projection, sinusoidal positions, post-norm encoder
+  layers (multi-head self-attention, GELU feed-forward), mean over time,
+  layer norm → dense(d/2) → GELU → dropout → dense(horizon).
+
+Each layer has an explicit forward and backward pass. Training minimises the
+mean squared error with Adam, global gradient-norm clipping, a plateau
+learning-rate halving and early stopping on the validation loss, keeping the
+weights of the best epoch. Spark runs :func:`train_network` once per series
+and model inside a grouped pandas function, so many series train in parallel.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import io
+from dataclasses import dataclass
+
+import numpy as np
+
+MODELS = ("lstm", "attention", "transformer")
+
+
+@dataclass
+class NetConfig:
+    seq_len: int = 30
+    horizon: int = 7
+    hidden_size: int = 128
+    num_layers: int = 2
+    dropout: float = 0.2
+    d_model: int = 64
+    n_heads: int = 4
+    ff_size: int = 256
+    batch_size: int = 64
+    max_epochs: int = 50
+    learning_rate: float = 1e-3
+    clip_norm: float = 1.0
+    lr_patience: int = 5
+    lr_factor: float = 0.5
+    stop_patience: int = 10
+    dtype: str = "float32"
+
+
+def stable_seed(*parts: str) -> int:
+    return int.from_bytes(hashlib.sha256("|".join(parts).encode()).digest()[:8], "little") % (2 ** 63)
+
+
+# ---------------------------------------------------------------- elementary layers
+
+
+def _sigmoid(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+_GELU_C = np.sqrt(2.0 / np.pi)
+
+
+def _gelu(x):
+    t = np.tanh(_GELU_C * (x + 0.044715 * x ** 3))
+    return 0.5 * x * (1.0 + t), t
+
+
+def _gelu_back(x, t, dy):
+    dt = (1.0 - t ** 2) * _GELU_C * (1.0 + 3 * 0.044715 * x ** 2)
+    return dy * (0.5 * (1.0 + t) + 0.5 * x * dt)
+
+
+def _linear(x, w, b):
+    return x @ w + b
+
+
+def _linear_back(x, w, dy, grads, wname, bname):
+    x2 = x.reshape(-1, x.shape[-1])
+    d2 = dy.reshape(-1, dy.shape[-1])
+    grads[wname] = grads.get(wname, 0) + x2.T @ d2
+    grads[bname] = grads.get(bname, 0) + d2.sum(0)
+    return dy @ w.T
+
+
+def _dropout(x, p, rng, train):
+    if not train or p <= 0:
+        return x, None
+    mask = (rng.random(x.shape) >= p).astype(x.dtype) / (1.0 - p)
+    return x * mask, mask
+
+
+def _layernorm(x, g, b, eps=1e-5):
+    mu = x.mean(-1, keepdims=True)
+    var = x.var(-1, keepdims=True)
+    inv = 1.0 / np.sqrt(var + eps)
+    xhat = (x - mu) * inv
+    return xhat * g + b, (xhat, inv)
+
+
+def _layernorm_back(cache, g, dy, grads, gname, bname):
+    xhat, inv = cache
+    grads[gname] = grads.get(gname, 0) + (dy * xhat).reshape(-1, xhat.shape[-1]).sum(0)
+    grads[bname] = grads.get(bname, 0) + dy.reshape(-1, dy.shape[-1]).sum(0)
+    dxhat = dy * g
+    return inv * (dxhat - dxhat.mean(-1, keepdims=True) - xhat * (dxhat * xhat).mean(-1, keepdims=True))
+
+
+def _softmax(x, axis=-1):
+    z = x - x.max(axis=axis, keepdims=True)
+    e = np.exp(z)
+    return e / e.sum(axis=axis, keepdims=True)
+
+
+# ---------------------------------------------------------------- LSTM
+
+
+def _lstm_forward(x, wx, wh, b):
+    bsz, steps, _ = x.shape
+    hid = wh.shape[0]
+    pre = x @ wx + b
+    h = np.zeros((bsz, hid), x.dtype)
+    c = np.zeros((bsz, hid), x.dtype)
+    hs = np.empty((bsz, steps, hid), x.dtype)
+    cache = []
+    for t in range(steps):
+        z = pre[:, t] + h @ wh
+        i = _sigmoid(z[:, :hid])
+        f = _sigmoid(z[:, hid:2 * hid])
+        g = np.tanh(z[:, 2 * hid:3 * hid])
+        o = _sigmoid(z[:, 3 * hid:])
+        c_new = f * c + i * g
+        tc = np.tanh(c_new)
+        h_new = o * tc
+        cache.append((i, f, g, o, c, tc, h))
+        h, c = h_new, c_new
+        hs[:, t] = h
+    return hs, cache
+
+
+def _lstm_backward(dhs, cache, x, wx, wh, grads, prefix):
+    bsz, steps, hid = dhs.shape
+    dpre = np.empty((bsz, steps, 4 * hid), dhs.dtype)
+    dh_next = np.zeros((bsz, hid), dhs.dtype)
+    dc_next = np.zeros((bsz, hid), dhs.dtype)
+    dwh = np.zeros_like(wh)
+    for t in reversed(range(steps)):
+        i, f, g, o, c_prev, tc, h_prev = cache[t]
+        dh = dhs[:, t] + dh_next
+        do = dh * tc
+        dc = dc_next + dh * o * (1.0 - tc ** 2)
+        di, dg, df = dc * g, dc * i, dc * c_prev
+        dc_next = dc * f
+        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g ** 2), do * o * (1 - o)], axis=1)
+        dpre[:, t] = dz
+        dwh += h_prev.T @ dz
+        dh_next = dz @ wh.T
+    grads[f"{prefix}_wh"] = dwh
+    grads[f"{prefix}_wx"] = x.reshape(-1, x.shape[-1]).T @ dpre.reshape(-1, 4 * hid)
+    grads[f"{prefix}_b"] = dpre.sum((0, 1))
+    return dpre @ wx.T
+
+
+# ---------------------------------------------------------------- parameters
+
+
+def _uniform(rng, shape, bound, dtype):
+    return rng.uniform(-bound, bound, size=shape).astype(dtype)
+
+
+def init_params(model: str, n_in: int, cfg: NetConfig, rng) -> dict[str, np.ndarray]:
+    dt = np.dtype(cfg.dtype)
+    p: dict[str, np.ndarray] = {}
+
+    def dense(name, fan_in, fan_out):
+        bound = 1.0 / np.sqrt(fan_in)
+        p[f"{name}_w"] = _uniform(rng, (fan_in, fan_out), bound, dt)
+        p[f"{name}_b"] = _uniform(rng, (fan_out,), bound, dt)
+
+    if model in ("lstm", "attention"):
+        hid = cfg.hidden_size
+        bound = 1.0 / np.sqrt(hid)
+        for layer in range(cfg.num_layers):
+            fan = n_in if layer == 0 else hid
+            p[f"lstm{layer}_wx"] = _uniform(rng, (fan, 4 * hid), bound, dt)
+            p[f"lstm{layer}_wh"] = _uniform(rng, (hid, 4 * hid), bound, dt)
+            p[f"lstm{layer}_b"] = _uniform(rng, (4 * hid,), bound, dt)
+        if model == "attention":
+            p["att_w"] = _uniform(rng, (hid, hid), bound, dt)
+            p["att_v"] = _uniform(rng, (hid,), bound, dt)
+        dense("head1", hid, hid // 2)
+        dense("head2", hid // 2, cfg.horizon)
+    elif model == "transformer":
+        d = cfg.d_model
+        dense("proj", n_in, d)
+        for layer in range(cfg.num_layers):
+            for name in ("q", "k", "v", "o"):
+                dense(f"enc{layer}_{name}", d, d)
+            dense(f"enc{layer}_ff1", d, cfg.ff_size)
+            dense(f"enc{layer}_ff2", cfg.ff_size, d)
+            for ln in ("ln1", "ln2"):
+                p[f"enc{layer}_{ln}_g"] = np.ones(d, dt)
+                p[f"enc{layer}_{ln}_b"] = np.zeros(d, dt)
+        p["norm_g"] = np.ones(d, dt)
+        p["norm_b"] = np.zeros(d, dt)
+        dense("head1", d, d // 2)
+        dense("head2", d // 2, cfg.horizon)
+    else:
+        raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
+    return p
+
+
+def positional_encoding(steps: int, d: int, dtype, max_len: int = 500) -> np.ndarray:
+    if steps > max_len:
+        raise ValueError(f"sequence of {steps} rows exceeds {max_len} positions")
+    pos = np.arange(steps)[:, None]
+    div = np.exp(np.arange(0, d, 2) * (-np.log(10000.0) / d))
+    pe = np.zeros((steps, d))
+    pe[:, 0::2] = np.sin(pos * div)
+    pe[:, 1::2] = np.cos(pos * div)
+    return pe.astype(dtype)
+
+
+# ---------------------------------------------------------------- forward and backward
+
+
+def forward(model: str, p: dict, x: np.ndarray, cfg: NetConfig, train: bool, rng=None):
+    """Return ``(prediction, cache, attention)``; attention is None except for ``attention``."""
+    if model in ("lstm", "attention"):
+        return _recurrent_forward(model, p, x, cfg, train, rng)
+    return _transformer_forward(p, x, cfg, train, rng)
+
+
+def backward(model: str, p: dict, x: np.ndarray, cache, dy: np.ndarray, cfg: NetConfig) -> dict:
+    """Gradients of every parameter given the loss gradient ``dy`` of the prediction."""
+    grads: dict[str, np.ndarray] = {}
+    if model in ("lstm", "attention"):
+        _recurrent_backward(model, p, cache, dy, cfg, grads)
+    else:
+        dh0 = _transformer_backward(p, cache, dy, cfg, grads)
+        _linear_back(x, p["proj_w"], dh0, grads, "proj_w", "proj_b")
+    return grads
+
+
+def _head_forward(p, z, cfg, train, rng, act):
+    z1, m1 = _dropout(z, cfg.dropout, rng, train)
+    a = _linear(z1, p["head1_w"], p["head1_b"])
+    if act == "relu":
+        h, t = np.maximum(a, 0), None
+    else:
+        h, t = _gelu(a)
+    h2, m2 = _dropout(h, cfg.dropout, rng, train)
+    out = _linear(h2, p["head2_w"], p["head2_b"])
+    return out, (z1, m1, a, t, h2, m2, act)
+
+
+def _head_backward(p, cache, dy, grads):
+    z1, m1, a, t, h2, m2, act = cache
+    dh2 = _linear_back(h2, p["head2_w"], dy, grads, "head2_w", "head2_b")
+    dh = dh2 * m2 if m2 is not None else dh2
+    da = dh * (a > 0) if act == "relu" else _gelu_back(a, t, dh)
+    dz1 = _linear_back(z1, p["head1_w"], da, grads, "head1_w", "head1_b")
+    return dz1 * m1 if m1 is not None else dz1
+
+
+def _recurrent_forward(model, p, x, cfg, train, rng):
+    layers = []
+    inp = x
+    for layer in range(cfg.num_layers):
+        hs, cache = _lstm_forward(inp, p[f"lstm{layer}_wx"], p[f"lstm{layer}_wh"], p[f"lstm{layer}_b"])
+        mask = None
+        out = hs
+        if layer < cfg.num_layers - 1:
+            out, mask = _dropout(hs, cfg.dropout, rng, train)
+        layers.append((inp, cache, mask))
+        inp = out
+    hs = inp
+    att = None
+    if model == "attention":
+        u = np.tanh(hs @ p["att_w"])
+        att = _softmax(u @ p["att_v"], axis=1)
+        z = (att[:, :, None] * hs).sum(1)
+        pool = (u, att)
+    else:
+        z = hs[:, -1]
+        pool = None
+    out, head = _head_forward(p, z, cfg, train, rng, "relu")
+    return out, (layers, hs, pool, head), att
+
+
+def _recurrent_backward(model, p, cache, dy, cfg, grads):
+    layers, hs, pool, head = cache
+    dz = _head_backward(p, head, dy, grads)
+    if model == "attention":
+        u, att = pool
+        dhs = att[:, :, None] * dz[:, None, :]
+        datt = (hs * dz[:, None, :]).sum(-1)
+        ds = att * (datt - (att * datt).sum(1, keepdims=True))
+        grads["att_v"] = (ds[:, :, None] * u).sum((0, 1))
+        dpre = (ds[:, :, None] * p["att_v"][None, None, :]) * (1 - u ** 2)
+        grads["att_w"] = hs.reshape(-1, hs.shape[-1]).T @ dpre.reshape(-1, dpre.shape[-1])
+        dhs = dhs + dpre @ p["att_w"].T
+    else:
+        dhs = np.zeros_like(hs)
+        dhs[:, -1] = dz
+    for layer in reversed(range(cfg.num_layers)):
+        inp, lcache, mask = layers[layer]
+        dinp = _lstm_backward(dhs, lcache, inp, p[f"lstm{layer}_wx"], p[f"lstm{layer}_wh"], grads, f"lstm{layer}")
+        if layer > 0:
+            prev_mask = layers[layer - 1][2]
+            dhs = dinp * prev_mask if prev_mask is not None else dinp
+    return grads
+
+
+def _mha_forward(p, x, prefix, heads):
+    bsz, steps, d = x.shape
+    dh = d // heads
+    q = _linear(x, p[f"{prefix}_q_w"], p[f"{prefix}_q_b"])
+    k = _linear(x, p[f"{prefix}_k_w"], p[f"{prefix}_k_b"])
+    v = _linear(x, p[f"{prefix}_v_w"], p[f"{prefix}_v_b"])
+
+    def split(t):
+        return t.reshape(bsz, steps, heads, dh).transpose(0, 2, 1, 3)
+
+    qh, kh, vh = split(q), split(k), split(v)
+    scale = 1.0 / np.sqrt(dh)
+    probs = _softmax((qh @ kh.transpose(0, 1, 3, 2)) * scale, axis=-1)
+    oh = probs @ vh
+    o = oh.transpose(0, 2, 1, 3).reshape(bsz, steps, d)
+    out = _linear(o, p[f"{prefix}_o_w"], p[f"{prefix}_o_b"])
+    return out, (x, qh, kh, vh, probs, o, scale)
+
+
+def _mha_backward(p, cache, dout, prefix, heads, grads):
+    x, qh, kh, vh, probs, o, scale = cache
+    bsz, steps, d = x.shape
+    dh = d // heads
+    do = _linear_back(o, p[f"{prefix}_o_w"], dout, grads, f"{prefix}_o_w", f"{prefix}_o_b")
+    doh = do.reshape(bsz, steps, heads, dh).transpose(0, 2, 1, 3)
+    dprobs = doh @ vh.transpose(0, 1, 3, 2)
+    dvh = probs.transpose(0, 1, 3, 2) @ doh
+    ds = probs * (dprobs - (probs * dprobs).sum(-1, keepdims=True)) * scale
+    dqh = ds @ kh
+    dkh = ds.transpose(0, 1, 3, 2) @ qh
+
+    def merge(t):
+        return t.transpose(0, 2, 1, 3).reshape(bsz, steps, d)
+
+    dx = _linear_back(x, p[f"{prefix}_q_w"], merge(dqh), grads, f"{prefix}_q_w", f"{prefix}_q_b")
+    dx = dx + _linear_back(x, p[f"{prefix}_k_w"], merge(dkh), grads, f"{prefix}_k_w", f"{prefix}_k_b")
+    dx = dx + _linear_back(x, p[f"{prefix}_v_w"], merge(dvh), grads, f"{prefix}_v_w", f"{prefix}_v_b")
+    return dx
+
+
+def _transformer_forward(p, x, cfg, train, rng):
+    steps = x.shape[1]
+    h0 = _linear(x, p["proj_w"], p["proj_b"]) + positional_encoding(steps, cfg.d_model, x.dtype)
+    h, m0 = _dropout(h0, cfg.dropout, rng, train)
+    layers = []
+    for layer in range(cfg.num_layers):
+        pre = f"enc{layer}"
+        a, acache = _mha_forward(p, h, pre, cfg.n_heads)
+        a2, ma = _dropout(a, cfg.dropout, rng, train)
+        h1, ln1 = _layernorm(h + a2, p[f"{pre}_ln1_g"], p[f"{pre}_ln1_b"])
+        f1 = _linear(h1, p[f"{pre}_ff1_w"], p[f"{pre}_ff1_b"])
+        g, gt = _gelu(f1)
+        g2, mg = _dropout(g, cfg.dropout, rng, train)
+        f2 = _linear(g2, p[f"{pre}_ff2_w"], p[f"{pre}_ff2_b"])
+        f3, mf = _dropout(f2, cfg.dropout, rng, train)
+        out, ln2 = _layernorm(h1 + f3, p[f"{pre}_ln2_g"], p[f"{pre}_ln2_b"])
+        layers.append((acache, ma, ln1, h1, f1, gt, g2, mg, mf, ln2))
+        h = out
+    pooled = h.mean(1)
+    normed, lnf = _layernorm(pooled, p["norm_g"], p["norm_b"])
+    out, head = _head_forward(p, normed, cfg, train, rng, "gelu")
+    return out, (m0, layers, steps, lnf, head), None
+
+
+def _transformer_backward(p, cache, dy, cfg, grads):
+    m0, layers, steps, lnf, head = cache
+    dnormed = _head_backward(p, head, dy, grads)
+    dpooled = _layernorm_back(lnf, p["norm_g"], dnormed, grads, "norm_g", "norm_b")
+    dh = np.repeat(dpooled[:, None, :] / steps, steps, axis=1)
+    for layer in reversed(range(cfg.num_layers)):
+        pre = f"enc{layer}"
+        acache, ma, ln1, h1, f1, gt, g2, mg, mf, ln2 = layers[layer]
+        dsum2 = _layernorm_back(ln2, p[f"{pre}_ln2_g"], dh, grads, f"{pre}_ln2_g", f"{pre}_ln2_b")
+        df3 = dsum2 * mf if mf is not None else dsum2
+        dg2 = _linear_back(g2, p[f"{pre}_ff2_w"], df3, grads, f"{pre}_ff2_w", f"{pre}_ff2_b")
+        dg = dg2 * mg if mg is not None else dg2
+        df1 = _gelu_back(f1, gt, dg)
+        dh1 = dsum2 + _linear_back(h1, p[f"{pre}_ff1_w"], df1, grads, f"{pre}_ff1_w", f"{pre}_ff1_b")
+        dsum1 = _layernorm_back(ln1, p[f"{pre}_ln1_g"], dh1, grads, f"{pre}_ln1_g", f"{pre}_ln1_b")
+        da = dsum1 * ma if ma is not None else dsum1
+        dh = dsum1 + _mha_backward(p, acache, da, pre, cfg.n_heads, grads)
+    return dh * m0 if m0 is not None else dh
+
+
+# ---------------------------------------------------------------- training
+
+
+class Adam:
+    def __init__(self, params: dict, lr: float, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8):
+        self.lr, self.b1, self.b2, self.eps, self.t = lr, b1, b2, eps, 0
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+
+    def step(self, params: dict, grads: dict) -> None:
+        self.t += 1
+        c1 = 1 - self.b1 ** self.t
+        c2 = 1 - self.b2 ** self.t
+        for k, g in grads.items():
+            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
+            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
+            params[k] -= (self.lr * (self.m[k] / c1) / (np.sqrt(self.v[k] / c2) + self.eps)).astype(params[k].dtype)
+
+
+def mse(pred: np.ndarray, y: np.ndarray) -> float:
+    return float(np.mean((pred - y) ** 2))
+
+
+def train_network(model: str, x_train, y_train, x_val, y_val, cfg: NetConfig, seed: int):
+    """Fit one network; returns ``(best_params, history, best_epoch)``.
+
+    ``history`` holds ``(train_loss, val_loss)`` per epoch: each the
+    unweighted mean of batch mean squared errors. Batches keep time order.
+    """
+    rng = np.random.default_rng(seed)
+    dt = np.dtype(cfg.dtype)
+    x_train, y_train = x_train.astype(dt), y_train.astype(dt)
+    x_val, y_val = x_val.astype(dt), y_val.astype(dt)
+    params = init_params(model, x_train.shape[-1], cfg, rng)
+    opt = Adam(params, cfg.learning_rate)
+    best_val, best_epoch, best_params = np.inf, 0, {k: v.copy() for k, v in params.items()}
+    sched_best, sched_bad, stop_bad = np.inf, 0, 0
+    history = []
+    bs = cfg.batch_size
+    for epoch in range(1, cfg.max_epochs + 1):
+        losses = []
+        for s in range(0, len(x_train), bs):
+            xb, yb = x_train[s:s + bs], y_train[s:s + bs]
+            pred, cache, _ = forward(model, params, xb, cfg, True, rng)
+            losses.append(mse(pred, yb))
+            grads = backward(model, params, xb, cache, (2.0 / pred.size) * (pred - yb), cfg)
+            norm = np.sqrt(sum(float(np.sum(g.astype(np.float64) ** 2)) for g in grads.values()))
+            if norm > cfg.clip_norm:
+                scale = cfg.clip_norm / (norm + 1e-6)
+                grads = {k: g * scale for k, g in grads.items()}
+            opt.step(params, grads)
+        val = float(np.mean([mse(forward(model, params, x_val[s:s + bs], cfg, False)[0], y_val[s:s + bs])
+                             for s in range(0, len(x_val), bs)]))
+        history.append((float(np.mean(losses)), val))
+        if val < sched_best * (1 - 1e-4):
+            sched_best, sched_bad = val, 0
+        else:
+            sched_bad += 1
+            if sched_bad > cfg.lr_patience:
+                opt.lr *= cfg.lr_factor
+                sched_bad = 0
+        if val < best_val:
+            best_val, best_epoch, stop_bad = val, epoch, 0
+            best_params = {k: v.copy() for k, v in params.items()}
+        else:
+            stop_bad += 1
+            if stop_bad >= cfg.stop_patience:
+                break
+    return best_params, history, best_epoch
+
+
+def predict(model: str, params: dict, x: np.ndarray, cfg: NetConfig):
+    """All horizon steps of every window at once, in evaluation mode; also attention weights."""
+    x = x.astype(np.dtype(cfg.dtype))
+    preds, atts = [], []
+    for s in range(0, len(x), cfg.batch_size):
+        pred, _, att = forward(model, params, x[s:s + cfg.batch_size], cfg, False)
+        preds.append(pred)
+        if att is not None:
+            atts.append(att)
+    pred = np.concatenate(preds) if preds else np.zeros((0, cfg.horizon))
+    att = np.concatenate(atts) if atts else None
+    return pred, att
+
+
+def pack(params: dict) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **params)
+    return buf.getvalue()
+
+
+def unpack(blob: bytes) -> dict:
+    with np.load(io.BytesIO(blob)) as z:
+        return {k: z[k] for k in z.files}

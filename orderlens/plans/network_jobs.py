@@ -1,0 +1,162 @@
+"""Trained forecasting networks per city: fitting, scoring, histories and model comparison.
+
+Two model tables are kept under the output root, each reused while it is
+newer than the order feed:
+
+* window models, fitted on the 13 daily measures of each city (the inputs
+  of the training windows);
+* feature models, fitted on the 51 inputs of the daily feature table, for
+  the full forecasting run.
+
+A model table row holds the best weights, the scaling fitted on the city's
+training rows and the per-epoch losses.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from orderlens.operators import forecast_eval as FE
+from orderlens.operators import forecast_models as FM
+from orderlens.operators import networks as N
+from orderlens.operators import series as S
+from orderlens.plans import forecast_jobs, series_jobs
+from orderlens.session import output_path
+from orderlens.sources.publish import publish
+from orderlens.sources.tables import orders
+
+CITY = ["city"]
+FIT_COLUMNS = ["city", "model", "n_train_windows", "n_val_windows", "n_epochs", "best_epoch", "best_val_loss",
+               "weights"]
+
+
+def _tag(base_dir: str, kind: str) -> str:
+    return f"{kind}-{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def window_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily measures per city with incomplete rows dropped, split 70/15/15."""
+    return series_jobs.model_ready_daily(orders(spark, base_dir))
+
+
+def window_models(spark: SparkSession, base_dir: str, cfg: N.NetConfig | None = None) -> DataFrame:
+    """The stored window-model table, trained when missing or older than the order feed."""
+    target = output_path(spark, "models", _tag(base_dir, "window-models"))
+    source = f"{base_dir.rstrip('/')}/order_lines.parquet"
+    return publish(spark, target, [source],
+                   lambda: FM.fit_models(window_inputs(spark, base_dir), S.WINDOW_INPUTS, cfg=cfg))
+
+
+def fit_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One trained network per city and model, with window counts, epochs and best weights."""
+    return window_models(spark, base_dir).select(*FIT_COLUMNS)
+
+
+def score_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-step forecasts of every test window by every stored model."""
+    scored = FM.score_models(window_inputs(spark, base_dir), window_models(spark, base_dir), S.WINDOW_INPUTS)
+    return scored.select("city", "model", "origin", "step", "actual", "predicted")
+
+
+def _one_model(spark: SparkSession, base_dir: str, model: str, with_attention: bool = False) -> DataFrame:
+    scored = FM.score_models(window_inputs(spark, base_dir), window_models(spark, base_dir), S.WINDOW_INPUTS,
+                             models=[model])
+    cols = ["city", "origin", "step", "actual", "predicted"] + (["attention"] if with_attention else [])
+    return scored.select(*cols)
+
+
+def lstm_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_model(spark, base_dir, "lstm")
+
+
+def attention_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_model(spark, base_dir, "attention", with_attention=True)
+
+
+def transformer_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_model(spark, base_dir, "transformer")
+
+
+def training_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FM.history_rows(window_models(spark, base_dir))
+
+
+def write_metrics_store(metrics: DataFrame, path: str, keys=CITY) -> None:
+    """Append one report per series: a JSON object from model to RMSE, MAE and MAPE, in rank order."""
+    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ranked = metrics.select(*keys, "model", "rank",
+                            F.struct(F.col("rmse").alias("RMSE"), F.col("mae").alias("MAE"),
+                                     F.col("mape").alias("MAPE")).alias("m"))
+    per = ranked.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("rank", "model", "m"))).alias("_r"))
+    body = F.to_json(F.map_from_arrays(F.transform("_r", lambda r: r["model"]), F.transform("_r", lambda r: r["m"])))
+    (per.select(F.concat_ws("/", *keys).alias("series_key"), F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+                body.alias("body"))
+     .write.mode("append").json(path))
+
+
+def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank trained networks and baseline forecasts per city by test RMSE, with MAE and MAPE.
+
+    Network errors pool all test windows and steps; baselines are the
+    seasonal-naive and linear-trend forecasts of the test rows. The ranking
+    is appended to the metrics store as one report per city.
+    """
+    nets = FE.error_metrics(score_windows(spark, base_dir), CITY)
+    base = FE.error_metrics(forecast_jobs.baseline_forecast(spark, base_dir), CITY)
+    cols = ["city", "model", "rmse", "mae", "mape"]
+    ranked = FE.rank_models(nets.select(*cols).unionByName(base.select(*cols)), CITY)
+    from orderlens.session import cut_lineage
+    ranked = cut_lineage(ranked, "model_comparison")
+    write_metrics_store(ranked, output_path(spark, "metrics_store"))
+    return ranked
+
+
+# ---------------------------------------------------------------- the full forecasting run
+
+
+def feature_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written daily feature table with each city's rows split 70/15/15 after dropping nulls."""
+    table = series_jobs.daily_feature_job(spark, base_dir, output_path(spark, "tables", _tag(base_dir, "features")))
+    return S.add_split(table, CITY)
+
+
+def feature_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    target = output_path(spark, "models", _tag(base_dir, "feature-models"))
+    source = f"{base_dir.rstrip('/')}/order_lines.parquet"
+    return publish(spark, target, [source],
+                   lambda: FM.fit_models(feature_inputs(spark, base_dir), series_jobs.FEATURE_INPUTS))
+
+
+def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the three networks per city on daily features and report test errors, naming the best.
+
+    Writes the feature table, the model table (weights, training-row scaling
+    and losses), the per-epoch history, the test forecasts, the metrics store
+    and the list of cities skipped for lack of windows.
+    """
+    inputs = feature_inputs(spark, base_dir)
+    models = feature_models(spark, base_dir)
+    run = output_path(spark, "runs", _tag(base_dir, "forecast"))
+    FM.history_rows(models).write.mode("overwrite").parquet(f"{run}/history")
+    forecasts = FM.score_models(inputs, models, series_jobs.FEATURE_INPUTS)
+    forecasts.write.mode("overwrite").parquet(f"{run}/forecasts")
+    forecasts = spark.read.parquet(f"{run}/forecasts")
+    metrics = FE.error_metrics(forecasts, CITY)
+    windows = forecasts.where(F.col("step") == 1).groupBy("city", "model").agg(
+        F.count(F.lit(1)).cast("int").alias("n_windows"))
+    w = Window.partitionBy("city").orderBy(
+        F.col("rmse").asc_nulls_last(),
+        F.array_position(F.array(*[F.lit(m) for m in N.MODELS]), F.col("model")))
+    out = (metrics.join(windows, ["city", "model"])
+           .withColumn("rank", F.row_number().over(w).cast("int"))
+           .withColumn("is_best", F.col("rank") == 1))
+    write_metrics_store(out, output_path(spark, "metrics_store"))
+    cities = inputs.select("city").distinct()
+    (cities.join(out.select("city").distinct(), "city", "left_anti")
+     .withColumn("reason", F.lit("too few rows for a test window"))
+     .write.mode("overwrite").parquet(f"{run}/skipped_cities"))
+    return out.select("city", "model", "n_windows", "rmse", "mae", "mape", "is_best")

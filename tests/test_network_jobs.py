@@ -1,0 +1,78 @@
+"""Trained forecast jobs at sf0.001: the laws their results must satisfy."""
+
+from __future__ import annotations
+
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from orderlens.plans import network_jobs as J
+from orderlens.plans import series_jobs
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, sf0001):
+    return J.fit_forecasters(spark, sf0001).collect()
+
+
+def test_fit_laws(fitted):
+    assert fitted
+    for r in fitted:
+        assert 1 <= r.best_epoch <= r.n_epochs <= 50
+        assert r.n_epochs == 50 or r.n_epochs == r.best_epoch + 10
+        assert r.best_val_loss >= 0 and len(r.weights) > 0
+        assert r.n_train_windows > 0 and r.n_val_windows > 0
+
+
+def test_history_has_one_best_epoch(spark, sf0001, fitted):
+    h = J.training_history(spark, sf0001).collect()
+    by = {}
+    for r in h:
+        by.setdefault((r.city, r.model), []).append(r)
+    assert set(by) == {(r.city, r.model) for r in fitted}
+    for rows in by.values():
+        rows.sort(key=lambda r: r.epoch)
+        assert [r.epoch for r in rows] == list(range(1, len(rows) + 1))
+        best = [r for r in rows if r.is_best]
+        assert len(best) == 1
+        low = min(r.val_loss for r in rows)
+        assert best[0].val_loss == low and all(r.val_loss > low for r in rows if r.epoch < best[0].epoch)
+
+
+def test_scores_cover_test_windows_and_repeat(spark, sf0001, fitted):
+    windows = series_jobs.training_windows(spark, sf0001).where("split = 'test'")
+    n_test = {r.city: r["count"] for r in windows.groupBy("city").count().collect()}
+    first = J.score_windows(spark, sf0001)
+    rows = first.collect()
+    again = {(r.city, r.model, r.origin, r.step): r.predicted for r in J.score_windows(spark, sf0001).collect()}
+    for model in {r.model for r in fitted}:
+        for city in {r.city for r in fitted if r.model == model}:
+            got = [r for r in rows if r.city == city and r.model == model]
+            assert len(got) == 7 * n_test.get(city, 0)
+    for r in rows:
+        assert math.isfinite(r.predicted)
+        assert again[(r.city, r.model, r.origin, r.step)] == r.predicted
+    y = {(r.city, r.origin): r.y for r in windows.collect()}
+    for r in rows[:50]:
+        assert float(y[(r.city, r.origin)][r.step - 1]) == pytest.approx(r.actual, rel=1e-6)
+
+
+def test_attention_weights(spark, sf0001, fitted):
+    rows = J.attention_forecast(spark, sf0001).collect()
+    assert rows
+    for r in rows:
+        assert len(r.attention) == 30 and min(r.attention) >= 0
+        assert abs(sum(r.attention) - 1) < 1e-6
+
+
+def test_compare_models_ranks(spark, sf0001, fitted):
+    rows = J.compare_models(spark, sf0001).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.city, []).append(r)
+        assert r.rmse >= r.mae >= 0
+    for rs in by.values():
+        assert sorted(r.rank for r in rs) == list(range(1, len(rs) + 1))
+    store = spark.read.json(J.output_path(spark, "metrics_store"))
+    assert store.where(F.col("series_key").isNotNull()).count() >= len(by)

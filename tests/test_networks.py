@@ -1,0 +1,75 @@
+"""Forecasting networks: finite-difference gradients, attention weights, seeded repeatability, learning."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from orderlens.operators import networks as N
+
+SMALL = N.NetConfig(seq_len=5, horizon=3, hidden_size=6, num_layers=2, dropout=0.0, d_model=8, n_heads=2,
+                    ff_size=12, batch_size=4, max_epochs=3, dtype="float64")
+
+
+@pytest.mark.parametrize("model", N.MODELS)
+def test_gradients_match_finite_differences(model):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(3, SMALL.seq_len, 4))
+    y = rng.normal(size=(3, SMALL.horizon))
+    p = N.init_params(model, 4, SMALL, rng)
+
+    def loss(params):
+        return N.mse(N.forward(model, params, x, SMALL, False)[0], y)
+
+    pred, cache, _ = N.forward(model, p, x, SMALL, False)
+    grads = N.backward(model, p, x, cache, (2.0 / pred.size) * (pred - y), SMALL)
+    assert set(grads) == set(p)
+    for name, value in p.items():
+        flat = value.reshape(-1)
+        for idx in rng.choice(flat.size, size=min(4, flat.size), replace=False):
+            old = flat[idx]
+            flat[idx] = old + 1e-6
+            up = loss(p)
+            flat[idx] = old - 1e-6
+            down = loss(p)
+            flat[idx] = old
+            numeric = (up - down) / 2e-6
+            analytic = grads[name].reshape(-1)[idx]
+            assert abs(numeric - analytic) <= 1e-5 + 1e-4 * abs(numeric), (name, numeric, analytic)
+
+
+def test_attention_weights_are_a_distribution():
+    rng = np.random.default_rng(1)
+    p = N.init_params("attention", 4, SMALL, rng)
+    _, att = N.predict("attention", p, rng.normal(size=(5, SMALL.seq_len, 4)), SMALL)
+    assert att.shape == (5, SMALL.seq_len)
+    assert np.all(att >= 0) and np.allclose(att.sum(1), 1.0, atol=1e-9)
+
+
+@pytest.mark.parametrize("model", N.MODELS)
+def test_same_seed_same_weights_and_early_stop_law(model):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(12, SMALL.seq_len, 4))
+    y = rng.normal(size=(12, SMALL.horizon))
+    cfg = N.NetConfig(**{**SMALL.__dict__, "dropout": 0.2, "max_epochs": 4})
+    a, hist_a, best_a = N.train_network(model, x, y, x[:4], y[:4], cfg, seed=7)
+    b, hist_b, best_b = N.train_network(model, x, y, x[:4], y[:4], cfg, seed=7)
+    assert hist_a == hist_b and best_a == best_b
+    assert all(np.array_equal(a[k], b[k]) for k in a)
+    assert 1 <= best_a <= len(hist_a) <= cfg.max_epochs
+    assert len(hist_a) == cfg.max_epochs or len(hist_a) == best_a + cfg.stop_patience
+
+
+def test_lstm_learns_a_seasonal_series():
+    # a planted weekly pattern; the network must beat predicting the training mean
+    t = np.arange(400)
+    series = 0.5 + 0.3 * np.sin(2 * np.pi * t / 7)
+    windows = np.stack([series[s:s + 14] for s in range(len(series) - 17)])[:, :, None]
+    targets = np.stack([series[s + 14:s + 17] for s in range(len(series) - 17)])
+    cfg = N.NetConfig(seq_len=14, horizon=3, hidden_size=16, num_layers=1, dropout=0.0, batch_size=32,
+                      max_epochs=40)
+    cut = 300
+    params, _, _ = N.train_network("lstm", windows[:cut], targets[:cut], windows[cut:], targets[cut:], cfg, 3)
+    pred, _ = N.predict("lstm", params, windows[cut:], cfg)
+    base = np.mean((targets[:cut].mean() - targets[cut:]) ** 2)
+    assert np.mean((pred - targets[cut:]) ** 2) < 0.5 * base
