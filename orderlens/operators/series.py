@@ -27,6 +27,12 @@ DAILY_MEASURES = [
     "pct_delivery", "pct_new_customer", "is_holiday",
 ]
 
+ROLLUP_INPUTS = [
+    "total_amount", "rating", "temperature", "preparation_time", "discount_pct", "competitor_price_index",
+    "demand_index", "cancellation_flag", "order_type", "is_new_customer", "is_holiday",
+]
+"""Order columns read by :func:`daily_rollup`."""
+
 WINDOW_INPUTS = [
     "daily_orders", "avg_order_value", "avg_rating", "avg_temperature", "avg_prep_time",
     "avg_discount", "avg_competitor_idx", "avg_demand_idx", "cancel_rate", "pct_delivery",
@@ -124,27 +130,60 @@ def rolling_std_columns(target: str, keys: Sequence[str],
             for n in sizes}
 
 
-def ema_columns(target: str, keys: Sequence[str], spans: Sequence[int] = (7, 14, 30)) -> dict[str, Column]:
-    """Adjusted exponential means ``Σ rⁱ·x[t−i] / Σ rⁱ`` over the whole history.
+EMA_BLOCK = 64
+"""Rows per block of the exponential-mean scan (bounds r^-k to a safe range)."""
 
-    The history of each row (``unboundedPreceding`` frame) is folded with
-    Horner's rule from the oldest value, so every earlier row contributes
-    with its exact weight. A null value adds no weight but still ages the
-    older values. Cost is quadratic in the series length, which is bounded
-    by the number of calendar days of a series.
-    """
-    w = series_window(keys).rowsBetween(Window.unboundedPreceding, 0)
-    hist = F.collect_list(F.struct(F.col(target).cast("double").alias("v"))).over(w)
-    return {f"{target}_ema_{s}": _adjusted_ema(hist, 1.0 - 2.0 / (s + 1.0)) for s in spans}
 
-
-def _adjusted_ema(hist: Column, r: float) -> Column:
+def _block_fold(decay: float, num: str, den: str):
+    """Horner step over block-end values: carry = carry · decay + block value."""
     def step(acc, e):
-        return F.struct((acc["num"] * r + F.coalesce(e["v"], F.lit(0.0))).alias("num"),
-                        (acc["den"] * r + F.when(e["v"].isNull(), 0.0).otherwise(1.0)).alias("den"))
+        return F.struct((acc["n"] * decay + e[num]).alias("n"), (acc["d"] * decay + e[den]).alias("d"))
+    return step
+
 
-    return F.aggregate(hist, F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")), step,
-                       lambda acc: F.when(acc["den"] > 0, acc["num"] / acc["den"]))
+def add_ema_columns(df: DataFrame, target: str, keys: Sequence[str], spans: Sequence[int] = (7, 14, 30),
+                    block: int = EMA_BLOCK) -> DataFrame:
+    """Adjusted exponential means ``Σ rⁱ·x[t−i] / Σ rⁱ`` over the whole history, ``r = 1 − 2/(span+1)``.
+
+    Exact blocked scan in linear time: rows are cut into blocks of ``block``
+    positions; inside a block a running window sum of ``r^-k·x`` scaled by
+    ``r^k`` gives the block-local part, and the carry from all earlier blocks
+    is a fold over the block-end values only (one per ``block`` rows). A null
+    value adds no weight but still ages the older values.
+    """
+    keys = list(keys)
+    w = series_window(keys)
+    t = F.row_number().over(w) - 1
+    out = df.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / block)).withColumn(
+        "_k", F.col("_t") - F.col("_b") * block)
+    x = F.col(target).cast("double")
+    wb = Window.partitionBy(*keys, "_b").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    locs = {}
+    for s in spans:
+        r = 1.0 - 2.0 / (s + 1.0)
+        inv = F.pow(F.lit(1.0 / r), F.col("_k"))
+        scale = F.pow(F.lit(r), F.col("_k"))
+        locs[f"_n{s}"] = scale * F.sum(inv * F.coalesce(x, F.lit(0.0))).over(wb)
+        locs[f"_d{s}"] = scale * F.sum(inv * F.when(x.isNull(), 0.0).otherwise(1.0)).over(wb)
+    out = out.withColumns(locs)
+    ends = F.collect_list(F.when(F.col("_k") == block - 1, F.struct(*[F.col(c) for c in locs]))).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))
+    carries = {}
+    for s in spans:
+        step = _block_fold((1.0 - 2.0 / (s + 1.0)) ** block, f"_n{s}", f"_d{s}")
+        carries[f"_e{s}"] = F.when(F.col("_k") == block - 1, F.aggregate(
+            ends, F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("d")), step))
+    out = out.withColumns(carries)
+    final = {}
+    for s in spans:
+        r = 1.0 - 2.0 / (s + 1.0)
+        carry = F.last(f"_e{s}", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        decay = F.pow(F.lit(r), F.col("_k") + 1)
+        num = F.col(f"_n{s}") + decay * F.coalesce(carry["n"], F.lit(0.0))
+        den = F.col(f"_d{s}") + decay * F.coalesce(carry["d"], F.lit(0.0))
+        final[f"{target}_ema_{s}"] = F.when(den > 0, num / den)
+    helpers = ["_t", "_b", "_k", *locs, *carries]
+    return out.withColumns(final).drop(*helpers)
 
 
 def trend_columns(target: str, keys: Sequence[str]) -> dict[str, Column]:
@@ -193,8 +232,7 @@ def add_window_features(df: DataFrame, target: str = "daily_revenue",
     cols.update(lag_columns(target, keys))
     cols.update(rolling_mean_columns(target, keys))
     cols.update(rolling_std_columns(target, keys))
-    cols.update(ema_columns(target, keys))
-    return add_trend_features(df.withColumns(cols), target, keys)
+    return add_trend_features(add_ema_columns(df.withColumns(cols), target, keys), target, keys)
 
 
 def anomaly_columns(target: str, keys: Sequence[str], lookback: int = 30) -> dict[str, Column]:

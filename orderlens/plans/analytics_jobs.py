@@ -22,7 +22,7 @@ REV = "CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE)"
 
 
 def kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.monthly_kpis(orders(spark, base_dir))
+    return A.monthly_kpis(orders(spark, base_dir, ["datetime", "total_amount", "customer_id"]))
 
 
 KPIS_SQL = O + f""",
@@ -38,7 +38,7 @@ FROM m a LEFT JOIN m b ON b.month = a.month - INTERVAL 1 MONTH
 
 
 def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.weekly_revenue_trend(orders(spark, base_dir))
+    return A.weekly_revenue_trend(orders(spark, base_dir, ["datetime", "total_amount"]))
 
 
 REVENUE_TREND_SQL = O + f""",
@@ -51,7 +51,7 @@ FROM w
 
 
 def breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.revenue_breakdown(orders(spark, base_dir))
+    return A.revenue_breakdown(orders(spark, base_dir, ["category", "city", "total_amount"]))
 
 
 BREAKDOWN_SQL = O + f""",
@@ -65,7 +65,7 @@ FROM b
 
 
 def drill_down(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.revenue_drill_down(orders(spark, base_dir))
+    return A.revenue_drill_down(orders(spark, base_dir, ["city", "restaurant", "product", "total_amount"]))
 
 
 DRILL_DOWN_SQL = O + """,
@@ -81,7 +81,7 @@ FROM r c LEFT JOIN r p ON p.level = c.level - 1
 
 
 def temporal_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.weekday_hour_heatmap(orders(spark, base_dir))
+    return A.weekday_hour_heatmap(orders(spark, base_dir, ["datetime"]))
 
 
 TEMPORAL_HEATMAP_SQL = O + """,
@@ -93,7 +93,7 @@ FROM (SELECT UNNEST(range(7)) AS wd) d LEFT JOIN c ON c.wd = d.wd GROUP BY d.wd
 
 
 def factor_impact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.weather_impact(orders(spark, base_dir))
+    return A.weather_impact(orders(spark, base_dir, ["city", "datetime", "weather", "total_amount"]))
 
 
 FACTOR_IMPACT_SQL = O + """,
@@ -126,7 +126,7 @@ FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.months_since = 0
 
 
 def top_bottom_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.top_bottom(orders(spark, base_dir))
+    return A.top_bottom(orders(spark, base_dir, ["city", "product", "total_amount"]))
 
 
 TOP_BOTTOM_PRODUCTS_SQL = O + """,
@@ -141,7 +141,7 @@ SELECT city, 'bottom', CAST(b AS INTEGER), product, CAST(rev AS DOUBLE) FROM k W
 
 
 def demand_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.demand_patterns(orders(spark, base_dir))
+    return A.demand_patterns(orders(spark, base_dir, ["product", "datetime", "quantity"]))
 
 
 DEMAND_PATTERNS_SQL = O + """,
@@ -158,7 +158,7 @@ LEFT JOIN u ON u.product = p.product AND u.period_kind = periods.period_kind AND
 
 
 def product_insights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.product_insights(orders(spark, base_dir))
+    return A.product_insights(orders(spark, base_dir, ["product", "datetime", "total_amount"]))
 
 
 PRODUCT_INSIGHTS_SQL = O + """,
@@ -181,7 +181,7 @@ SEARCH_COLUMNS = ["restaurant", "product", "category", "city"]
 
 def search_rows(spark: SparkSession, base_dir: str, term: str = "CAFÉ") -> DataFrame:
     """Orders whose restaurant, product, category or city contains ``term``, ignoring case."""
-    o = orders(spark, base_dir)
+    o = orders(spark, base_dir, SEARCH_COLUMNS)
     return (o.where(E.search_predicate(term, SEARCH_COLUMNS))
             .select("order_id", "restaurant", "product",
                     E.matched_columns(term, SEARCH_COLUMNS).alias("matched")))
@@ -200,7 +200,7 @@ WHERE contains(lower(restaurant), lower('CAFÉ')) OR contains(lower(product), lo
 
 
 def holiday_lift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.holiday_lift(orders(spark, base_dir), lookup(spark, base_dir, "holiday_calendar"))
+    return A.holiday_lift(orders(spark, base_dir, ["datetime", "total_amount"]), lookup(spark, base_dir, "holiday_calendar"))
 
 
 HOLIDAY_LIFT_SQL = O + """,
@@ -216,7 +216,7 @@ FROM per, base
 
 
 def new_customer_flag_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.new_customer_flag_check(orders(spark, base_dir))
+    return A.new_customer_flag_check(orders(spark, base_dir, ["customer_id", "datetime", "is_new_customer"]))
 
 
 NEW_CUSTOMER_FLAG_CHECK_SQL = O + """,
@@ -227,7 +227,7 @@ SELECT CAST(is_new_customer AS INTEGER) AS is_new_customer, is_first, COUNT(*) A
 
 
 def restaurant_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.restaurant_name_variants(orders(spark, base_dir))
+    return A.restaurant_name_variants(orders(spark, base_dir, ["restaurant"]))
 
 
 RESTAURANT_NAME_VARIANTS_SQL = O + """,
@@ -244,7 +244,7 @@ OVERVIEW_SELECTIONS = {"order_type": ["Delivery", "Takeaway"], "category": []}
 
 
 def explore_filtered_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    kept = E.apply_filters(orders(spark, base_dir), OVERVIEW_START, OVERVIEW_END, OVERVIEW_SELECTIONS)
+    kept = E.apply_filters(orders(spark, base_dir, ["datetime", "order_type", "category", "city"]), OVERVIEW_START, OVERVIEW_END, OVERVIEW_SELECTIONS)
     return E.filtered_overview(kept)
 
 
@@ -265,7 +265,7 @@ EXPORT_COLUMNS = ["order_id", "datetime", "city", "restaurant", "product", "quan
 
 def filtered_export_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the filtered orders as a CSV folder (header, no index) and return them."""
-    kept = E.apply_filters(orders(spark, base_dir), EXPORT_START, EXPORT_END, EXPORT_SELECTIONS,
+    kept = E.apply_filters(orders(spark, base_dir, EXPORT_COLUMNS), EXPORT_START, EXPORT_END, EXPORT_SELECTIONS,
                            EXPORT_TERM, ["restaurant", "product"]).select(*EXPORT_COLUMNS)
     target = out_dir or output_path(spark, "exports", "filtered_orders_csv")
     kept.write.mode("overwrite").option("header", True).csv(target)

@@ -14,7 +14,7 @@ O = "WITH o AS (SELECT DISTINCT * FROM order_lines)"
 
 def enrich_holidays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holiday name, multiplier and flag of every order from the holiday calendar."""
-    o = orders(spark, base_dir).select("order_id", "datetime")
+    o = orders(spark, base_dir, ["datetime"])
     return N.holiday_columns(o, lookup(spark, base_dir, "holiday_calendar")).select(
         "order_id", "holiday_name", "holiday_multiplier", "is_holiday")
 
@@ -44,7 +44,7 @@ FROM (SELECT DISTINCT datetime FROM order_lines) d LEFT JOIN hour_weights w ON w
 
 def _expected(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.expected_city_hours(
-        orders(spark, base_dir).select("city", "datetime", "weather"),
+        orders(spark, base_dir, ["city", "datetime", "weather"]),
         lookup(spark, base_dir, "hour_weights"), lookup(spark, base_dir, "holiday_calendar"),
         lookup(spark, base_dir, "weather_factors"), lookup(spark, base_dir, "city_profiles"))
 
@@ -88,7 +88,7 @@ FROM e GROUP BY 1, 2
 
 def net_amount_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose stored total differs from price × quantity × discount by more than a cent."""
-    o = orders(spark, base_dir).select("order_id", "total_amount", "unit_price", "quantity", "discount_pct")
+    o = orders(spark, base_dir, ["total_amount", "unit_price", "quantity", "discount_pct"])
     return N.net_amount_mismatches(o).select("order_id", "total_amount", "expected_amount", "ratio")
 
 

@@ -19,7 +19,7 @@ CITY = ["city"]
 
 
 def daily_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = S.daily_revenue(orders(spark, base_dir), CITY).withColumnRenamed("daily_revenue", "actual")
+    d = S.daily_revenue(orders(spark, base_dir, ["city", "datetime", "total_amount"]), CITY).withColumnRenamed("daily_revenue", "actual")
     return S.add_split(d.select("city", "date", "actual"), CITY)
 
 

@@ -40,7 +40,7 @@ def _tag(base_dir: str, kind: str) -> str:
 
 def window_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily measures per city with incomplete rows dropped, split 70/15/15."""
-    return series_jobs.model_ready_daily(orders(spark, base_dir))
+    return series_jobs.model_ready_daily(orders(spark, base_dir, ["city", "datetime", *S.ROLLUP_INPUTS]))
 
 
 def window_models(spark: SparkSession, base_dir: str, cfg: N.NetConfig | None = None) -> DataFrame:
@@ -119,16 +119,20 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The written daily feature table with each city's rows split 70/15/15 after dropping nulls."""
-    table = series_jobs.daily_feature_job(spark, base_dir, output_path(spark, "tables", _tag(base_dir, "features")))
+    """The daily feature table (written once, reused while newer than the order feed),
+    with each city's remaining rows split 70/15/15."""
+    target = output_path(spark, "tables", _tag(base_dir, "features"))
+    source = f"{base_dir.rstrip('/')}/order_lines.parquet"
+    table = publish(spark, target, [source],
+                    lambda: series_jobs.daily_features(series_jobs.cleaned_orders(spark, base_dir)),
+                    partition_by=["city"])
     return S.add_split(table, CITY)
 
 
-def feature_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def feature_models(spark: SparkSession, base_dir: str, inputs: DataFrame) -> DataFrame:
     target = output_path(spark, "models", _tag(base_dir, "feature-models"))
     source = f"{base_dir.rstrip('/')}/order_lines.parquet"
-    return publish(spark, target, [source],
-                   lambda: FM.fit_models(feature_inputs(spark, base_dir), series_jobs.FEATURE_INPUTS))
+    return publish(spark, target, [source], lambda: FM.fit_models(inputs, series_jobs.FEATURE_INPUTS))
 
 
 def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +143,7 @@ def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
     and the list of cities skipped for lack of windows.
     """
     inputs = feature_inputs(spark, base_dir)
-    models = feature_models(spark, base_dir)
+    models = feature_models(spark, base_dir, inputs)
     run = output_path(spark, "runs", _tag(base_dir, "forecast"))
     FM.history_rows(models).write.mode("overwrite").parquet(f"{run}/history")
     forecasts = FM.score_models(inputs, models, series_jobs.FEATURE_INPUTS)

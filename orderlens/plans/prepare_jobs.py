@@ -25,7 +25,7 @@ def _save(df: DataFrame, *parts: str) -> DataFrame:
 
 def impute_group_median(spark: SparkSession, base_dir: str, approx: bool = False) -> DataFrame:
     """Fill five measures with their city-and-category median, else the overall median."""
-    o = orders(spark, base_dir).select("order_id", "city", "category", *P.MEDIAN_COLUMNS)
+    o = orders(spark, base_dir, ["city", "category", *P.MEDIAN_COLUMNS])
     med, fallback = P.fit_group_medians(o, approx=approx)
     name = "group_medians_approx" if approx else "group_medians"
     med, fallback = _save(med, name, "groups"), _save(fallback, name, "fallback")
@@ -57,7 +57,7 @@ FROM f, fb
 
 def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill weather, delivery partner and inventory status with each column's mode."""
-    o = orders(spark, base_dir).select("order_id", *P.MODE_COLUMNS)
+    o = orders(spark, base_dir, P.MODE_COLUMNS)
     modes = _save(P.fit_modes(o), "modes")
     return P.apply_modes(o, modes)
 
@@ -78,7 +78,7 @@ FROM o
 
 def cap_outliers(spark: SparkSession, base_dir: str, approx: bool = False) -> DataFrame:
     """Clip four columns to their interquartile fences over all orders."""
-    o = orders(spark, base_dir).select("order_id", *P.CAP_COLUMNS)
+    o = orders(spark, base_dir, P.CAP_COLUMNS)
     fences = _save(P.fit_fences(o, approx=approx), "fences_approx" if approx else "fences")
     return P.apply_fences(o, fences).select("order_id", *P.CAP_COLUMNS)
 
@@ -115,12 +115,12 @@ OUTLIER_REPORT_SQL = O + ",\n" + _fence_cte() + "\nSELECT fe.column_name, q1, q3
 
 
 def outlier_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.outlier_report(orders(spark, base_dir).select(*P.CAP_COLUMNS))
+    return P.outlier_report(orders(spark, base_dir, P.CAP_COLUMNS).select(*P.CAP_COLUMNS))
 
 
 def target_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smoothed mean order amount per restaurant, product and customer."""
-    o = orders(spark, base_dir).select("total_amount", *P.TARGET_ENCODED)
+    o = orders(spark, base_dir, ["total_amount", *P.TARGET_ENCODED]).select("total_amount", *P.TARGET_ENCODED)
     return _save(P.fit_target_encoding(o), "target_encoding")
 
 
@@ -155,7 +155,7 @@ SELECT column_name, value, CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDE
 
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scale ten measures to [0, 1]; the fitted min and max are stored for reuse."""
-    o = orders(spark, base_dir).select("order_id", *P.SCALED_MEASURES)
+    o = orders(spark, base_dir, P.SCALED_MEASURES)
     params = _save(P.fit_minmax(o), "minmax")
     return P.apply_minmax(o, params).select("order_id", *P.SCALED_MEASURES)
 

@@ -28,14 +28,14 @@ d AS (
 
 
 def daily_city_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.daily_revenue(orders(spark, base_dir), CITY)
+    return S.daily_revenue(orders(spark, base_dir, ["city", "datetime", "total_amount"]), CITY)
 
 
 # ---------------------------------------------------------------- daily rollup
 
 def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per city and day with the thirteen forecasting measures."""
-    return S.daily_rollup(orders(spark, base_dir), CITY)
+    return S.daily_rollup(orders(spark, base_dir, ["city", "datetime", *S.ROLLUP_INPUTS]), CITY)
 
 
 DAILY_ROLLUP_SQL = DISTINCT_ORDERS_SQL + """
@@ -56,8 +56,7 @@ FROM o GROUP BY 1, 2
 
 def daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overall daily orders, revenue, mean order value, mean rating and cancel rate."""
-    o = S.with_day(orders(spark, base_dir).select("datetime", "total_amount", "rating",
-                                                  "cancellation_flag"))
+    o = S.with_day(orders(spark, base_dir, ["datetime", "total_amount", "rating", "cancellation_flag"]))
     return (o.groupBy("date")
             .agg(F.count(F.lit(1)).alias("daily_orders"),
                  money_sum("total_amount").alias("daily_revenue"),
@@ -143,8 +142,7 @@ FROM d WINDOW w AS (PARTITION BY city ORDER BY date)
 
 def ema(spark: SparkSession, base_dir: str) -> DataFrame:
     d = daily_city_revenue(spark, base_dir)
-    return d.select("city", "date", "daily_revenue",
-                    *[c.alias(n) for n, c in S.ema_columns("daily_revenue", CITY).items()])
+    return S.add_ema_columns(d.select("city", "date", "daily_revenue"), "daily_revenue", CITY)
 
 
 EMA_SQL = DAILY_REVENUE_SQL + """,
@@ -252,7 +250,7 @@ def restaurant_daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
     see at most one row per series and day.
     """
     keys = ["city", "restaurant"]
-    d = S.daily_revenue(orders(spark, base_dir), keys)
+    d = S.daily_revenue(orders(spark, base_dir, [*keys, "datetime", "total_amount"]), keys)
     w = S.series_window(keys)
     return d.select(*keys, "date", "daily_revenue", "daily_orders",
                     F.lag("daily_revenue", 7).over(w).alias("lag_7"),
@@ -330,7 +328,7 @@ def model_ready_daily(orders_df: DataFrame, keys=CITY) -> DataFrame:
 
 def training_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """30-day input windows and the next 7 days' revenue, per city and split."""
-    return S.sliding_windows(model_ready_daily(orders(spark, base_dir)), keys=CITY)
+    return S.sliding_windows(model_ready_daily(orders(spark, base_dir, ["city", "datetime", *S.ROLLUP_INPUTS])), keys=CITY)
 
 
 # ---------------------------------------------------------------- daily feature table
@@ -364,15 +362,15 @@ def daily_features(orders_df: DataFrame, keys=CITY) -> DataFrame:
 
 
 def cleaned_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders with missing measures and dimensions imputed (group medians, modes).
+    """Orders with missing measures filled by their city-and-category median (else the overall median).
 
-    Amounts are not capped or scaled here, so revenue stays in currency.
+    Only the columns the daily rollup reads are kept. Amounts are not capped
+    or scaled here, so revenue stays in currency.
     """
     from orderlens.operators import prepare as P
-    o = orders(spark, base_dir)
+    o = orders(spark, base_dir, ["city", "datetime", *S.ROLLUP_INPUTS, "category"])
     med, fallback = P.fit_group_medians(o.select("city", "category", *P.MEDIAN_COLUMNS))
-    o = P.apply_group_medians(o, med, fallback)
-    return P.apply_modes(o, P.fit_modes(o.select(*P.MODE_COLUMNS)))
+    return P.apply_group_medians(o, med, fallback)
 
 
 def daily_feature_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ reach the Parquet scan as pruned columns and pushed filters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 ORDER_COLUMNS = [
@@ -29,20 +31,24 @@ def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_lines")
 
 
-def distinct_orders(df: DataFrame) -> DataFrame:
-    """Keep one row per ``order_id``.
+def distinct_orders(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep each order once, projected to ``columns`` (plus ``order_id``).
 
-    A repeated delivery is an identical copy of the whole record, so
-    de-duplicating on the id alone is exact. The shuffle is hashed on the
-    id, which is near-unique, so it stays balanced however skewed the
-    business keys (city, restaurant, customer) are.
+    A repeated delivery is an identical copy of the whole record, so a
+    ``distinct`` over any projection that includes ``order_id`` keeps exactly
+    one row per order. Projecting first means only the needed Parquet
+    columns are read, the de-duplication is a hash aggregate on its grouping
+    keys alone, and filters on those columns are pushed below it to the scan.
+    The shuffle hashes on keys that include the near-unique ``order_id``, so
+    it stays balanced however skewed cities, restaurants or customers are.
     """
-    return df.dropDuplicates(["order_id"])
+    cols = list(dict.fromkeys(["order_id", *(columns if columns is not None else df.columns)]))
+    return df.select(*cols).distinct()
 
 
-def orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order feed with each order once."""
-    return distinct_orders(order_lines(spark, base_dir))
+def orders(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The order feed with each order once, limited to ``columns`` when given."""
+    return distinct_orders(order_lines(spark, base_dir), columns)
 
 
 def order_updates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,3 +76,16 @@ def test_compare_models_ranks(spark, sf0001, fitted):
         assert sorted(r.rank for r in rs) == list(range(1, len(rs) + 1))
     store = spark.read.json(J.output_path(spark, "metrics_store"))
     assert store.where(F.col("series_key").isNotNull()).count() >= len(by)
+
+
+def test_forecast_run_laws(spark, sf0001):
+    rows = J.forecast_run(spark, sf0001).collect()
+    assert rows
+    by = {}
+    for r in rows:
+        assert r.rmse >= r.mae >= 0 and r.n_windows > 0
+        by.setdefault(r.city, []).append(r)
+    for rs in by.values():
+        assert sum(r.is_best for r in rs) == 1
+        best = [r for r in rs if r.is_best][0]
+        assert best.rmse == min(r.rmse for r in rs)

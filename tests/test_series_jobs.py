@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.plans import series_jobs as J
 from tests.compare import assert_same_rows
@@ -41,3 +42,28 @@ def test_daily_feature_table(spark, sf0001):
     assert df.dropna().count() == df.count()
     lead = df.groupBy("city").agg({"date": "min"}).collect()
     assert lead
+
+
+def test_ema_matches_pandas_with_nulls_and_long_series(spark):
+    import numpy as np
+    import pandas as pd
+
+    from orderlens.operators import series as S
+    rng = np.random.default_rng(5)
+    rows = []
+    for key, n in (("a", 300), ("b", 1), ("c", 130)):
+        for i in range(n):
+            v = None if rng.random() < 0.1 else float(rng.normal(100, 30))
+            rows.append((key, pd.Timestamp("2022-01-01") + pd.Timedelta(days=i), v))
+    pdf = pd.DataFrame(rows, columns=["city", "date", "x"])
+    df = spark.createDataFrame(pdf).withColumn("date", F.to_date("date"))
+    got = {(r.city, str(r.date)): r for r in S.add_ema_columns(df, "x", ["city"], block=16).collect()}
+    for key, g in pdf.groupby("city"):
+        for span in (7, 14, 30):
+            want = g["x"].ewm(span=span, adjust=True).mean().to_numpy()
+            for d, w in zip(g["date"], want):
+                v = got[(key, str(d.date()))][f"x_ema_{span}"]
+                if np.isnan(w):
+                    assert v is None
+                else:
+                    assert abs(v - w) <= 1e-9 * max(1.0, abs(w))
