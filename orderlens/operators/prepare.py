@@ -35,6 +35,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 """Largest parameter table joined by broadcast; larger ones use a shuffle join."""
 
 
+PARAMS_MAX_ROWS = 10_000
+"""Largest per-column parameter table applied as literals."""
+
+
+def small_params(params: DataFrame, key: str, max_rows: int = PARAMS_MAX_ROWS) -> dict:
+    """A fitted per-column parameter table as ``{key value: {field: value}}``.
+
+    These tables hold one row per fitted column (a few rows), so like a
+    fitted Spark ML model they are brought to the driver once and applied as
+    literals inside whole-stage code generation. The row count is checked
+    first so a table that is not small is never collected.
+    """
+    rows = params.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"parameter table has more than {max_rows} rows; join it instead")
+    return {r[key]: r.asDict() for r in rows}
+
+
 def join_params(rows: DataFrame, params: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a fitted parameter table to the rows, broadcasting it only when its
     row count is checked to be under :data:`BROADCAST_MAX_ROWS`."""
@@ -104,8 +122,9 @@ def apply_group_medians(df: DataFrame, med: DataFrame, fallback: DataFrame,
                         columns: Sequence[str] = tuple(MEDIAN_COLUMNS),
                         groups: Sequence[str] = ("city", "category")) -> DataFrame:
     filled = _fill_from_groups(df, columns, list(groups), med)
-    fb = {c: fallback.where(F.col("column_name") == c).select("median").scalar() for c in columns}
-    return filled.withColumns({c: F.coalesce(F.col(c).cast("double"), fb[c]) for c in columns})
+    fb = small_params(fallback, "column_name")
+    return filled.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(fb.get(c, {}).get("median")))
+                               for c in columns})
 
 
 # ---------------------------------------------------------------- mode imputation
@@ -119,8 +138,8 @@ def fit_modes(df: DataFrame, columns: Sequence[str] = tuple(MODE_COLUMNS)) -> Da
 
 
 def apply_modes(df: DataFrame, modes: DataFrame, columns: Sequence[str] = tuple(MODE_COLUMNS)) -> DataFrame:
-    fill = {c: modes.where(F.col("column_name") == c).select("mode").scalar() for c in columns}
-    return df.withColumns({c: F.coalesce(F.col(c), fill[c]) for c in columns})
+    fill = small_params(modes, "column_name")
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(fill.get(c, {}).get("mode"))) for c in columns})
 
 
 # ---------------------------------------------------------------- IQR fences
@@ -142,9 +161,10 @@ def fit_fences(df: DataFrame, columns: Sequence[str] = tuple(CAP_COLUMNS), appro
 def apply_fences(df: DataFrame, fences: DataFrame, columns: Sequence[str] = tuple(CAP_COLUMNS)) -> DataFrame:
     """Clip each column to its fences; nulls stay null; results are doubles."""
     out = {}
+    params = small_params(fences, "column_name")
     for c in columns:
-        f = fences.where(F.col("column_name") == c)
-        lo, hi = f.select("lower").scalar(), f.select("upper").scalar()
+        f = params.get(c, {})
+        lo, hi = F.lit(f.get("lower")).cast("double"), F.lit(f.get("upper")).cast("double")
         x = F.col(c).cast("double")
         out[c] = F.when(x < lo, lo).when(x > hi, hi).otherwise(x)
     return df.withColumns(out)
@@ -221,9 +241,10 @@ def apply_minmax(df: DataFrame, params: DataFrame, columns: Sequence[str] = tupl
     """Scale to [0, 1] with ``(x − min) / (max − min)``, 0 for a constant column;
     ``inverse=True`` maps scaled values back."""
     out = {}
+    fitted = small_params(params, "column_name")
     for c in columns:
-        p = params.where(F.col("column_name") == c)
-        lo, hi = p.select("min").scalar(), p.select("max").scalar()
+        f = fitted.get(c, {})
+        lo, hi = F.lit(f.get("min")).cast("double"), F.lit(f.get("max")).cast("double")
         x = F.col(c).cast("double")
         if inverse:
             out[c] = lo + x * (hi - lo)
