@@ -1,10 +1,11 @@
 """Business analyses over de-duplicated orders.
 
 Each function takes an orders DataFrame (one row per order) and returns the
-table behind a dashboard view. Table-wide figures (totals, the latest day,
-overall means) are scalar subqueries (``DataFrame.scalar()``), which Spark
-evaluates once and inlines, so no row-to-total join or single-partition
-window runs over order lines.
+table behind a dashboard view. Order lines are scanned once per view where
+possible; table-wide figures (totals, the latest day, overall means) come
+from windows or scalar subqueries over the small aggregates (one row per
+month, weather, product or day), never from a join of every order line to a
+total or from a single-partition window over order lines.
 """
 
 from __future__ import annotations
@@ -22,26 +23,28 @@ from orderlens.functions.money import cents, money_sum
 
 def monthly_kpis(orders: DataFrame) -> DataFrame:
     """Revenue, orders, mean order value and distinct customers per month,
-    with percent change from the immediately preceding calendar month."""
+    with percent change from the immediately preceding calendar month.
+
+    The change compares with the previous row only when that row is the
+    previous calendar month; the ordered window runs over the monthly
+    aggregate, one row per month.
+    """
     m = (orders.select(month_start(day_of("datetime")).alias("month"), "total_amount", "customer_id")
          .groupBy("month")
          .agg(F.sum(cents("total_amount")).alias("_cents"),
               F.count(F.lit(1)).alias("orders"),
               F.count_distinct("customer_id").alias("customers")))
-    prev = m.select(F.add_months("month", 1).alias("month"),
-                    F.col("_cents").alias("_prev_cents"), F.col("orders").alias("_prev_orders"))
+    w = Window.orderBy("month")
+    adjacent = F.lag("month").over(w) == F.add_months("month", -1)
     revenue = F.col("_cents").cast("double") / 100.0
 
-    def change(cur, old):
-        return F.when(old.isNotNull() & (old != 0), F.lit(100.0) * (cur - old) / old)
+    def change(col):
+        prev = F.when(adjacent, F.lag(col).over(w)).cast("double")
+        return F.when(prev.isNotNull() & (prev != 0), F.lit(100.0) * (F.col(col).cast("double") - prev) / prev)
 
-    return (m.join(prev, "month", "left")
-            .select("month", revenue.alias("revenue"), "orders",
+    return m.select("month", revenue.alias("revenue"), "orders",
                     (revenue / F.col("orders")).alias("avg_order_value"), "customers",
-                    change(F.col("_cents").cast("double"), F.col("_prev_cents").cast("double"))
-                    .alias("revenue_change_pct"),
-                    change(F.col("orders").cast("double"), F.col("_prev_orders").cast("double"))
-                    .alias("orders_change_pct")))
+                    change("_cents").alias("revenue_change_pct"), change("orders").alias("orders_change_pct"))
 
 
 def weekly_revenue_trend(orders: DataFrame, ma_weeks: int = 4) -> DataFrame:
@@ -128,12 +131,17 @@ def city_hours(orders: DataFrame) -> DataFrame:
 
 def weather_impact(orders: DataFrame) -> DataFrame:
     """Orders per city-hour and mean order value under each weather, with lift
-    over the mean across all city-hours that have a weather."""
+    over the mean across all city-hours that have a weather.
+
+    The overall mean comes from the per-weather totals (one row per weather
+    value), so the order lines are scanned once.
+    """
     h = city_hours(orders).where(F.col("weather").isNotNull())
-    overall = h.agg(F.sum("orders") / F.count(F.lit(1))).scalar()
     per = (h.groupBy("weather")
            .agg(F.count(F.lit(1)).alias("n_hours"), F.sum("orders").alias("_orders"),
                 F.sum("_cents").alias("_cents")))
+    everything = Window.partitionBy()
+    overall = F.sum("_orders").over(everything) / F.sum("n_hours").over(everything)
     oph = F.col("_orders") / F.col("n_hours")
     return per.select("weather", "n_hours", oph.alias("orders_per_hour"),
                       (F.col("_cents").cast("double") / 100.0 / F.col("_orders")).alias("avg_order_value"),
@@ -177,24 +185,27 @@ def top_bottom(orders: DataFrame, group: str = "city", item: str = "product", k:
 def demand_patterns(orders: DataFrame) -> DataFrame:
     """Units per product by weekday and by month relative to the product's own average.
 
-    A fixed-value ``pivot`` produces every weekday and month per product
-    (missing periods become 0) without joining products to a period list.
+    One aggregation per product sums the units of every weekday and month
+    (conditional sums, so missing periods are 0) in a single pass; the
+    periods are then unpivoted with ``explode``.
     """
-    base = orders.select("product", weekday0(day_of("datetime")).alias("wd"),
-                         F.month("datetime").alias("mo"), "quantity")
-    wd = base.groupBy("product").pivot("wd", list(range(7))).agg(F.sum("quantity"))
-    mo = base.groupBy("product").pivot("mo", list(range(1, 13))).agg(F.sum("quantity"))
+    wd = weekday0(day_of("datetime"))
+    mo = F.month("datetime")
+    q = F.col("quantity").cast("long")
+    sums = ([F.coalesce(F.sum(F.when(wd == d, q)), F.lit(0)).alias(f"w{d}") for d in range(7)]
+            + [F.coalesce(F.sum(F.when(mo == m, q)), F.lit(0)).alias(f"m{m}") for m in range(1, 13)])
+    per = orders.groupBy("product").agg(F.coalesce(F.sum(q), F.lit(0)).alias("_total"), *sums)
 
-    def long(df, kind, periods, n):
-        arr = F.array(*[F.struct(F.lit(p).alias("period"),
-                                 F.coalesce(F.col(str(p)), F.lit(0)).cast("long").alias("units"))
-                        for p in periods])
-        x = df.select("product", F.explode(arr).alias("_p")).select("product", "_p.period", "_p.units")
-        total = F.sum("units").over(Window.partitionBy("product"))
-        return x.select("product", F.lit(kind).alias("period_kind"), F.col("period").cast("int"), "units",
-                        (F.col("units") / (total / F.lit(float(n)))).alias("relative_demand"))
+    def periods(kind, prefix, values, n):
+        return [F.struct(F.lit(kind).alias("period_kind"), F.lit(v).alias("period"),
+                         F.col(f"{prefix}{v}").alias("units"),
+                         (F.col(f"{prefix}{v}") / (F.col("_total") / F.lit(float(n)))).alias("relative_demand"))
+                for v in values]
 
-    return long(wd, "weekday", range(7), 7).unionByName(long(mo, "month", range(1, 13), 12))
+    arr = F.array(*periods("weekday", "w", range(7), 7), *periods("month", "m", range(1, 13), 12))
+    return per.select("product", F.explode(arr).alias("_p")).select(
+        "product", "_p.period_kind", F.col("_p.period").cast("int").alias("period"), "_p.units",
+        "_p.relative_demand")
 
 
 def product_insights(orders: DataFrame, recent_days: int = 90) -> DataFrame:
@@ -204,16 +215,22 @@ def product_insights(orders: DataFrame, recent_days: int = 90) -> DataFrame:
     order day) with the same span before; share_rank is the percent rank of
     the product's share. Labels: star (top quarter and growing), declining
     (growth below −10%), niche (bottom quarter), else steady.
+
+    Orders are first rolled up per product and day (one scan); the latest
+    day, the period sums and the total come from that rollup, which is
+    materialised once.
     """
-    o = orders.select("product", day_of("datetime").alias("day"), "total_amount")
-    last_day = o.agg(F.max("day")).scalar()
+    from orderlens.session import cut_lineage
+    pd_ = cut_lineage(orders.select("product", day_of("datetime").alias("day"), "total_amount")
+                      .groupBy("product", "day").agg(F.sum(cents("total_amount")).alias("_c")), "product_days")
+    last_day = pd_.agg(F.max("day")).scalar()
     age = F.datediff(last_day, F.col("day"))
-    per = (o.groupBy("product")
-           .agg(F.sum(cents("total_amount")).alias("_cents"),
-                F.sum(F.when(age < recent_days, cents("total_amount")).otherwise(0)).alias("_recent"),
-                F.sum(F.when((age >= recent_days) & (age < 2 * recent_days), cents("total_amount"))
+    per = (pd_.groupBy("product")
+           .agg(F.sum("_c").alias("_cents"),
+                F.sum(F.when(age < recent_days, F.col("_c")).otherwise(0)).alias("_recent"),
+                F.sum(F.when((age >= recent_days) & (age < 2 * recent_days), F.col("_c"))
                       .otherwise(0)).alias("_prior")))
-    total = o.agg(F.sum(cents("total_amount"))).scalar()
+    total = pd_.agg(F.sum("_c")).scalar()
     share = F.col("_cents").cast("double") / total.cast("double")
     growth = F.when(F.col("_prior") != 0,
                     F.col("_recent").cast("double") / F.col("_prior").cast("double") - 1)
@@ -233,8 +250,9 @@ def holiday_lift(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     Day revenue is aggregated first (one row per day); the holiday calendar
     is a small fixed lookup joined on (month, day).
     """
-    days = (orders.select(day_of("datetime").alias("day"), "total_amount")
-            .groupBy("day").agg(F.sum(cents("total_amount")).alias("_cents")))
+    from orderlens.session import cut_lineage
+    days = cut_lineage(orders.select(day_of("datetime").alias("day"), "total_amount")
+                       .groupBy("day").agg(F.sum(cents("total_amount")).alias("_cents")), "day_revenue")
     cal = calendar.select("holiday_id", "holiday_name", "multiplier",
                           F.col("month").alias("_m"), F.col("day").alias("_d"))
     keyed = days.select("day", "_cents", F.month("day").alias("_m"), F.dayofmonth("day").alias("_d"))

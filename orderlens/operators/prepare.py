@@ -192,16 +192,20 @@ def fit_target_encoding(df: DataFrame, columns: Sequence[str] = tuple(TARGET_ENC
 
     ``encoded = (n·mean + m·global) / (n + m)`` with n counting rows with a
     non-null target; the row's own target is included. Sums are exact in
-    cents.
+    cents. The overall mean is one more group of the same aggregation, so
+    the rows are scanned once.
     """
-    g = df.agg(F.sum(cents(target)).cast("double") / 100.0 / F.count(target)).scalar()
-    long = (df.select(target, *[F.col(c).cast("string").alias(c) for c in columns])
-            .unpivot([target], list(columns), "column_name", "value")
+    everything = "__all__"
+    long = (df.select(target, *[F.col(c).cast("string").alias(c) for c in columns],
+                      F.lit("*").alias(everything))
+            .unpivot([target], [*columns, everything], "column_name", "value")
             .where(F.col("value").isNotNull()))
-    per = long.groupBy("column_name", "value").agg(
-        F.count(target).alias("n"), F.coalesce(F.sum(cents(target)), F.lit(0)).alias("_cents"))
+    per = cut_lineage(long.groupBy("column_name", "value").agg(
+        F.count(target).alias("n"), F.coalesce(F.sum(cents(target)), F.lit(0)).alias("_cents")), "target_sums")
+    overall = small_params(per.where(F.col("column_name") == everything), "column_name").get(everything)
+    g = F.lit(overall["_cents"] / 100.0 / overall["n"] if overall and overall["n"] else None).cast("double")
     enc = (F.col("_cents").cast("double") / 100.0 + F.lit(smoothing) * g) / (F.col("n") + F.lit(smoothing))
-    return per.select("column_name", "value", "n", enc.alias("encoded"))
+    return per.where(F.col("column_name") != everything).select("column_name", "value", "n", enc.alias("encoded"))
 
 
 def fit_label_codes(df: DataFrame, columns: Sequence[str] = tuple(LABEL_COLUMNS)) -> DataFrame:
