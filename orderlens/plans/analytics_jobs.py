@@ -87,7 +87,7 @@ def temporal_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
 TEMPORAL_HEATMAP_SQL = O + """,
 c AS (SELECT isodow(CAST(datetime AS DATE)) - 1 AS wd, hour(datetime) AS h, COUNT(*) AS n FROM o GROUP BY 1, 2)
 SELECT CAST(d.wd AS INTEGER) AS weekday, """ + ", ".join(
-    f"COALESCE(SUM(CASE WHEN h = {h} THEN n END), 0) AS h{h:02d}" for h in range(24)) + """
+    f"CAST(COALESCE(SUM(CASE WHEN h = {h} THEN n END), 0) AS BIGINT) AS h{h:02d}" for h in range(24)) + """
 FROM (SELECT UNNEST(range(7)) AS wd) d LEFT JOIN c ON c.wd = d.wd GROUP BY d.wd
 """
 

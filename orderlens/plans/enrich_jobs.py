@@ -79,7 +79,7 @@ def demand_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 DEMAND_RESIDUALS_SQL = "WITH e AS (" + EXPECTED_DEMAND_SQL + """)
 SELECT city, date_trunc('month', CAST(datetime AS DATE))::DATE AS month, COUNT(*) AS n_hours,
-  SUM(actual_orders) AS actual, SUM(expected_orders) AS expected,
+  CAST(SUM(actual_orders) AS BIGINT) AS actual, SUM(expected_orders) AS expected,
   CASE WHEN SUM(expected_orders) <> 0 THEN SUM(actual_orders) / SUM(expected_orders) END AS ratio,
   SUM(actual_orders) - SUM(expected_orders) AS residual
 FROM e GROUP BY 1, 2
