@@ -31,7 +31,7 @@ LABEL_COLUMNS = ["city", "category", "payment_method", "order_type", "delivery_p
 SCALED_MEASURES = ["quantity", "unit_price", "discount_pct", "total_amount", "rating", "temperature",
                    "competitor_price_index", "demand_index", "preparation_time", "holiday_multiplier"]
 
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 """Largest parameter table joined by broadcast; larger ones use a shuffle join."""
 
 
@@ -53,10 +53,16 @@ def small_params(params: DataFrame, key: str, max_rows: int = PARAMS_MAX_ROWS) -
     return {r[key]: r.asDict() for r in rows}
 
 
-def join_params(rows: DataFrame, params: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def join_params(rows: DataFrame, params: DataFrame, on: Sequence[str], how: str = "left",
+                materialize: bool = True) -> DataFrame:
     """Join a fitted parameter table to the rows, broadcasting it only when its
-    row count is checked to be under :data:`BROADCAST_MAX_ROWS`."""
-    params = cut_lineage(params, "params")
+    row count is checked to be under :data:`BROADCAST_MAX_ROWS`.
+
+    The table is first materialised (unless it was read from storage
+    already), so checking its size does not recompute the fit.
+    """
+    if materialize:
+        params = cut_lineage(params, "params")
     if params.count() <= BROADCAST_MAX_ROWS:
         params = F.broadcast(params)
     return rows.join(params, list(on), how)
@@ -111,17 +117,22 @@ def _wide_group_params(med: DataFrame, columns: Sequence[str], groups: Sequence[
             .select(*groups, *[F.col(c).alias(f"_med_{c}") for c in columns]))
 
 
-def _fill_from_groups(df: DataFrame, columns, groups, med: DataFrame) -> DataFrame:
+def _fill_from_groups(df: DataFrame, columns, groups, med: DataFrame, materialize: bool = True) -> DataFrame:
     wide = _wide_group_params(med, columns, groups)
-    joined = join_params(df, wide, groups)
+    joined = join_params(df, wide, groups, materialize=materialize)
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in columns}).drop(
         *[f"_med_{c}" for c in columns])
 
 
 def apply_group_medians(df: DataFrame, med: DataFrame, fallback: DataFrame,
                         columns: Sequence[str] = tuple(MEDIAN_COLUMNS),
-                        groups: Sequence[str] = ("city", "category")) -> DataFrame:
-    filled = _fill_from_groups(df, columns, list(groups), med)
+                        groups: Sequence[str] = ("city", "category"), materialized: bool = False) -> DataFrame:
+    """Fill nulls with the group median, then with the fallback median.
+
+    ``materialized=True`` tells that ``med`` was read from storage, so it is
+    not written again before its size check.
+    """
+    filled = _fill_from_groups(df, columns, list(groups), med, materialize=not materialized)
     fb = small_params(fallback, "column_name")
     return filled.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(fb.get(c, {}).get("median")))
                                for c in columns})
@@ -218,13 +229,14 @@ def fit_label_codes(df: DataFrame, columns: Sequence[str] = tuple(LABEL_COLUMNS)
 
 
 def apply_dictionary(df: DataFrame, table: DataFrame, columns: Sequence[str], value_col: str,
-                     suffix: str, null_key: str | None = None) -> DataFrame:
+                     suffix: str, null_key: str | None = None, materialized: bool = False) -> DataFrame:
     """Add ``{column}{suffix}`` by looking each value up in a fitted dictionary."""
     for c in columns:
         d = table.where(F.col("column_name") == c).select(F.col("value").alias(f"_k_{c}"),
                                                          F.col(value_col).alias(f"{c}{suffix}"))
         key = F.coalesce(F.col(c).cast("string"), F.lit(null_key)) if null_key else F.col(c).cast("string")
-        df = join_params(df.withColumn(f"_k_{c}", key), d, [f"_k_{c}"]).drop(f"_k_{c}")
+        df = join_params(df.withColumn(f"_k_{c}", key), d, [f"_k_{c}"], materialize=not materialized).drop(
+            f"_k_{c}")
     return df
 
 

@@ -29,7 +29,7 @@ def impute_group_median(spark: SparkSession, base_dir: str, approx: bool = False
     med, fallback = P.fit_group_medians(o, approx=approx)
     name = "group_medians_approx" if approx else "group_medians"
     med, fallback = _save(med, name, "groups"), _save(fallback, name, "fallback")
-    return P.apply_group_medians(o, med, fallback).select("order_id", *P.MEDIAN_COLUMNS)
+    return P.apply_group_medians(o, med, fallback, materialized=True).select("order_id", *P.MEDIAN_COLUMNS)
 
 
 def impute_group_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,14 +184,15 @@ def preprocess_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     from orderlens.session import cut_lineage
     o = cut_lineage(orders(spark, base_dir), "orders")
     med, fallback = P.fit_group_medians(o)
-    o = P.apply_group_medians(o, _save(med, "preprocess", "medians"), _save(fallback, "preprocess", "fallback"))
+    o = P.apply_group_medians(o, _save(med, "preprocess", "medians"), _save(fallback, "preprocess", "fallback"),
+                              materialized=True)
     o = P.apply_modes(o, _save(P.fit_modes(o), "preprocess", "modes"))
     o = P.apply_fences(o, _save(P.fit_fences(o), "preprocess", "fences"))
     o = cut_lineage(o, "cleaned_orders")
     te = _save(P.fit_target_encoding(o), "preprocess", "target_encoding")
-    o = P.apply_dictionary(o, te, P.TARGET_ENCODED, "encoded", "_encoded")
+    o = P.apply_dictionary(o, te, P.TARGET_ENCODED, "encoded", "_encoded", materialized=True)
     codes = _save(P.fit_label_codes(o), "preprocess", "label_codes")
-    o = P.apply_dictionary(o, codes, P.LABEL_COLUMNS, "code", "_le", null_key="nan")
+    o = P.apply_dictionary(o, codes, P.LABEL_COLUMNS, "code", "_le", null_key="nan", materialized=True)
     scaled = [*P.SCALED_MEASURES, *[f"{c}_encoded" for c in P.TARGET_ENCODED],
               *[f"{c}_le" for c in P.LABEL_COLUMNS]]
     mm = _save(P.fit_minmax(o, scaled), "preprocess", "minmax")
