@@ -304,3 +304,21 @@ def restaurant_name_variants(orders: DataFrame, column: str = "restaurant") -> D
     return (per.withColumn("canonical", canonical)
             .select(column, "name_key", "canonical", "n_orders",
                     (F.col(column) == F.col("canonical")).alias("is_canonical")))
+
+
+def canonical_restaurant_revenue(orders: DataFrame, column: str = "restaurant") -> DataFrame:
+    """Revenue and orders per city and canonical restaurant name, merging spelling variants.
+
+    The spelling map has one row per distinct stored name; it is broadcast
+    after a row-count check, so the order lines are not shuffled by the
+    skewed restaurant key before the (map-side combined) aggregation.
+    """
+    from orderlens.operators.enrich import small_lookup
+    names = restaurant_name_variants(orders, column).select(F.col(column).alias("_raw"), "canonical")
+    o = orders.where(F.col(column).isNotNull()).join(small_lookup(names, 1_000_000),
+                                                     F.col(column) == F.col("_raw"))
+    return (o.groupBy("city", F.col("canonical").alias(column))
+            .agg(F.sum(cents("total_amount")).alias("_cents"), F.count(F.lit(1)).alias("orders"),
+                 F.count_distinct("_raw").alias("n_variants"))
+            .select("city", column, (F.col("_cents").cast("double") / 100.0).alias("revenue"), "orders",
+                    "n_variants"))

@@ -308,3 +308,18 @@ SELECT MIN(CAST(datetime AS DATE)) AS first_date, MAX(CAST(datetime AS DATE)) AS
 
 def dataset_overview_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.approx_overview(order_lines(spark, base_dir))
+
+
+def canonical_restaurant_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per city and restaurant with case and spacing variants of a name merged."""
+    return A.canonical_restaurant_revenue(orders(spark, base_dir, ["city", "restaurant", "total_amount"]))
+
+
+CANONICAL_RESTAURANT_REVENUE_SQL = O + """,
+r AS (SELECT restaurant, COUNT(*) AS n, lower(regexp_replace(restaurant, '^\\s+|\\s+$', '', 'g')) AS k
+      FROM o WHERE restaurant IS NOT NULL GROUP BY 1),
+c AS (SELECT restaurant, FIRST_VALUE(restaurant) OVER (PARTITION BY k ORDER BY n DESC, restaurant) AS canonical FROM r)
+SELECT o.city, c.canonical AS restaurant, CAST(SUM(CAST(o.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+  COUNT(*) AS orders, COUNT(DISTINCT o.restaurant) AS n_variants
+FROM o JOIN c ON c.restaurant = o.restaurant GROUP BY 1, 2
+"""

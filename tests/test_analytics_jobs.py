@@ -27,6 +27,7 @@ CASES = [
     (J.filtered_export_csv, J.FILTERED_EXPORT_CSV_SQL, ["order_id"]),
     (J.facet_values, J.FACET_VALUES_SQL, ["column_name", "value"]),
     (J.date_bounds, J.DATE_BOUNDS_SQL, None),
+    (J.canonical_restaurant_revenue, J.CANONICAL_RESTAURANT_REVENUE_SQL, ["city", "restaurant"]),
 ]
 
 
