@@ -272,18 +272,28 @@ def apply_minmax(df: DataFrame, params: DataFrame, columns: Sequence[str] = tupl
 # ---------------------------------------------------------------- null report
 
 
-def null_report(df: DataFrame) -> DataFrame:
-    """Missing cells per column (floating-point NaN counts as missing)."""
+def null_report(df: DataFrame, id_col: str | None = None) -> DataFrame:
+    """Missing cells per column (floating-point NaN counts as missing).
+
+    With ``id_col`` the rows are repeated deliveries of records keyed by it:
+    each record is counted once by de-duplicating ``(id, null flags)``, so
+    the shuffle carries one small flag per column instead of every value.
+    """
     from pyspark.sql.types import DoubleType, FloatType
 
     def missing(field):
         c = F.col(field.name)
         if isinstance(field.dataType, (DoubleType, FloatType)):
-            return F.count_if(c.isNull() | F.isnan(c))
-        return F.count_if(c.isNull())
+            return c.isNull() | F.isnan(c)
+        return c.isNull()
 
     fields = df.schema.fields
-    row = df.agg(F.count(F.lit(1)).alias("_n"), *[missing(f).alias(f"_m{i}") for i, f in enumerate(fields)])
+    flags = df.select(*([F.col(id_col)] if id_col else []),
+                      *[missing(f).cast("byte").alias(f"_m{i}") for i, f in enumerate(fields)])
+    if id_col:
+        flags = flags.distinct()
+    row = flags.agg(F.count(F.lit(1)).alias("_n"),
+                    *[F.coalesce(F.sum(f"_m{i}"), F.lit(0)).cast("long").alias(f"_m{i}") for i in range(len(fields))])
     arr = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_m{i}").alias("n_null"))
                     for i, f in enumerate(fields)])
     return row.select(F.explode(arr).alias("_r"), "_n").select(

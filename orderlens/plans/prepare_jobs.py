@@ -167,7 +167,8 @@ MINMAX_SCALE_SQL = O + ",\nmm AS (SELECT " + ", ".join(
 
 
 def null_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.null_report(orders(spark, base_dir))
+    from orderlens.sources.tables import order_lines
+    return P.null_report(order_lines(spark, base_dir), id_col="order_id")
 
 
 def preprocess_orders(spark: SparkSession, base_dir: str) -> DataFrame:
