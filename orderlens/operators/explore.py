@@ -70,16 +70,20 @@ def filtered_overview(df: DataFrame) -> DataFrame:
                   F.count_distinct(day_of("datetime")).alias("n_days"))
 
 
-def facet_values(df: DataFrame, dims: Sequence[str], id_col: str = "order_id") -> DataFrame:
+def facet_values(df: DataFrame, dims: Sequence[str], id_col: str = "order_id",
+                 distinct_ids: bool = False) -> DataFrame:
     """Sorted distinct non-null values per dimension with the number of distinct orders.
 
     All dimensions are unpivoted into one ``(column_name, value)`` stream so a
-    single scan and a single aggregation serve every filter widget.
+    single scan and a single aggregation serve every filter widget. With
+    ``distinct_ids=True`` each id already occurs once, so orders are counted
+    with a map-side combined ``count`` instead of a distinct count.
     """
     long = (df.select(id_col, *[F.col(d).cast("string").alias(d) for d in dims])
             .unpivot([id_col], list(dims), "column_name", "value")
             .where(F.col("value").isNotNull()))
-    per = long.groupBy("column_name", "value").agg(F.count_distinct(id_col).alias("n_orders"))
+    n = F.count(F.lit(1)) if distinct_ids else F.count_distinct(id_col)
+    per = long.groupBy("column_name", "value").agg(n.alias("n_orders"))
     w = Window.partitionBy("column_name").orderBy("value")
     return per.select("column_name", "value", F.row_number().over(w).cast("int").alias("position"),
                       "n_orders")
@@ -90,10 +94,18 @@ def date_bounds(df: DataFrame, ts: str = "datetime") -> DataFrame:
                   F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
 
 
-def approx_overview(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count plus HyperLogLog++ distinct estimates (relative error ``rsd``)."""
+def approx_overview(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Row count plus HyperLogLog distinct estimates.
+
+    Uses mergeable DataSketches HLL sketches (``hll_sketch_agg``); with
+    ``lg_config_k = 14`` the relative standard error is about 0.8%, and each
+    task keeps one fixed-size sketch per column however many rows it reads.
+    """
+    def estimate(col):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)), F.lit(0)).cast("long")
+
     return df.agg(F.count(F.lit(1)).alias("n_records"),
-                  F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-                  F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-                  F.approx_count_distinct("restaurant", rsd).alias("approx_restaurants"),
-                  F.approx_count_distinct(day_of("datetime"), rsd).alias("approx_days"))
+                  estimate(F.col("order_id")).alias("approx_orders"),
+                  estimate(F.col("customer_id")).alias("approx_customers"),
+                  estimate(F.col("restaurant")).alias("approx_restaurants"),
+                  estimate(day_of("datetime").cast("string")).alias("approx_days"))

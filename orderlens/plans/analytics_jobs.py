@@ -284,7 +284,7 @@ FACET_DIMENSIONS = ["city", "category", "payment_method", "order_type", "deliver
 
 
 def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.facet_values(order_lines(spark, base_dir), FACET_DIMENSIONS)
+    return E.facet_values(orders(spark, base_dir, FACET_DIMENSIONS), FACET_DIMENSIONS, distinct_ids=True)
 
 
 FACET_VALUES_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import enrich as N
 from orderlens.session import output_path
-from orderlens.sources.tables import lookup, order_lines, orders
+from orderlens.sources.tables import distinct_orders, lookup, order_lines, orders
 
 O = "WITH o AS (SELECT DISTINCT * FROM order_lines)"
 
@@ -106,13 +106,16 @@ FROM e WHERE expected_amount IS NOT NULL
 def calendar_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Disagreements between stored calendar columns and the timestamp, per column.
 
-    Mismatching orders are written to a quarantine table with the names of
-    the columns that disagree.
+    Mismatching orders are written (once each) to a quarantine table with the
+    names of the columns that disagree. The mismatch test runs on the raw
+    rows, so only mismatching rows are de-duplicated; the per-column counts
+    are read back from the small quarantine table.
     """
-    o = orders(spark, base_dir)
-    (N.calendar_mismatches(o).write.mode("overwrite")
-     .parquet(output_path(spark, "quarantine", "calendar_mismatches")))
-    return N.calendar_check_counts(o)
+    raw = order_lines(spark, base_dir)
+    path = output_path(spark, "quarantine", "calendar_mismatches")
+    distinct_orders(N.calendar_mismatches(raw)).write.mode("overwrite").parquet(path)
+    n_orders = raw.select("order_id").distinct().count()
+    return N.mismatch_counts(spark.read.parquet(path), n_orders)
 
 
 CALENDAR_CONSISTENCY_CHECK_SQL = O + """
