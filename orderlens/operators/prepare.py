@@ -88,10 +88,10 @@ def fit_group_medians(df: DataFrame, columns: Sequence[str] = tuple(MEDIAN_COLUM
     """
     groups = list(groups)
     if approx:
-        med = approx_quantiles(df, columns, [0.5], groups, accuracy).select(
+        med = cut_lineage(approx_quantiles(df, columns, [0.5], groups, accuracy).select(
             *groups, "column_name", F.col("q_0").alias("median"))
-        med = med.where(F.col("median").isNotNull())
-        filled = _fill_from_groups(df, columns, groups, med)
+            .where(F.col("median").isNotNull()), "group_medians")
+        filled = _fill_from_groups(df, columns, groups, med, materialize=False)
         fallback = approx_quantiles(filled, columns, [0.5], (), accuracy).select(
             "column_name", F.col("q_0").alias("median"))
         return med, fallback
