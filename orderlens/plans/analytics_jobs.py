@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import analytics as A
 from orderlens.operators import explore as E
 from orderlens.session import output_path
+from orderlens.sources.publish import write_run
 from orderlens.sources.tables import lookup, order_lines, orders
 
 O = "WITH o AS (SELECT DISTINCT * FROM order_lines)"
@@ -264,12 +265,12 @@ EXPORT_COLUMNS = ["order_id", "datetime", "city", "restaurant", "product", "quan
 
 
 def filtered_export_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the filtered orders as a CSV folder (header, no index) and return them."""
+    """Write the filtered orders as a new CSV folder (header, no index) and return them."""
     kept = E.apply_filters(orders(spark, base_dir, EXPORT_COLUMNS), EXPORT_START, EXPORT_END, EXPORT_SELECTIONS,
                            EXPORT_TERM, ["restaurant", "product"]).select(*EXPORT_COLUMNS)
     target = out_dir or output_path(spark, "exports", "filtered_orders_csv")
-    kept.write.mode("overwrite").option("header", True).csv(target)
-    return spark.read.option("header", True).schema(kept.schema).csv(target)
+    path = write_run(kept, target, fmt="csv", options={"header": "true"})
+    return spark.read.option("header", True).schema(kept.schema).csv(path)
 
 
 FILTERED_EXPORT_CSV_SQL = O + """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import enrich as N
 from orderlens.session import output_path
+from orderlens.sources.publish import write_run
 from orderlens.sources.tables import distinct_orders, lookup, order_lines, orders
 
 O = "WITH o AS (SELECT DISTINCT * FROM order_lines)"
@@ -112,8 +113,8 @@ def calendar_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     are read back from the small quarantine table.
     """
     raw = order_lines(spark, base_dir)
-    path = output_path(spark, "quarantine", "calendar_mismatches")
-    distinct_orders(N.calendar_mismatches(raw)).write.mode("overwrite").parquet(path)
+    path = write_run(distinct_orders(N.calendar_mismatches(raw)), output_path(spark, "quarantine",
+                                                                             "calendar_mismatches"))
     n_orders = raw.select("order_id").distinct().count()
     return N.mismatch_counts(spark.read.parquet(path), n_orders)
 

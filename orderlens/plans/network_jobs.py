@@ -26,7 +26,7 @@ from orderlens.operators import networks as N
 from orderlens.operators import series as S
 from orderlens.plans import forecast_jobs, series_jobs
 from orderlens.session import output_path
-from orderlens.sources.publish import publish
+from orderlens.sources.publish import publish, write_run
 from orderlens.sources.tables import orders
 
 CITY = ["city"]
@@ -145,10 +145,9 @@ def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = feature_inputs(spark, base_dir)
     models = feature_models(spark, base_dir, inputs)
     run = output_path(spark, "runs", _tag(base_dir, "forecast"))
-    FM.history_rows(models).write.mode("overwrite").parquet(f"{run}/history")
-    forecasts = FM.score_models(inputs, models, series_jobs.FEATURE_INPUTS)
-    forecasts.write.mode("overwrite").parquet(f"{run}/forecasts")
-    forecasts = spark.read.parquet(f"{run}/forecasts")
+    write_run(FM.history_rows(models), f"{run}/history")
+    forecasts = spark.read.parquet(write_run(FM.score_models(inputs, models, series_jobs.FEATURE_INPUTS),
+                                             f"{run}/forecasts"))
     metrics = FE.error_metrics(forecasts, CITY)
     windows = forecasts.where(F.col("step") == 1).groupBy("city", "model").agg(
         F.count(F.lit(1)).cast("int").alias("n_windows"))
@@ -160,7 +159,6 @@ def forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
            .withColumn("is_best", F.col("rank") == 1))
     write_metrics_store(out, output_path(spark, "metrics_store"))
     cities = inputs.select("city").distinct()
-    (cities.join(out.select("city").distinct(), "city", "left_anti")
-     .withColumn("reason", F.lit("too few rows for a test window"))
-     .write.mode("overwrite").parquet(f"{run}/skipped_cities"))
+    write_run(cities.join(out.select("city").distinct(), "city", "left_anti")
+              .withColumn("reason", F.lit("too few rows for a test window")), f"{run}/skipped_cities")
     return out.select("city", "model", "n_windows", "rmse", "mae", "mape", "is_best")

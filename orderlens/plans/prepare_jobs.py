@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import prepare as P
 from orderlens.session import output_path
+from orderlens.sources.publish import save_table
 from orderlens.sources.tables import orders
 
 O = "WITH o AS (SELECT DISTINCT * FROM order_lines)"
 
 
 def _save(df: DataFrame, *parts: str) -> DataFrame:
-    path = output_path(df.sparkSession, "params", *parts)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a new run of a fitted parameter table and continue from the stored copy."""
+    return save_table(df, output_path(df.sparkSession, "params", *parts))
 
 
 def impute_group_median(spark: SparkSession, base_dir: str, approx: bool = False) -> DataFrame:

@@ -374,9 +374,10 @@ def cleaned_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_feature_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Write the daily feature table per city (Parquet, partitioned by city) and return it."""
+    """Write a new run of the daily feature table (Parquet, partitioned by city) and return it."""
     from orderlens.session import output_path
-    path = target or output_path(spark, "tables", "daily_features")
-    daily_features(cleaned_orders(spark, base_dir)).write.mode("overwrite").partitionBy("city").parquet(path)
+    from orderlens.sources.publish import write_run
+    table = target or output_path(spark, "tables", "daily_features")
+    path = write_run(daily_features(cleaned_orders(spark, base_dir)), table, partition_by=["city"])
     t = spark.read.parquet(path)
     return t.select("city", *[c for c in t.columns if c != "city"])

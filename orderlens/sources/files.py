@@ -82,6 +82,7 @@ def materialize_parquet(spark: SparkSession, csv_path: str, target: str,
     return publish(spark, target, [csv_path], lambda: read_sales_csv(spark, csv_path), partition_by=partition_by)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV folder with a header line and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, table: str) -> str:
+    """A new CSV run folder under ``table`` with a header line and no index column; returns its path."""
+    from orderlens.sources.publish import write_run
+    return write_run(df, table, fmt="csv", options={"header": "true"})

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.calendar import day_of
 from orderlens.functions.money import cents
 from orderlens.operators.series import add_anomaly_flags
+from orderlens.sources.publish import new_run_id
 
 ARRIVAL_SLACK = "1 day"
 """How far out of arrival order records may come; only delays when rows become final."""
@@ -120,18 +121,34 @@ def _seconds(interval: str) -> int:
     return int(n) * {"hour": 3600, "hours": 3600, "day": 86400, "days": 86400}[unit]
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into a new ``batch=<id>/attempt=<run>`` folder.
+
+    A batch replayed after a restart writes a second attempt beside the first
+    instead of replacing it; readers take the latest attempt of each batch.
+    """
+    df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={new_run_id()}")
+
+
 def _write_batches(path: str, then=None):
-    """foreachBatch sink writing each micro-batch under its id; a replay overwrites the same folder."""
+    """foreachBatch sink writing each micro-batch under its id and attempt."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        write_batch(batch, path, batch_id)
         if then is not None:
             then(batch_id)
     return sink
 
 
+def latest_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the latest attempt of every batch written with :func:`write_batch`."""
+    t = spark.read.parquet(path).withColumn("attempt", F.col("attempt").cast("string"))
+    newest = t.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return t.join(F.broadcast(newest), ["batch", "attempt"])
+
+
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current version of each key from a table of per-batch updates (latest batch wins)."""
-    t = spark.read.parquet(path)
+    t = latest_attempts(spark, path).drop("attempt")
     cols = [c for c in t.columns if c not in (*keys, "batch")]
     latest = t.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
     return latest.select(*keys, "_r.*")
@@ -214,12 +231,13 @@ def anomaly_flags_stream(spark: SparkSession, source: str, paths: StreamPaths,
             ready = ready.where(F.col("_close") + slack <= now)
         if done is not None:
             ready = ready.join(done, ["city", "date"], "left_anti")
-        (ready.select("city", "date", "daily_revenue", "z_score", "is_anomaly")
-         .write.mode("overwrite").parquet(f"{flags_path}/batch={batch_id}"))
+        write_batch(ready.select("city", "date", "daily_revenue", "z_score", "is_anomaly"), flags_path, batch_id)
 
     daily_rollup_stream(spark, source, paths, allowed_lateness, then=flag)
-    flag(-1, final=True)
-    return spark.read.parquet(flags_path).select("city", "date", "daily_revenue", "z_score", "is_anomaly")
+    # the end-of-input flush gets its own (negative, unique) batch id so later runs never shadow it
+    flag(-int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000), final=True)
+    return latest_rows(spark, flags_path, ["city", "date"]).select(
+        "city", "date", "daily_revenue", "z_score", "is_anomaly")
 
 
 # ---------------------------------------------------------------- correction feed
@@ -254,8 +272,8 @@ def upsert_stream(spark: SparkSession, updates_source: str, orders: DataFrame, p
 
     Each micro-batch keeps updates of known orders (unknown ones go to a
     quarantine table), appends them to an update log under the batch id, and
-    rewrites the per-order merged state from the log under a new version
-    folder. Updates are de-duplicated on ``(order_id, updated_at)``, so a
+    writes the per-order merged state of the whole log under the batch id;
+    the newest batch's state is current. Updates are de-duplicated on ``(order_id, updated_at)``, so a
     replayed batch or feed applies nothing twice; the merged state is
     bounded by the number of updated orders, not by the orders table.
     """
@@ -266,15 +284,15 @@ def upsert_stream(spark: SparkSession, updates_source: str, orders: DataFrame, p
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         known = batch.join(ids, "order_id", "left_semi")
-        batch.join(ids, "order_id", "left_anti").write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        known.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
-        log = spark.read.parquet(log_path).drop("batch")
-        latest_updates(log).write.mode("overwrite").parquet(f"{state_path}/version={batch_id}")
+        write_batch(batch.join(ids, "order_id", "left_anti"), quarantine_path, batch_id)
+        write_batch(known, log_path, batch_id)
+        log = latest_attempts(spark, log_path).drop("batch", "attempt")
+        write_batch(latest_updates(log), state_path, batch_id)
 
     _run(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", paths.checkpoint("order_upsert")))
-    state = spark.read.parquet(state_path)
-    newest = state.agg(F.max("version")).scalar()
-    return apply_updates(orders, state.where(F.col("version") == newest).drop("version"))
+    state = latest_attempts(spark, state_path)
+    newest = state.agg(F.max("batch")).scalar()
+    return apply_updates(orders, state.where(F.col("batch") == newest).drop("batch", "attempt"))
 
 
 def stream_root(spark: SparkSession, name: str) -> StreamPaths:

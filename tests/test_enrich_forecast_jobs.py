@@ -33,5 +33,6 @@ def test_matches_sql(spark, sf001, job, sql, key):
 def test_calendar_quarantine_written(spark, sf001):
     counts = {r.column_name: r.n_mismatch for r in N.calendar_consistency_check(spark, sf001).collect()}
     from orderlens.session import output_path
-    q = spark.read.parquet(output_path(spark, "quarantine", "calendar_mismatches"))
+    from orderlens.sources.publish import read_latest
+    q = read_latest(spark, output_path(spark, "quarantine", "calendar_mismatches"))
     assert q.count() >= max(counts.values())

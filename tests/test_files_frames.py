@@ -44,12 +44,17 @@ def test_read_sales_csv_types_by_name(spark, tmp_path):
 def test_materialize_parquet_is_reused(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("\n".join([",".join(ORDER_COLUMNS), _export_line("ORD-1", "2024-01-02 10:00:00")]) + "\n")
+    from orderlens.sources.publish import complete_runs
     target = str(tmp_path / "table")
     assert FL.materialize_parquet(spark, str(path), target).count() == 1
-    stamp = os.path.getmtime(os.path.join(target, "_SUCCESS"))
+    runs = complete_runs(spark, target)
     assert FL.materialize_parquet(spark, str(path), target).count() == 1
-    assert os.path.getmtime(os.path.join(target, "_SUCCESS")) == stamp
-    assert os.path.isdir(os.path.join(target, "year=2024"))
+    assert complete_runs(spark, target) == runs and len(runs) == 1
+    assert os.path.isdir(os.path.join(runs[0].replace("file:", ""), "year=2024"))
+    # a newer source file makes the next call build a new run beside the old one
+    os.utime(path, (os.path.getmtime(path) + 5, os.path.getmtime(path) + 5))
+    FL.materialize_parquet(spark, str(path), target)
+    assert len(complete_runs(spark, target)) == 2
 
 
 def test_read_table_dispatch_and_frame_preparation(spark, tmp_path):
