@@ -322,3 +322,27 @@ def canonical_restaurant_revenue(orders: DataFrame, column: str = "restaurant")
                  F.count_distinct("_raw").alias("n_variants"))
             .select("city", column, (F.col("_cents").cast("double") / 100.0).alias("revenue"), "orders",
                     "n_variants"))
+
+
+def partner_summary(orders: DataFrame, partner: str = "delivery_partner") -> DataFrame:
+    """Per delivery partner value (the text N/A included, nulls left out): orders, exact revenue,
+    mean preparation time, mean rating and cancellation rate."""
+    return (orders.where(F.col(partner).isNotNull())
+            .groupBy(partner)
+            .agg(F.count(F.lit(1)).alias("orders"), money_sum("total_amount").alias("revenue"),
+                 F.avg("preparation_time").alias("avg_prep_time"), F.avg("rating").alias("avg_rating"),
+                 F.avg(F.col("cancellation_flag").cast("double")).alias("cancel_rate")))
+
+
+def payment_mix(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per month and payment method, with the method's share of the month's revenue.
+
+    The share is a window over the monthly aggregate (methods × months rows).
+    """
+    m = (orders.select(month_start(day_of("datetime")).alias("month"), "payment_method", "total_amount")
+         .groupBy("month", "payment_method")
+         .agg(F.count(F.lit(1)).alias("orders"), F.sum(cents("total_amount")).alias("_cents")))
+    month_total = F.sum("_cents").over(Window.partitionBy("month"))
+    return m.select("month", "payment_method", "orders", (F.col("_cents").cast("double") / 100.0).alias("revenue"),
+                    F.when(month_total != 0, F.col("_cents").cast("double") / month_total.cast("double"))
+                    .alias("share"))

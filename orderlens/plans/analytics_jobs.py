@@ -324,3 +324,31 @@ SELECT o.city, c.canonical AS restaurant, CAST(SUM(CAST(o.total_amount AS DECIMA
   COUNT(*) AS orders, COUNT(DISTINCT o.restaurant) AS n_variants
 FROM o JOIN c ON c.restaurant = o.restaurant GROUP BY 1, 2
 """
+
+
+def delivery_partner_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, revenue, preparation time, rating and cancellation rate per delivery partner."""
+    cols = ["delivery_partner", "total_amount", "preparation_time", "rating", "cancellation_flag"]
+    return A.partner_summary(orders(spark, base_dir, cols))
+
+
+DELIVERY_PARTNER_SUMMARY_SQL = O + """
+SELECT delivery_partner, COUNT(*) AS orders, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+  AVG(preparation_time) AS avg_prep_time, AVG(rating) AS avg_rating, AVG(cancellation_flag) AS cancel_rate
+FROM o WHERE delivery_partner IS NOT NULL GROUP BY 1
+"""
+
+
+def payment_mix_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly orders, revenue and revenue share per payment method."""
+    return A.payment_mix(orders(spark, base_dir, ["datetime", "payment_method", "total_amount"]))
+
+
+PAYMENT_MIX_MONTHLY_SQL = O + """,
+m AS (SELECT date_trunc('month', CAST(datetime AS DATE))::DATE AS month, payment_method, COUNT(*) AS orders,
+        SUM(CAST(total_amount AS DECIMAL(18,2))) AS rev FROM o GROUP BY 1, 2)
+SELECT month, payment_method, orders, CAST(rev AS DOUBLE) AS revenue,
+  CASE WHEN SUM(rev) OVER (PARTITION BY month) <> 0
+       THEN CAST(rev AS DOUBLE) / CAST(SUM(rev) OVER (PARTITION BY month) AS DOUBLE) END AS share
+FROM m
+"""

@@ -21,7 +21,8 @@ def build_session(master: str = "local[*]", app_name: str = "orderlens",
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
     join partitions at run time; the session time zone is pinned to UTC so
-    that timestamp_ntz values and calendar days agree everywhere.
+    that timestamp_ntz values and calendar days agree everywhere; Python
+    workers use one BLAS thread each, since every task is already one core.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -32,6 +33,7 @@ def build_session(master: str = "local[*]", app_name: str = "orderlens",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -28,6 +28,8 @@ CASES = [
     (J.facet_values, J.FACET_VALUES_SQL, ["column_name", "value"]),
     (J.date_bounds, J.DATE_BOUNDS_SQL, None),
     (J.canonical_restaurant_revenue, J.CANONICAL_RESTAURANT_REVENUE_SQL, ["city", "restaurant"]),
+    (J.delivery_partner_summary, J.DELIVERY_PARTNER_SUMMARY_SQL, ["delivery_partner"]),
+    (J.payment_mix_monthly, J.PAYMENT_MIX_MONTHLY_SQL, ["month", "payment_method"]),
 ]
 
 
