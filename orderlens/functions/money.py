@@ -21,8 +21,3 @@ def cents(col: Column | str) -> Column:
 def money_sum(col: Column | str) -> Column:
     """Exact sum of a currency column, as a double; 0 for an empty group."""
     return F.coalesce(F.sum(cents(col)), F.lit(0)).cast("double") / 100.0
-
-
-def money_sum_or_null(col: Column | str) -> Column:
-    """Exact sum of a currency column; null when there is no value."""
-    return F.sum(cents(col)).cast("double") / 100.0

@@ -125,17 +125,6 @@ def calendar_mismatches(orders: DataFrame, ts: str = "datetime") -> DataFrame:
             .where(F.size("mismatched_columns") > 0))
 
 
-def calendar_check_counts(orders: DataFrame, ts: str = "datetime") -> DataFrame:
-    derived = derived_calendar(F.col(ts))
-    row = orders.agg(F.count(F.lit(1)).alias("_n"),
-                     *[F.count_if(~F.coalesce(F.col(c) == derived[c], F.lit(False))).alias(c)
-                       for c in CALENDAR_CHECKS])
-    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_mismatch"))
-                    for c in CALENDAR_CHECKS])
-    return row.select(F.explode(arr).alias("_r"), "_n").select(
-        "_r.column_name", "_r.n_mismatch", F.col("_n").alias("n_orders"))
-
-
 def mismatch_counts(quarantine: DataFrame, n_orders: int) -> DataFrame:
     """Per checked column: quarantined orders naming it, and the number of orders."""
     counts = quarantine.agg(*[F.count_if(F.array_contains("mismatched_columns", c)).alias(c)

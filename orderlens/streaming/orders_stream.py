@@ -293,10 +293,3 @@ def upsert_stream(spark: SparkSession, updates_source: str, orders: DataFrame, p
     state = latest_attempts(spark, state_path)
     newest = state.agg(F.max("batch")).scalar()
     return apply_updates(orders, state.where(F.col("batch") == newest).drop("batch", "attempt"))
-
-
-def stream_root(spark: SparkSession, name: str) -> StreamPaths:
-    """Fresh folders for one run of a streaming job under the output root."""
-    from orderlens.session import output_path
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return StreamPaths(output_path(spark, "streams", f"{name}-{stamp}"))

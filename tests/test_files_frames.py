@@ -39,6 +39,9 @@ def test_read_sales_csv_types_by_name(spark, tmp_path):
     assert df.columns[:2] == ["order_id", "datetime"]
     kept = FL.read_sales_csv(spark, str(path), drop_undated=False)
     assert kept.count() == 4
+    out = FL.write_csv(df.select("order_id", "restaurant"), str(tmp_path / "out_csv"))
+    back = spark.read.option("header", True).csv(out)
+    assert sorted(r.restaurant for r in back.collect()) == ["Blue Ember", "Fern, Flame"]
 
 
 def test_materialize_parquet_is_reused(spark, tmp_path):
