@@ -49,6 +49,7 @@ def test_ema_matches_pandas_with_nulls_and_long_series(spark):
     import pandas as pd
 
     from orderlens.operators import series as S
+    # made-up revenue series for the test: three keys, one of a single row, with about 10% nulls
     rng = np.random.default_rng(5)
     rows = []
     for key, n in (("a", 300), ("b", 1), ("c", 130)):
