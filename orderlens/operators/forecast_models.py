@@ -29,6 +29,35 @@ MODEL_TABLE_FIELDS = (
     "train_loss array<double>, val_loss array<double>")
 
 
+_BLAS_THREAD_SETTERS = ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads",
+                        "openblas_set_num_threads64_", "openblas_set_num_threads")
+
+
+def one_blas_thread() -> None:
+    """Limit the BLAS library loaded by NumPy to one thread in this worker.
+
+    Each Spark task already owns one core; a multi-threaded BLAS in every
+    task would oversubscribe the executor. Works with the OpenBLAS builds
+    bundled with NumPy and does nothing when none is found.
+    """
+    import ctypes
+    try:
+        with open("/proc/self/maps") as maps:
+            libs = {line.split()[-1] for line in maps if "openblas" in line.lower() and ".so" in line}
+    except OSError:
+        return
+    for path in libs:
+        try:
+            lib = ctypes.CDLL(path)
+        except OSError:
+            continue
+        for name in _BLAS_THREAD_SETTERS:
+            setter = getattr(lib, name, None)
+            if setter is not None:
+                setter(1)
+                break
+
+
 def _key_schema(keys: Sequence[str]) -> str:
     return ", ".join(f"{k} string" for k in keys)
 
@@ -77,6 +106,7 @@ def fit_models(daily: DataFrame, inputs: Sequence[str], target: str = "daily_rev
     schema = f"{_key_schema(keys)}, model string, {MODEL_TABLE_FIELDS}"
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        one_blas_thread()
         pdf = pdf.sort_values("date").reset_index(drop=True)
         model = pdf["model"].iloc[0]
         key_vals = [str(pdf[k].iloc[0]) for k in keys]
@@ -122,6 +152,7 @@ def score_models(daily: DataFrame, model_table: DataFrame, inputs: Sequence[str]
     def score(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or stored.empty:
             return pd.DataFrame(columns=cols)
+        one_blas_thread()
         rows = rows.sort_values("date").reset_index(drop=True)
         m = stored.iloc[0]
         xs, _, y, *_ = _scaled(rows, inputs, target, np.asarray(m["x_min"]), np.asarray(m["x_max"]),
