@@ -346,3 +346,60 @@ def payment_mix(orders: DataFrame) -> DataFrame:
     return m.select("month", "payment_method", "orders", (F.col("_cents").cast("double") / 100.0).alias("revenue"),
                     F.when(month_total != 0, F.col("_cents").cast("double") / month_total.cast("double"))
                     .alias("share"))
+
+
+def restaurant_weekly_trend(orders: DataFrame, column: str = "restaurant", ma_weeks: int = 4) -> DataFrame:
+    """Weekly revenue per city and canonical restaurant with a moving average over the series' rows.
+
+    Spelling variants are merged through the broadcast name map first; the
+    moving-average window runs on the weekly rollup (series × weeks rows).
+    """
+    from orderlens.operators.enrich import small_lookup
+    names = restaurant_name_variants(orders, column).select(F.col(column).alias("_raw"), "canonical")
+    o = orders.where(F.col(column).isNotNull()).join(small_lookup(names, 1_000_000),
+                                                     F.col(column) == F.col("_raw"))
+    wk = (o.select("city", F.col("canonical").alias(column), week_start(day_of("datetime")).alias("week_start"),
+                   "total_amount")
+          .groupBy("city", column, "week_start")
+          .agg(money_sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders")))
+    w = Window.partitionBy("city", column).orderBy("week_start").rowsBetween(1 - ma_weeks, 0)
+    return wk.withColumn(f"moving_avg_{ma_weeks}", F.avg("revenue").over(w))
+
+
+SEGMENT_CUTS = (0.5, 0.8, 0.95)
+"""Revenue quantiles separating the low, mid, high and top customer segments."""
+
+
+def customer_value_segments(orders: DataFrame, lapsed_after_days: int = 90, approx: bool = False) -> DataFrame:
+    """Orders, revenue and recency per customer, with a segment from revenue quantiles.
+
+    Customers are rolled up first (map-side combined, so a customer with a
+    huge share of orders costs one row). The segment cut points are exact
+    quantiles of customer revenue computed from value counts; recency is
+    counted from the latest order day of the feed. ``lapsed`` marks
+    customers without an order in the last ``lapsed_after_days`` days.
+
+    The exact cut points sort the distinct revenue values in one task; with
+    ``approx=True`` they come from mergeable ``percentile_approx`` sketches
+    instead, for customer bases too large for that.
+    """
+    from orderlens.operators.quantiles import approx_quantiles, exact_quantiles
+    from orderlens.session import cut_lineage
+    per = cut_lineage(
+        orders.where(F.col("customer_id").isNotNull())
+        .select("customer_id", day_of("datetime").alias("day"), "total_amount")
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum(cents("total_amount")).alias("_cents"),
+             F.min("day").alias("first_order_date"), F.max("day").alias("last_order_date")), "customer_rollup")
+    quantiles = approx_quantiles if approx else exact_quantiles
+    cuts = quantiles(per.select((F.col("_cents").cast("double") / 100.0).alias("revenue")), ["revenue"],
+                     list(SEGMENT_CUTS)).first()
+    last_day = per.agg(F.max("last_order_date")).scalar()
+    revenue = F.col("_cents").cast("double") / 100.0
+    q = [F.lit(cuts[f"q_{i}"] if cuts else None).cast("double") for i in range(len(SEGMENT_CUTS))]
+    segment = (F.when(revenue >= q[2], "top").when(revenue >= q[1], "high").when(revenue >= q[0], "mid")
+               .otherwise("low"))
+    recency = F.datediff(last_day, F.col("last_order_date"))
+    return per.select("customer_id", "orders", revenue.alias("revenue"), "first_order_date", "last_order_date",
+                      recency.alias("recency_days"), segment.alias("segment"),
+                      (recency >= lapsed_after_days).alias("lapsed"))

@@ -352,3 +352,40 @@ SELECT month, payment_method, orders, CAST(rev AS DOUBLE) AS revenue,
        THEN CAST(rev AS DOUBLE) / CAST(SUM(rev) OVER (PARTITION BY month) AS DOUBLE) END AS share
 FROM m
 """
+
+
+def restaurant_weekly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly revenue per city and canonical restaurant with a four-week moving average."""
+    return A.restaurant_weekly_trend(orders(spark, base_dir, ["city", "restaurant", "datetime", "total_amount"]))
+
+
+RESTAURANT_WEEKLY_TREND_SQL = O + """,
+r AS (SELECT restaurant, COUNT(*) AS n, lower(regexp_replace(restaurant, '^\\s+|\\s+$', '', 'g')) AS k
+      FROM o WHERE restaurant IS NOT NULL GROUP BY 1),
+c AS (SELECT restaurant, FIRST_VALUE(restaurant) OVER (PARTITION BY k ORDER BY n DESC, restaurant) AS canonical FROM r),
+w AS (SELECT o.city, c.canonical AS restaurant, date_trunc('week', CAST(o.datetime AS DATE))::DATE AS week_start,
+        CAST(SUM(CAST(o.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue, COUNT(*) AS orders
+      FROM o JOIN c ON c.restaurant = o.restaurant GROUP BY 1, 2, 3)
+SELECT city, restaurant, week_start, revenue, orders,
+  AVG(revenue) OVER (PARTITION BY city, restaurant ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS moving_avg_4
+FROM w
+"""
+
+
+def customer_value_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: orders, revenue, first and last order day, recency and a value segment."""
+    return A.customer_value_segments(orders(spark, base_dir, ["customer_id", "datetime", "total_amount"]))
+
+
+CUSTOMER_VALUE_SEGMENTS_SQL = O + """,
+p AS (SELECT customer_id, COUNT(*) AS orders, CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+        MIN(CAST(datetime AS DATE)) AS first_order_date, MAX(CAST(datetime AS DATE)) AS last_order_date
+      FROM o WHERE customer_id IS NOT NULL GROUP BY 1),
+q AS (SELECT QUANTILE_CONT(revenue, 0.5) AS q50, QUANTILE_CONT(revenue, 0.8) AS q80,
+        QUANTILE_CONT(revenue, 0.95) AS q95, MAX(last_order_date) AS d FROM p)
+SELECT customer_id, orders, revenue, first_order_date, last_order_date,
+  CAST(date_diff('day', last_order_date, d) AS INTEGER) AS recency_days,
+  CASE WHEN revenue >= q95 THEN 'top' WHEN revenue >= q80 THEN 'high' WHEN revenue >= q50 THEN 'mid' ELSE 'low' END AS segment,
+  date_diff('day', last_order_date, d) >= 90 AS lapsed
+FROM p, q
+"""

@@ -30,6 +30,8 @@ CASES = [
     (J.canonical_restaurant_revenue, J.CANONICAL_RESTAURANT_REVENUE_SQL, ["city", "restaurant"]),
     (J.delivery_partner_summary, J.DELIVERY_PARTNER_SUMMARY_SQL, ["delivery_partner"]),
     (J.payment_mix_monthly, J.PAYMENT_MIX_MONTHLY_SQL, ["month", "payment_method"]),
+    (J.restaurant_weekly_trend, J.RESTAURANT_WEEKLY_TREND_SQL, ["city", "restaurant", "week_start"]),
+    (J.customer_value_segments, J.CUSTOMER_VALUE_SEGMENTS_SQL, ["customer_id"]),
 ]
 
 
