@@ -111,3 +111,41 @@ def scenario_table(base: DataFrame, scenarios: DataFrame, keys: Sequence[str]) -
                       change.alias("change"),
                       F.when(F.col("base_revenue") != 0, F.lit(100.0) * change / F.col("base_revenue"))
                       .alias("change_pct"))
+
+
+BACKTEST_CUTS = (0.6, 0.7, 0.8)
+
+
+def rolling_origin_backtest(daily: DataFrame, keys: Sequence[str], cuts: Sequence[float] = BACKTEST_CUTS,
+                            horizon: int = 7) -> DataFrame:
+    """Baseline errors at several forecast origins per series.
+
+    For each cut fraction f the origin is row ``int(n·f)`` of the series:
+    rows before it are history, the next ``horizon`` rows are scored. The
+    seasonal-naive forecast is the value 7 rows earlier; the linear trend is
+    fitted on the history rows of that origin. Each daily row is repeated
+    once per cut (an ``explode`` of the cut list), so the work is rows × cuts.
+    """
+    keys = list(keys)
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    base = (daily.withColumn("_n", n)
+            .withColumn("_sn", F.lag("actual", 7).over(series_window(keys)))
+            .withColumn("_cut", F.explode(F.array(*[F.lit(i + 1) for i in range(len(cuts))])))
+            .withColumn("_origin", F.element_at(F.array(*[F.lit(float(c)) for c in cuts]), F.col("_cut")))
+            .withColumn("_origin", F.floor(F.col("_n").cast("double") * F.col("_origin")).cast("int")))
+    hist = (base.where(F.col("row_index") < F.col("_origin"))
+            .groupBy(*keys, "_cut")
+            .agg(F.count(F.lit(1)).alias("_h"),
+                 F.regr_slope("actual", F.col("row_index").cast("double")).alias("_b"),
+                 F.regr_intercept("actual", F.col("row_index").cast("double")).alias("_a"),
+                 F.max_by("date", "row_index").alias("origin")))
+    test = base.where((F.col("row_index") >= F.col("_origin")) & (F.col("row_index") < F.col("_origin") + horizon))
+    joined = test.join(hist, [*keys, "_cut"])
+    trend = F.when(F.col("_h") >= 2, F.col("_a") + F.col("_b") * F.col("row_index"))
+    rows = joined.select(*keys, F.col("_cut").alias("cut"), "origin", "actual",
+                         F.explode(F.array(F.struct(F.lit("seasonal_naive").alias("model"), F.col("_sn").alias("p")),
+                                           F.struct(F.lit("linear_trend").alias("model"), trend.alias("p"))))
+                         .alias("_m")).select(*keys, "cut", "origin", "actual", "_m.model",
+                                              F.col("_m.p").alias("predicted"))
+    return error_metrics(rows, [*keys, "cut", "origin"]).select(
+        *keys, "model", F.col("cut").cast("int"), "origin", "n", "rmse", "mae", "mape")

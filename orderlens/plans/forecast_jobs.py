@@ -93,3 +93,29 @@ SELECT city, scenario_id, scenario_name, base_revenue,
   CASE WHEN base_revenue <> 0 THEN 100 * (base_revenue * demand_multiplier * price_multiplier - base_revenue) / base_revenue END AS change_pct
 FROM b, scenarios
 """
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasonal-naive and linear-trend errors per city at origins 60%, 70% and 80% into the series."""
+    return FE.rolling_origin_backtest(daily_actuals(spark, base_dir), CITY)
+
+
+FORECAST_BACKTEST_SQL = """WITH o AS (SELECT DISTINCT * FROM order_lines),
+d AS (SELECT city, CAST(datetime AS DATE) AS date,
+             CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS actual FROM o GROUP BY 1, 2),
+r AS (SELECT city, date, actual, ROW_NUMBER() OVER (PARTITION BY city ORDER BY date) - 1 AS row_index,
+             COUNT(*) OVER (PARTITION BY city) AS n,
+             LAG(actual, 7) OVER (PARTITION BY city ORDER BY date) AS sn FROM d),
+c AS (SELECT * FROM (VALUES (1, 0.6), (2, 0.7), (3, 0.8)) t(cut, f)),
+rc AS (SELECT r.*, c.cut, CAST(FLOOR(CAST(n AS DOUBLE) * c.f) AS INTEGER) AS origin_idx FROM r CROSS JOIN c),
+h AS (SELECT city, cut, COUNT(*) AS k, REGR_SLOPE(actual, row_index) AS b, REGR_INTERCEPT(actual, row_index) AS a,
+        arg_max(date, row_index) AS origin FROM rc WHERE row_index < origin_idx GROUP BY 1, 2),
+t AS (SELECT rc.*, h.k, h.a, h.b, h.origin FROM rc JOIN h USING (city, cut)
+      WHERE row_index >= origin_idx AND row_index < origin_idx + 7),
+f AS (SELECT city, cut, origin, 'seasonal_naive' AS model, actual, sn AS predicted FROM t
+      UNION ALL SELECT city, cut, origin, 'linear_trend', actual, CASE WHEN k >= 2 THEN a + b * row_index END FROM t)
+SELECT city, model, CAST(cut AS INTEGER) AS cut, origin, COUNT(*) AS n,
+  SQRT(AVG((actual - predicted) * (actual - predicted))) AS rmse, AVG(ABS(actual - predicted)) AS mae,
+  100 * AVG(CASE WHEN actual <> 0 THEN ABS((actual - predicted) / actual) END) AS mape
+FROM f WHERE predicted IS NOT NULL GROUP BY city, model, cut, origin
+"""

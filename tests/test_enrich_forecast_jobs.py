@@ -20,6 +20,7 @@ CASES = [
     (FJ.forecast_error_metrics, FJ.FORECAST_ERROR_METRICS_SQL, ["city", "model"]),
     (FJ.confidence_bands, FJ.CONFIDENCE_BANDS_SQL, ["city", "date"]),
     (FJ.scenario_what_if, FJ.SCENARIO_WHAT_IF_SQL, ["city", "scenario_id"]),
+    (FJ.forecast_backtest, FJ.FORECAST_BACKTEST_SQL, ["city", "model", "cut"]),
 ]
 
 
