@@ -93,3 +93,36 @@ def infer_roles(df: DataFrame, date_col: str | None,
             role = "none"
         rows.append((f.name, role, n))
     return df.sparkSession.createDataFrame(rows, "column_name string, role string, n_distinct bigint")
+
+
+def summarize_daily(df: DataFrame) -> DataFrame:
+    """Daily orders and whichever of revenue, mean order value, mean rating and cancellation
+    rate the table's columns allow.
+
+    Groups by ``date``, else by the raw ``datetime``; a table with neither
+    gives an empty result. Orders are distinct ``order_id`` values when the
+    column exists, else rows.
+    """
+    cols = set(df.columns)
+    key = "date" if "date" in cols else "datetime" if "datetime" in cols else None
+    if key is None:
+        return df.sparkSession.createDataFrame([], "date date, orders bigint")
+    aggs = [(F.count_distinct("order_id") if "order_id" in cols else F.count(F.lit(1))).alias("orders")]
+    if "total_amount" in cols:
+        aggs.append(F.sum(F.col("total_amount").cast("double")).alias("revenue"))
+        aggs.append(F.avg(F.col("total_amount").cast("double")).alias("avg_order_value"))
+    if "rating" in cols:
+        aggs.append(F.avg(F.col("rating").cast("double")).alias("avg_rating"))
+    if "cancellation_flag" in cols:
+        aggs.append(F.avg(F.col("cancellation_flag").cast("double")).alias("cancel_rate"))
+    return df.groupBy(key).agg(*aggs).orderBy(key)
+
+
+def dataset_overview(df: DataFrame, dimensions: Sequence[str], date_col: str | None) -> DataFrame:
+    """Row count and exact distinct counts of the first two dimensions and of the date column."""
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for d in list(dimensions)[:2]:
+        aggs.append(F.count_distinct(d).alias(f"n_{d}"))
+    if date_col:
+        aggs.append(F.count_distinct(F.to_date(F.col(date_col))).alias("n_days"))
+    return df.agg(*aggs)

@@ -91,3 +91,18 @@ def test_normalize_names_rejects_collisions(spark):
     df = spark.createDataFrame([(1, 2)], "`Net Sales` int, ` net sales ` int")
     with pytest.raises(ValueError):
         FR.normalize_names(df)
+
+
+def test_summaries_follow_available_columns(spark):
+    # made-up upload rows for the test: repeated order ids, a null rating, no cancellation column
+    df = spark.createDataFrame(
+        [("A1", "2022-03-07", 10.0, 4.0, "x"), ("A1", "2022-03-07", 10.0, 4.0, "x"),
+         ("A2", "2022-03-07", 30.0, None, "y"), ("A3", "2022-03-08", 5.0, 2.0, "x")],
+        "order_id string, date string, total_amount double, rating double, store string")
+    rows = {r.date: r for r in FR.summarize_daily(df).collect()}
+    assert rows["2022-03-07"].orders == 2 and rows["2022-03-07"].avg_rating == 4.0
+    assert rows["2022-03-08"].revenue == 5.0
+    assert "cancel_rate" not in FR.summarize_daily(df).columns
+    assert FR.summarize_daily(df.drop("date")).count() == 0
+    over = FR.dataset_overview(df, ["store"], "date").first()
+    assert over.n_rows == 4 and over.n_store == 2 and over.n_days == 2
