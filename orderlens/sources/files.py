@@ -59,9 +59,33 @@ def read_sales_csv(spark: SparkSession, path: str, drop_undated: bool = True) ->
     return type_order_columns(raw, drop_undated)
 
 
+_VARIANT_TYPES = {"STRING": "string", "BIGINT": "bigint", "INT": "bigint", "SMALLINT": "bigint",
+                  "TINYINT": "bigint", "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean"}
+
+
 def read_json_table(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON file holding an array of records (one document per file)."""
-    return spark.read.option("multiLine", True).json(path)
+    """A JSON document per file, as records (array of objects) or columns (field → row index → value).
+
+    Each file is parsed as one variant value; fields become columns typed by
+    the merged type of their values (numbers as bigint or double, text as
+    string, anything mixed as string). Field names are a schema decision and
+    are brought to the driver once; the rows stay distributed.
+    """
+    from orderlens.operators.uploads import json_values
+    docs = spark.read.text(path, wholetext=True).select(
+        F.monotonically_increasing_id().alias("file_id"), F.col("value").alias("doc"))
+    values = json_values(docs)
+    types = (values.groupBy("field").agg(F.schema_of_variant_agg("val").alias("t"))
+             .orderBy("field").collect())
+    fields = [(r["field"], _VARIANT_TYPES.get(r["t"], "double" if r["t"].startswith("DECIMAL") else "string"))
+              for r in types]
+    wide = (values.groupBy("file_id", "row_index").pivot("field", [f for f, _ in fields])
+            .agg(F.first("val")))
+    return wide.select("file_id", "row_index", *[
+        F.coalesce(F.try_variant_get(F.col(f), "$", t), F.lit(None).cast(t)).alias(f) if t != "string"
+        else F.when(F.schema_of_variant(F.col(f)) == "STRING", F.try_variant_get(F.col(f), "$", "string"))
+        .otherwise(F.to_json(F.col(f))).alias(f)
+        for f, t in fields]).orderBy("file_id", "row_index")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -106,3 +106,21 @@ def test_summaries_follow_available_columns(spark):
     assert FR.summarize_daily(df.drop("date")).count() == 0
     over = FR.dataset_overview(df, ["store"], "date").first()
     assert over.n_rows == 4 and over.n_store == 2 and over.n_days == 2
+
+
+def test_read_json_table_in_both_forms(spark, tmp_path):
+    # made-up uploads for the test: the same two rows as records and in column form
+    folder = tmp_path / "json"
+    folder.mkdir()
+    (folder / "records.json").write_text(json.dumps(
+        [{"store": "Cinder Box", "net_sales": 249.18, "orders": 30},
+         {"store": "Anchor Bakehouse", "net_sales": None, "orders": 11}]))
+    got = {r.store: r for r in FL.read_json_table(spark, str(folder / "records.json")).collect()}
+    assert got["Cinder Box"].orders == 30 and got["Cinder Box"].net_sales == 249.18
+    assert got["Anchor Bakehouse"].net_sales is None
+    (folder / "columns.json").write_text(json.dumps(
+        {"store": {"0": "Cinder Box", "1": "Anchor Bakehouse"}, "orders": {"0": 30, "1": 11}}))
+    cols = FL.read_json_table(spark, str(folder / "columns.json"))
+    assert dict(cols.dtypes)["orders"] == "bigint"
+    assert sorted((r.row_index, r.store, r.orders) for r in cols.collect()) == [
+        (0, "Cinder Box", 30), (1, "Anchor Bakehouse", 11)]
