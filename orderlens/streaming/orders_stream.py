@@ -268,28 +268,28 @@ def apply_updates(orders: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def upsert_stream(spark: SparkSession, updates_source: str, orders: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Merge the correction stream into the current-orders state.
-
-    Each micro-batch keeps updates of known orders (unknown ones go to a
-    quarantine table), appends them to an update log under the batch id, and
-    writes the per-order merged state of the whole log under the batch id;
-    the newest batch's state is current. Updates are de-duplicated on ``(order_id, updated_at)``, so a
-    replayed batch or feed applies nothing twice; the merged state is
-    bounded by the number of updated orders, not by the orders table.
+    """Merge the correction stream into the current-orders state, incrementally.
+
+    Updates of known orders (a stream-static semi join; unknown ones go to a
+    quarantine sink through the matching anti join) are de-duplicated on
+    ``(order_id, updated_at)`` and aggregated per order in Spark's state
+    store (``update`` output): each micro-batch emits only the orders it
+    touched, with their latest non-null flag and rating, update count and
+    last update time, and writes them under its batch id. The current state
+    is the newest row per order. A replayed batch or feed applies nothing
+    twice, and the work per batch is proportional to the batch.
     """
     stream = file_stream(spark, updates_source)
     ids = orders.select("order_id").distinct()
-    log_path, state_path = paths.table("update_log"), paths.table("update_state")
-    quarantine_path = paths.table("unknown_updates")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(ids, "order_id", "left_semi")
-        write_batch(batch.join(ids, "order_id", "left_anti"), quarantine_path, batch_id)
-        write_batch(known, log_path, batch_id)
-        log = latest_attempts(spark, log_path).drop("batch", "attempt")
-        write_batch(latest_updates(log), state_path, batch_id)
-
-    _run(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", paths.checkpoint("order_upsert")))
-    state = latest_attempts(spark, state_path)
-    newest = state.agg(F.max("batch")).scalar()
-    return apply_updates(orders, state.where(F.col("batch") == newest).drop("batch", "attempt"))
+    state_path, quarantine_path = paths.table("update_state"), paths.table("unknown_updates")
+    _run(stream.join(ids, "order_id", "left_anti").writeStream.format("parquet")
+         .option("checkpointLocation", paths.checkpoint("unknown_updates")).option("path", quarantine_path))
+    merged = latest_updates(stream.join(ids, "order_id", "left_semi"))
+    _run(merged.writeStream.outputMode("update").foreachBatch(_write_batches(state_path))
+         .option("checkpointLocation", paths.checkpoint("order_upsert")))
+    try:
+        state = latest_rows(spark, state_path, ["order_id"])
+    except Exception:
+        state = spark.createDataFrame([], "order_id string, _cf int, _rating double, n_updates bigint, "
+                                          "last_updated_at timestamp_ntz")
+    return apply_updates(orders, state)
