@@ -89,3 +89,21 @@ def test_upsert_replay_changes_nothing(spark, sf0001, tmp_path):
     got = ST.upsert_stream(spark, str(feed), orders, paths).select(*J.UPSERT_COLUMNS)
     want = duck(sf0001).execute(J.ORDER_UPSERT_SQL).fetchall()
     assert_same_rows(got, want, ["order_id"])
+
+
+def test_hourly_and_anomaly_streams_restart_to_the_same_tables(spark, sf0001, tmp_path):
+    files = _split_source(sf0001, "order_lines", 4, str(tmp_path / "all"))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    hourly, flags = ST.StreamPaths(str(tmp_path / "hourly")), ST.StreamPaths(str(tmp_path / "flags"))
+    for f in files[:2]:
+        os.link(f, feed / os.path.basename(f))
+    ST.hourly_orders_stream(spark, str(feed), hourly).count()
+    ST.anomaly_flags_stream(spark, str(feed), flags).count()
+    for f in files[2:]:
+        os.link(f, feed / os.path.basename(f))
+    con = duck(sf0001)
+    assert_same_rows(ST.hourly_orders_stream(spark, str(feed), hourly),
+                     con.execute(J.STREAM_HOURLY_ORDERS_SQL).fetchall(), ["city", "window_start"])
+    got = ST.anomaly_flags_stream(spark, str(feed), flags)
+    assert_same_rows(got, con.execute(J.STREAM_ANOMALY_FLAGS_SQL).fetchall(), ["city", "date"])
