@@ -18,8 +18,9 @@ LOOKUP_BROADCAST_MAX_ROWS = 100_000
 
 
 def small_lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a dimension table whose row count is checked first."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """Broadcast hint for a dimension table proven small first (size statistic, else row count)."""
+    from orderlens.session import is_small
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def holiday_columns(orders: DataFrame, calendar: DataFrame, ts: str = "datetime") -> DataFrame:

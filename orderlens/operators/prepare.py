@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import cents
 from orderlens.operators.quantiles import (approx_quantiles, quantiles_from_counts,
                                             value_counts)
-from orderlens.session import cut_lineage
+from orderlens.session import cut_lineage, is_small
 
 MEDIAN_COLUMNS = ["rating", "temperature", "preparation_time", "competitor_price_index", "discount_pct"]
 MODE_COLUMNS = ["weather", "delivery_partner", "inventory_status"]
@@ -55,15 +55,16 @@ def small_params(params: DataFrame, key: str, max_rows: int = PARAMS_MAX_ROWS) -
 
 def join_params(rows: DataFrame, params: DataFrame, on: Sequence[str], how: str = "left",
                 materialize: bool = True) -> DataFrame:
-    """Join a fitted parameter table to the rows, broadcasting it only when its
-    row count is checked to be under :data:`BROADCAST_MAX_ROWS`.
+    """Join a fitted parameter table to the rows, broadcasting it only when it
+    is proven small (its stored size, else a row count under
+    :data:`BROADCAST_MAX_ROWS`).
 
     The table is first materialised (unless it was read from storage
     already), so checking its size does not recompute the fit.
     """
     if materialize:
         params = cut_lineage(params, "params")
-    if params.count() <= BROADCAST_MAX_ROWS:
+    if is_small(params, BROADCAST_MAX_ROWS):
         params = F.broadcast(params)
     return rows.join(params, list(on), how)
 

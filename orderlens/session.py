@@ -82,3 +82,23 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     path = output_path(spark, "_stage", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+SMALL_PLAN_BYTES = 8 * 1024 * 1024
+"""Plans whose size statistic is at most this are small enough to broadcast without counting."""
+
+
+def plan_size_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size statistic of ``df`` (file sizes for scans, upper-bound estimates above them)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, max_rows: int, max_bytes: int = SMALL_PLAN_BYTES) -> bool:
+    """True when ``df`` is proven small: by its size statistic when that is tiny, else by counting rows."""
+    size = plan_size_bytes(df)
+    if size is not None and size <= max_bytes:
+        return True
+    return df.count() <= max_rows
