@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -289,7 +290,8 @@ def upsert_stream(spark: SparkSession, updates_source: str, orders: DataFrame, p
          .option("checkpointLocation", paths.checkpoint("order_upsert")))
     try:
         state = latest_rows(spark, state_path, ["order_id"])
-    except Exception:
+    except AnalysisException:
+        # no micro-batch has written state yet (an empty correction feed)
         state = spark.createDataFrame([], "order_id string, _cf int, _rating double, n_updates bigint, "
                                           "last_updated_at timestamp_ntz")
     return apply_updates(orders, state)
