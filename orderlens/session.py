@@ -57,31 +57,34 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+def shared_dir(spark: SparkSession) -> str:
+    """Folder for intermediate tables that the driver and every executor can read.
+
+    This is the session's checkpoint folder (``spark.checkpoint.dir``), else
+    ``spark.orderlens.outputDir``. Only a local session, whose tasks share the
+    driver's disk, may fall back to the warehouse folder.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+        return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master.startswith("local") and not master.startswith("local-cluster"):
+        return output_root(spark)
+    raise ValueError("set spark.checkpoint.dir (or spark.orderlens.outputDir) to a folder that all executors share")
 
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` to shared storage and continue from the copy.
+    """Write ``df`` as a Parquet table in the shared folder and continue from the copy.
 
-    Uses reliable checkpointing when the cluster names a checkpoint folder;
-    otherwise writes a Parquet table under the output root. Either way a lost
-    executor re-reads the written data instead of recomputing the lineage.
+    A lost executor then re-reads the written table instead of recomputing the
+    plan behind it. Every call writes a folder of its own.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    path = output_path(spark, "_stage", f"{name}-{uuid.uuid4().hex}")
+    path = "/".join([shared_dir(df.sparkSession), "stages", f"{name}-{uuid.uuid4().hex}"])
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 SMALL_PLAN_BYTES = 8 * 1024 * 1024
