@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.llm.language_id import learn_prototypes, predict_language
+from orderlens.llm.mixing import mix_sources, tempered_weights
+from orderlens.llm.packing import pack_documents
+from orderlens.llm.sharding import shard_documents
 from orderlens.llm.text_dedup import near_duplicates
 from orderlens.llm.vector_dedup import near_duplicate_vectors
 
@@ -12,6 +19,39 @@ def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{table}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def fold(modulus: int) -> Column:
+    """Fold of a document, from the checksum of its id written as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4096 tokens."""
+    packed = pack_documents(read(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, repeated and shuffled so that small sources weigh more than their size."""
+    docs = read(spark, base_dir, "documents")
+    return mix_sources(docs, tempered_weights(docs))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document; one fold in three is held out from learning."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang", (fold(3) == 1).alias("held_out"))
+    return predict_language(docs.drop("lang"), learn_prototypes(docs.where("NOT held_out"))).drop("text")
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in one of 24 shards of near-equal bytes."""
+    return shard_documents(read(spark, base_dir, "documents"), shards=24).select(
+        "*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+
+
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate class of every document, by sets of three-word shingles at a similarity of 0.85."""
     return near_duplicates(read(spark, base_dir, "documents"), size=3, hundredths=85)
