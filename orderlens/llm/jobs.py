@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.archives import read_archives, write_archives
 from orderlens.llm.language_id import learn_prototypes, predict_language
+from orderlens.llm.language_model import score_texts
 from orderlens.llm.mixing import mix_sources, tempered_weights
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.sharding import shard_documents
 from orderlens.llm.text_dedup import near_duplicates
+from orderlens.llm.token_counts import count_tokens
 from orderlens.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -34,6 +37,21 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and list every record without its payload."""
+    return read_archives(write_archives(read(spark, base_dir, "pages"))).drop("url", "payload")
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of unigram tokens in every document."""
+    return count_tokens(read(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document by word counts and by a trained attention model; one fold in five is held out."""
+    return score_texts(read(spark, base_dir, "documents"), fold(5) == 1, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents, repeated and shuffled so that small sources weigh more than their size."""
     docs = read(spark, base_dir, "documents")

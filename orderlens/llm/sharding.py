@@ -49,30 +49,21 @@ def unit_hash(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(2.0**53)
 
 
-def by_leaf(values: dict[int, float | str], leaf: Column, pick=F.lit) -> Column:
-    chosen = F.lit(None)
-    for first, value in values.items():
-        chosen = F.when(leaf == first, pick(value)).otherwise(chosen)
-    return chosen
-
-
-def weighted_cuts(points: DataFrame, leaf: Column, axes: dict[int, str], goals: dict[int, float], slack: float) -> dict[int, float]:
-    """For each leaf, the value of its axis below which about ``goals`` bytes lie."""
+def weighted_cuts(points: DataFrame, axes: dict[int, str], goals: dict[int, float], slack: float) -> dict[int, float]:
+    """For each ``leaf`` in ``axes``, the value of its axis below which about ``goals`` bytes lie."""
     low, high, under = ({first: x for first in axes} for x in (0.0, 2.0, 0.0))
     cuts: dict[int, float] = {}
     while len(cuts) < len(axes):
         open_ = [first for first in axes if first not in cuts]
-        at = by_leaf({f: axes[f] for f in open_}, leaf, F.col)
-        start = by_leaf({f: low[f] for f in open_}, leaf)
-        step = by_leaf({f: (high[f] - low[f]) / BINS for f in open_}, leaf)
-        bin_ = F.floor((at - start) / step)
-        rows = (points.where(leaf.isin(open_)).select(leaf.alias("leaf"), bin_.alias("bin"), "bytes")
-                .where(F.col("bin").between(0, BINS - 1)).groupBy("leaf", "bin").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")).collect())
+        at = F.coalesce(*(F.when(F.col("leaf").isin([f for f in open_ if axes[f] == a]), F.col(a)) for a in set(axes.values())))
+        by_leaf = lambda values: F.element_at(F.lit([values.get(f, 0.0) for f in range(max(open_) + 1)]), F.col("leaf") + 1)
+        bin_ = F.floor((at - by_leaf(low)) * BINS / by_leaf({f: high[f] - low[f] for f in open_}))
+        rows = (points.where(F.col("leaf").isin(open_)).select("leaf", bin_.alias("bin"), "bytes")
+                .where(F.col("bin").between(0, BINS - 1)).groupBy("leaf", "bin")
+                .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")).toPandas())
         for first in open_:
-            weights, held = np.zeros(BINS), np.zeros(BINS, np.int64)
-            for row in rows:
-                if row["leaf"] == first:
-                    weights[row["bin"]], held[row["bin"]] = row["bytes"], row["rows"]
+            own, weights, held = rows[rows["leaf"] == first], np.zeros(BINS), np.zeros(BINS, np.int64)
+            weights[own["bin"]], held[own["bin"]] = own["bytes"], own["rows"]
             total = under[first] + np.cumsum(weights)
             bin_at = min(int(np.searchsorted(total, goals[first])), BINS - 1)
             width = (high[first] - low[first]) / BINS
@@ -88,14 +79,14 @@ def grow_tree(points: DataFrame, axes: list[str], shards: int) -> Part:
     root = Part(shards)
     leaves = [root]
     while leaves := [part for part in leaves if part.shards > 1]:
-        leaf = root.column()
-        spans = points.groupBy(leaf.alias("leaf")).agg(F.sum("bytes").alias("bytes"), *(
+        dealt = points.withColumn("leaf", root.column())
+        spans = dealt.groupBy("leaf").agg(F.sum("bytes").alias("bytes"), *(
             (F.max(a) - F.min(a)).alias(a) for a in axes)).collect()
         spans = {row["leaf"]: row for row in spans}
         widest = {p.first: max(axes, key=lambda a: spans[p.first][a]) for p in leaves if p.first in spans}
         goals = {p.first: spans[p.first]["bytes"] * (p.shards // 2) / p.shards for p in leaves if p.first in spans}
         slack = TOLERANCE * sum(row["bytes"] for row in spans.values()) / shards
-        cuts = weighted_cuts(points, leaf, widest, goals, slack)
+        cuts = weighted_cuts(dealt, widest, goals, slack)
         for part in leaves:
             half = part.shards // 2
             part.axis, part.cut = widest.get(part.first, axes[0]), cuts.get(part.first, 1.0)
