@@ -12,6 +12,7 @@ from orderlens.llm.language_id import learn_prototypes, predict_language
 from orderlens.llm.language_model import score_texts
 from orderlens.llm.mixing import mix_sources, tempered_weights
 from orderlens.llm.packing import pack_documents
+from orderlens.llm.ranked_search import search_documents
 from orderlens.llm.sharding import shard_documents
 from orderlens.llm.text_dedup import near_duplicates
 from orderlens.llm.token_counts import count_tokens
@@ -58,6 +59,13 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix_sources(docs, tempered_weights(docs))
 
 
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best documents for the whole text of every hundredth document."""
+    docs = read(spark, base_dir, "documents")
+    queries = docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search_documents(docs, queries, k=10)
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document; one fold in three is held out from learning."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang", (fold(3) == 1).alias("held_out"))
