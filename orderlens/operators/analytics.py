@@ -75,7 +75,7 @@ def revenue_breakdown(orders: DataFrame, dims: Sequence[str] = ("category", "cit
     total = F.sum("_cents").over(Window.partitionBy("dimension"))
     return (agg.select(dimension.alias("dimension"), value.alias("value"), "_cents", "orders")
             .select("dimension", "value", (F.col("_cents").cast("double") / 100.0).alias("revenue"),
-                    "orders", (F.col("_cents").cast("double") / total.cast("double")).alias("share")))
+                    "orders", F.try_divide(F.col("_cents").cast("double"), total.cast("double")).alias("share")))
 
 
 def revenue_drill_down(orders: DataFrame, levels: Sequence[str] = ("city", "restaurant", "product")) -> DataFrame:
@@ -98,7 +98,7 @@ def revenue_drill_down(orders: DataFrame, levels: Sequence[str] = ("city", "rest
     r = r.withColumns({f"_p{i}": k for i, k in enumerate(parent_keys)})
     parent_total = F.sum("_cents").over(Window.partitionBy("level", *[f"_p{i}" for i in range(depth)]))
     share = F.when(F.col("level") == 0, F.lit(1.0)).otherwise(
-        F.col("_cents").cast("double") / parent_total.cast("double"))
+        F.try_divide(F.col("_cents").cast("double"), parent_total.cast("double")))
     return r.select("level", *levels, (F.col("_cents").cast("double") / 100.0).alias("revenue"),
                     "orders", share.alias("share_of_parent"))
 
@@ -199,7 +199,7 @@ def demand_patterns(orders: DataFrame) -> DataFrame:
     def periods(kind, prefix, values, n):
         return [F.struct(F.lit(kind).alias("period_kind"), F.lit(v).alias("period"),
                          F.col(f"{prefix}{v}").alias("units"),
-                         (F.col(f"{prefix}{v}") / (F.col("_total") / F.lit(float(n)))).alias("relative_demand"))
+                         F.try_divide(F.col(f"{prefix}{v}"), F.col("_total") / F.lit(float(n))).alias("relative_demand"))
                 for v in values]
 
     arr = F.array(*periods("weekday", "w", range(7), 7), *periods("month", "m", range(1, 13), 12))
@@ -231,7 +231,7 @@ def product_insights(orders: DataFrame, recent_days: int = 90) -> DataFrame:
                 F.sum(F.when((age >= recent_days) & (age < 2 * recent_days), F.col("_c"))
                       .otherwise(0)).alias("_prior")))
     total = pd_.agg(F.sum("_c")).scalar()
-    share = F.col("_cents").cast("double") / total.cast("double")
+    share = F.try_divide(F.col("_cents").cast("double"), total.cast("double"))
     growth = F.when(F.col("_prior") != 0,
                     F.col("_recent").cast("double") / F.col("_prior").cast("double") - 1)
     out = per.select("product", (F.col("_cents").cast("double") / 100.0).alias("revenue"),

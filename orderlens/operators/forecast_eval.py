@@ -79,32 +79,14 @@ def residual_bands(daily: DataFrame, keys: Sequence[str], low: float = 0.05, hig
     return out.withColumn("covered", covered)
 
 
-SCENARIO_MAX_ROWS = 10_000
-
-
 def scenario_table(base: DataFrame, scenarios: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series' base revenue under every scenario's demand and price multipliers.
 
-    The scenario list is a small lookup (its size is checked before it is
-    read); it is attached to every per-series row as an array literal and
-    exploded, so the output is one row per series and scenario without a
-    join.
+    The result has a row for each pair by definition; ``base`` holds one row per series.
     """
-    rows = scenarios.select("scenario_id", "scenario_name", "demand_multiplier", "price_multiplier") \
-        .limit(SCENARIO_MAX_ROWS + 1).collect()
-    if len(rows) > SCENARIO_MAX_ROWS:
-        raise ValueError(f"more than {SCENARIO_MAX_ROWS} scenarios")
-    if not rows:
-        spark = base.sparkSession
-        schema = ", ".join([*(f"{k} string" for k in keys), "scenario_id bigint", "scenario_name string",
-                            "base_revenue double", "scenario_revenue double", "change double", "change_pct double"])
-        return spark.createDataFrame([], schema)
-    options = F.array(*[F.struct(F.lit(r["scenario_id"]).cast("bigint").alias("scenario_id"),
-                                 F.lit(r["scenario_name"]).cast("string").alias("scenario_name"),
-                                 F.lit(r["demand_multiplier"]).cast("double").alias("demand_multiplier"),
-                                 F.lit(r["price_multiplier"]).cast("double").alias("price_multiplier"))
-                        for r in rows])
-    out = base.select(*keys, "base_revenue", F.explode(options).alias("_s")).select(*keys, "base_revenue", "_s.*")
+    out = base.select(*keys, "base_revenue").crossJoin(scenarios.select(
+        F.col("scenario_id").cast("bigint"), "scenario_name", F.col("demand_multiplier").cast("double"),
+        F.col("price_multiplier").cast("double")))
     scen = F.col("base_revenue") * F.col("demand_multiplier") * F.col("price_multiplier")
     change = scen - F.col("base_revenue")
     return out.select(*keys, "scenario_id", "scenario_name", "base_revenue", scen.alias("scenario_revenue"),

@@ -35,22 +35,13 @@ BROADCAST_MAX_ROWS = 500_000
 """Largest parameter table joined by broadcast; larger ones use a shuffle join."""
 
 
-PARAMS_MAX_ROWS = 10_000
-"""Largest per-column parameter table applied as literals."""
-
-
-def small_params(params: DataFrame, key: str, max_rows: int = PARAMS_MAX_ROWS) -> dict:
+def small_params(params: DataFrame, key: str) -> dict:
     """A fitted per-column parameter table as ``{key value: {field: value}}``.
 
-    These tables hold one row per fitted column (a few rows), so like a
-    fitted Spark ML model they are brought to the driver once and applied as
-    literals inside whole-stage code generation. The row count is checked
-    first so a table that is not small is never collected.
+    These tables hold one row per fitted column, so like a fitted Spark ML
+    model they are brought to the driver once and applied as literals.
     """
-    rows = params.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"parameter table has more than {max_rows} rows; join it instead")
-    return {r[key]: r.asDict() for r in rows}
+    return {r[key]: r.asDict() for r in params.collect()}
 
 
 def join_params(rows: DataFrame, params: DataFrame, on: Sequence[str], how: str = "left",

@@ -10,11 +10,17 @@ map-side combined ``max_by`` per series.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.publish import write_run
+
 REPORT_SCHEMA = "map<string, struct<RMSE: double, MAE: double, MAPE: double>>"
 DEFAULT_MODEL = "lstm"
+BARE_NAN = r"(:\s*)NaN(?=\s*[,}])"
+"""The one token that reports may hold although JSON has no such number."""
 
 
 def _clean(x: Column) -> Column:
@@ -24,7 +30,12 @@ def _clean(x: Column) -> Column:
 def parsed_results(body: Column) -> Column:
     """Array of ``struct(position, model, rmse, mae, mape)`` in body order;
     null for an unreadable body (not an object of objects)."""
-    m = F.from_json(body, REPORT_SCHEMA)
+    # As the only element of an array, a body with anything after its object is invalid too.
+    alone = F.concat(F.lit("["), body, F.lit("]"))
+    valid = F.try_parse_json(F.regexp_replace(alone, BARE_NAN, "$1null")).isNotNull()
+    read = F.from_json(alone, f"array<{REPORT_SCHEMA}>")
+    m = F.get(read, F.lit(0))
+    m = F.when(valid & (F.size(read) == 1) & F.forall(F.map_values(m), lambda v: v.isNotNull()), m)
     entries = F.map_entries(m)
     idx = F.sequence(F.lit(1), F.greatest(F.size(entries), F.lit(1)))
     zipped = F.arrays_zip(idx.alias("position"), entries.alias("e"))
@@ -66,3 +77,13 @@ def latest_per_series(reports: DataFrame) -> DataFrame:
     latest = (reports.groupBy("series_key")
               .agg(F.max_by(F.struct("run_id", "run_at", "body"), F.struct("run_at", "run_id")).alias("_r")))
     return latest.select("series_key", "_r.run_id", "_r.run_at", "_r.body")
+
+
+def write_reports(metrics: DataFrame, keys: Sequence[str], table: str) -> str:
+    """Store one report per series as a new run of ``table``: a JSON object from model to its errors, in rank order."""
+    errors = F.struct(F.col("rmse").alias("RMSE"), F.col("mae").alias("MAE"), F.col("mape").alias("MAPE"))
+    per = metrics.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("rank", "model", errors.alias("errors")))).alias("_r"))
+    body = F.to_json(F.map_from_arrays(F.transform("_r", lambda r: r["model"]), F.transform("_r", lambda r: r["errors"])))
+    reports = per.select(F.concat_ws("/", *keys).alias("series_key"), F.current_timestamp().cast("timestamp_ntz").alias("run_at"),
+                         body.alias("body"))
+    return write_run(reports.withColumn("run_id", F.xxhash64("series_key", "run_at")), table)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import analytics as A
 from orderlens.operators import explore as E
 from orderlens.session import output_path
+from orderlens.sources.files import CSV_OPTIONS
 from orderlens.sources.publish import write_run
 from orderlens.sources.tables import lookup, order_lines, orders
 
@@ -269,8 +270,8 @@ def filtered_export_csv(spark: SparkSession, base_dir: str, out_dir: str | None
     kept = E.apply_filters(orders(spark, base_dir, EXPORT_COLUMNS), EXPORT_START, EXPORT_END, EXPORT_SELECTIONS,
                            EXPORT_TERM, ["restaurant", "product"]).select(*EXPORT_COLUMNS)
     target = out_dir or output_path(spark, "exports", "filtered_orders_csv")
-    path = write_run(kept, target, fmt="csv", options={"header": "true"})
-    return spark.read.option("header", True).schema(kept.schema).csv(path)
+    path = write_run(kept, target, fmt="csv", options=CSV_OPTIONS)
+    return spark.read.options(**CSV_OPTIONS).schema(kept.schema).csv(path)
 
 
 FILTERED_EXPORT_CSV_SQL = O + """

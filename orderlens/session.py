@@ -40,6 +40,11 @@ def build_session(master: str = "local[*]", app_name: str = "orderlens",
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True when tasks run in the driver's own process and so share its disk."""
+    return spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster")
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for tables the jobs publish.
 
@@ -49,6 +54,8 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
+    if not is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/orderlens"
 
@@ -70,8 +77,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local") and not master.startswith("local-cluster"):
+    if is_local(spark):
         return output_root(spark)
     raise ValueError("set spark.checkpoint.dir (or spark.orderlens.outputDir) to a folder that all executors share")
 

@@ -106,7 +106,11 @@ def materialize_parquet(spark: SparkSession, csv_path: str, target: str,
     return publish(spark, target, [csv_path], lambda: read_sales_csv(spark, csv_path), partition_by=partition_by)
 
 
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+"""Options that write text values as they are, spaces at their ends included."""
+
+
 def write_csv(df: DataFrame, table: str) -> str:
     """A new CSV run folder under ``table`` with a header line and no index column; returns its path."""
     from orderlens.sources.publish import write_run
-    return write_run(df, table, fmt="csv", options={"header": "true"})
+    return write_run(df, table, fmt="csv", options=CSV_OPTIONS)

@@ -114,5 +114,7 @@ def publish(spark: SparkSession, table: str, sources: Sequence[str], build: Call
     """The newest complete run of ``table``, building a new run unless it is reusable."""
     run = latest_run(spark, table)
     if not is_reusable(spark, run, sources):
-        run = write_run(build(), table, partition_by=partition_by)
+        built = build()
+        # The declared schema also reads a run without rows, which has no data file.
+        return spark.read.schema(built.schema).parquet(write_run(built, table, partition_by=partition_by))
     return spark.read.parquet(run)

@@ -5,8 +5,8 @@ one file), keeps exactly-once results through a checkpoint folder and
 file sinks, and runs with ``trigger(availableNow=True)`` so that a call
 processes everything available and stops; calling it again resumes from the
 checkpoint. Lateness is decided per record from its own timestamps, so the
-final tables do not depend on how the input was cut into micro-batches;
-watermarks only bound state and decide when a row is final.
+final tables do not depend on how the input was cut into micro-batches or in
+which order its files arrived.
 
 Event-time columns are derived as ``TIMESTAMP`` from the source's
 ``timestamp_ntz`` values (the session time zone is UTC).
@@ -14,20 +14,18 @@ Event-time columns are derived as ``TIMESTAMP`` from the source's
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_of
 from orderlens.functions.money import cents
 from orderlens.operators.series import add_anomaly_flags
-from orderlens.sources.publish import new_run_id
+from orderlens.session import cut_lineage
+from orderlens.sources.publish import complete_runs, write_run
 
-ARRIVAL_SLACK = "1 day"
-"""How far out of arrival order records may come; only delays when rows become final."""
+FILES_PER_BATCH = 1000
 
 
 @dataclass
@@ -43,7 +41,7 @@ class StreamPaths:
         return f"{self.root.rstrip('/')}/tables/{name}"
 
 
-def file_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet folder (or a single file) as a stream of its files.
 
     The schema is read from the source once. A single file is addressed by a
@@ -60,7 +58,7 @@ def file_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) ->
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def order_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def order_stream(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The order feed as a stream of its files."""
     return file_stream(spark, source, files_per_trigger)
 
@@ -95,93 +93,62 @@ def dedup_orders(spark: SparkSession, source: str, paths: StreamPaths, max_repea
 # ---------------------------------------------------------------- period rollups
 
 
-def _with_close(s: DataFrame, period_start, limit: str) -> DataFrame:
-    """Add the period start, the moment its lateness limit passes, and an on-time flag."""
-    close = period_start.cast("timestamp") + F.expr(f"INTERVAL {limit}")
-    return (s.withColumn("_start", period_start)
-            .withColumn("_close", close)
-            .withColumn("_on_time", F.col("ingested_at").cast("timestamp") < F.col("_close")))
+def _append(rows: DataFrame, paths: StreamPaths, name: str) -> DataFrame:
+    """Add the stream's new rows to table ``name``, each exactly once, and return the table."""
+    _run(rows.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint(name))
+         .option("path", paths.table(name)))
+    return rows.sparkSession.read.schema(rows.schema).parquet(paths.table(name))
 
 
-def _period_rollup(s: DataFrame, keys: list[str], limit: str) -> DataFrame:
-    """On-time orders, once per order, aggregated per key and period.
+def _periods(spark: SparkSession, source: str, paths: StreamPaths, name: str, start: Column, limit: str) -> tuple[DataFrame, DataFrame]:
+    """On-time orders per city and period, and the late records.
 
-    The watermark is on the period's close time with the lateness limit
-    plus arrival slack as delay, so no on-time record is ever dropped by it;
-    it only ends the de-duplication and aggregation state of closed periods.
+    A record is on time when it arrives before its period's start plus
+    ``limit``. The stream only sorts records into the two tables, so no order
+    is lost however files are delayed or mixed up. Repeats are removed and
+    periods summed from the on-time table after each run.
     """
-    delay = f"{_seconds(limit) + _seconds(ARRIVAL_SLACK)} seconds"
-    once = s.where("_on_time").withWatermark("_close", delay).dropDuplicates(["order_id", "_close"])
-    return (once.groupBy(*keys, "_close", "_start")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum(cents("total_amount")).alias("_cents"),
-                 F.max(F.col("ingested_at").cast("timestamp")).alias("_seen")))
-
-
-def _seconds(interval: str) -> int:
-    n, unit = interval.split()
-    return int(n) * {"hour": 3600, "hours": 3600, "day": 86400, "days": 86400}[unit]
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into a new ``batch=<id>/attempt=<run>`` folder.
-
-    A batch replayed after a restart writes a second attempt beside the first
-    instead of replacing it; readers take the latest attempt of each batch.
-    """
-    df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={new_run_id()}")
-
-
-def _write_batches(path: str, then=None):
-    """foreachBatch sink writing each micro-batch under its id and attempt."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-        if then is not None:
-            then(batch_id)
-    return sink
-
-
-def latest_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the latest attempt of every batch written with :func:`write_batch`."""
-    t = spark.read.parquet(path).withColumn("attempt", F.col("attempt").cast("string"))
-    newest = t.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return t.join(F.broadcast(newest), ["batch", "attempt"])
-
-
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current version of each key from a table of per-batch updates (latest batch wins)."""
-    t = latest_attempts(spark, path).drop("attempt")
-    cols = [c for c in t.columns if c not in (*keys, "batch")]
-    latest = t.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return latest.select(*keys, "_r.*")
-
-
-def _rollup_stream(spark, source, paths, name, keys, start_col, limit, late_cols, then=None) -> str:
-    s = _with_close(order_stream(spark, source), start_col, limit)
-    _run(s.where(~F.col("_on_time")).select(*late_cols)
-         .writeStream.format("parquet").option("checkpointLocation", paths.checkpoint(f"{name}_late"))
-         .option("path", paths.table(f"{name}_late_records")))
-    agg = _period_rollup(s, keys, limit)
-    _run(agg.writeStream.outputMode("update").foreachBatch(_write_batches(paths.table(name), then))
-         .option("checkpointLocation", paths.checkpoint(name)))
-    return paths.table(name)
+    close = start.cast("timestamp") + F.expr(f"INTERVAL {limit}")
+    s = order_stream(spark, source).select(
+        "order_id", "city", "datetime", "ingested_at", "total_amount", start.alias("start"), close.alias("close"))
+    on_time = F.col("ingested_at").cast("timestamp") < F.col("close")
+    late = _append(s.where(~on_time), paths, f"{name}_late_records")
+    kept = _append(s.where(on_time), paths, f"{name}_on_time_records").dropDuplicates(["order_id", "start"])
+    periods = kept.groupBy("city", "start", "close").agg(
+        F.count("*").alias("orders"), (F.sum(cents("total_amount")).cast("double") / 100.0).alias("revenue"),
+        F.max(F.col("ingested_at").cast("timestamp")).alias("seen"))
+    return cut_lineage(periods, name), late
+
+
+def _publish_closed(rows: DataFrame, paths: StreamPaths, name: str) -> None:
+    """Add the periods that have closed by the latest arrival, and are not there yet, to table ``name``."""
+    spark, seen = rows.sparkSession, rows.agg(F.max("seen")).first()[0]
+    closed = rows.where(F.col("close") <= F.lit(seen)).drop("close", "seen")
+    before = complete_runs(spark, paths.table(name))
+    if before:
+        closed = closed.join(spark.read.schema(closed.schema).parquet(*before), ["city", "date"], "left_anti")
+    write_run(closed, paths.table(name))
+
+
+def _daily(spark: SparkSession, source: str, paths: StreamPaths, allowed_lateness: str) -> DataFrame:
+    limit = f"{1 + int(allowed_lateness.split()[0])} days"
+    periods, _ = _periods(spark, source, paths, "daily", day_of("datetime"), limit)
+    return periods.select("city", F.col("start").alias("date"), F.col("revenue").alias("daily_revenue"),
+                          F.col("orders").alias("daily_orders"), "close", "seen")
 
 
 def daily_rollup_stream(spark: SparkSession, source: str, paths: StreamPaths,
-                        allowed_lateness: str = "2 days", then=None) -> DataFrame:
+                        allowed_lateness: str = "2 days") -> DataFrame:
     """Daily revenue and order count per city from on-time records.
 
     A record is on time when it arrives before the end of its day plus
-    ``allowed_lateness``; later records go to a side table. Each micro-batch
-    emits the days it changed; a day's row is final once its limit (plus
-    arrival slack) has passed, when its state is dropped.
+    ``allowed_lateness``; later records go to a side table. Each day is added
+    to the ``daily_rollup`` table once, after its limit has passed. The result
+    also holds the days still open, which a later run brings up to date.
     """
-    limit = f"{1 + int(allowed_lateness.split()[0])} days"
-    path = _rollup_stream(spark, source, paths, "daily_rollup", ["city"], day_of("datetime"), limit,
-                          ["order_id", "city", "datetime", "ingested_at", "total_amount"], then)
-    d = latest_rows(spark, path, ["city", "_start"])
-    return d.select("city", F.col("_start").alias("date"),
-                    (F.col("_cents").cast("double") / 100.0).alias("daily_revenue"),
-                    F.col("orders").alias("daily_orders"))
+    daily = _daily(spark, source, paths, allowed_lateness)
+    _publish_closed(daily, paths, "daily_rollup")
+    return daily.drop("close", "seen")
 
 
 def hourly_orders_stream(spark: SparkSession, source: str, paths: StreamPaths,
@@ -194,51 +161,25 @@ def hourly_orders_stream(spark: SparkSession, source: str, paths: StreamPaths,
     """
     limit = f"{1 + int(allowed_lateness.split()[0])} hours"
     start = F.date_trunc("hour", "datetime").cast("timestamp_ntz")
-    path = _rollup_stream(spark, source, paths, "hourly_orders", ["city"], start, limit,
-                          ["order_id", "city", start.alias("window_start")])
-    hourly = latest_rows(spark, path, ["city", "_start"]).select(
-        "city", F.col("_start").alias("window_start"), "orders",
-        (F.col("_cents").cast("double") / 100.0).alias("revenue"))
-    late = (spark.read.parquet(paths.table("hourly_orders_late_records"))
-            .groupBy("city", "window_start").agg(F.count_distinct("order_id").alias("late")))
-    return (hourly.join(late, ["city", "window_start"], "left")
-            .select("city", "window_start", "orders", "revenue", F.coalesce("late", F.lit(0)).alias("late")))
+    hourly, late = _periods(spark, source, paths, "hourly_orders", start, limit)
+    late = late.groupBy("city", "start").agg(F.count_distinct("order_id").alias("late"))
+    return hourly.join(late, ["city", "start"], "left").select(
+        "city", F.col("start").alias("window_start"), "orders", "revenue", F.coalesce("late", F.lit(0)).alias("late"))
 
 
 def anomaly_flags_stream(spark: SparkSession, source: str, paths: StreamPaths,
                          allowed_lateness: str = "2 days") -> DataFrame:
-    """Flag each city-day against the preceding 30 days once the day has closed.
+    """Flag each city-day against the preceding 30 days.
 
-    After each micro-batch, days whose lateness limit (plus arrival slack) has
-    passed by the latest arrival seen, and that have no flag yet, are flagged
-    against the history of daily rows and written under the batch id. When
-    the stream has been consumed, the remaining open days are flagged too.
+    A flag is added to the ``anomaly_flags`` table once, after its day has
+    closed. The result also holds flags of days still open, which a later run
+    brings up to date.
     """
-    daily_path, flags_path = paths.table("daily_rollup"), paths.table("anomaly_flags")
-    slack = F.expr(f"INTERVAL {_seconds(ARRIVAL_SLACK)} SECONDS")
-
-    def flag(batch_id: int, final: bool = False) -> None:
-        daily = latest_rows(spark, daily_path, ["city", "_start"])
-        daily = daily.select("city", F.col("_start").alias("date"), "_close",
-                             (F.col("_cents").cast("double") / 100.0).alias("daily_revenue"))
-        flagged = add_anomaly_flags(daily, "daily_revenue", ["city"])
-        try:
-            done = spark.read.parquet(flags_path).select("city", "date")
-        except Exception:
-            done = None
-        ready = flagged
-        if not final:
-            now = spark.read.parquet(daily_path).agg(F.max("_seen")).scalar()
-            ready = ready.where(F.col("_close") + slack <= now)
-        if done is not None:
-            ready = ready.join(done, ["city", "date"], "left_anti")
-        write_batch(ready.select("city", "date", "daily_revenue", "z_score", "is_anomaly"), flags_path, batch_id)
-
-    daily_rollup_stream(spark, source, paths, allowed_lateness, then=flag)
-    # the end-of-input flush gets its own (negative, unique) batch id so later runs never shadow it
-    flag(-int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000), final=True)
-    return latest_rows(spark, flags_path, ["city", "date"]).select(
-        "city", "date", "daily_revenue", "z_score", "is_anomaly")
+    daily = _daily(spark, source, paths, allowed_lateness)
+    flags = add_anomaly_flags(daily, "daily_revenue", ["city"]).select(
+        "city", "date", "daily_revenue", "z_score", "is_anomaly", "close", "seen")
+    _publish_closed(flags, paths, "anomaly_flags")
+    return flags.drop("close", "seen")
 
 
 # ---------------------------------------------------------------- correction feed
@@ -269,29 +210,15 @@ def apply_updates(orders: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def upsert_stream(spark: SparkSession, updates_source: str, orders: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Merge the correction stream into the current-orders state, incrementally.
-
-    Updates of known orders (a stream-static semi join; unknown ones go to a
-    quarantine sink through the matching anti join) are de-duplicated on
-    ``(order_id, updated_at)`` and aggregated per order in Spark's state
-    store (``update`` output): each micro-batch emits only the orders it
-    touched, with their latest non-null flag and rating, update count and
-    last update time, and writes them under its batch id. The current state
-    is the newest row per order. A replayed batch or feed applies nothing
-    twice, and the work per batch is proportional to the batch.
+    """Merge the correction stream into the current-orders table.
+
+    The stream adds new corrections to a table, each exactly once. A run then
+    merges them with ``orders`` in one join, however many micro-batches there
+    were, and writes the current orders with all their columns. The merge takes
+    the latest values per order, so a replayed feed changes nothing.
+    Corrections of unknown orders go to a quarantine table.
     """
-    stream = file_stream(spark, updates_source)
-    ids = orders.select("order_id").distinct()
-    state_path, quarantine_path = paths.table("update_state"), paths.table("unknown_updates")
-    _run(stream.join(ids, "order_id", "left_anti").writeStream.format("parquet")
-         .option("checkpointLocation", paths.checkpoint("unknown_updates")).option("path", quarantine_path))
-    merged = latest_updates(stream.join(ids, "order_id", "left_semi"))
-    _run(merged.writeStream.outputMode("update").foreachBatch(_write_batches(state_path))
-         .option("checkpointLocation", paths.checkpoint("order_upsert")))
-    try:
-        state = latest_rows(spark, state_path, ["order_id"])
-    except AnalysisException:
-        # no micro-batch has written state yet (an empty correction feed)
-        state = spark.createDataFrame([], "order_id string, _cf int, _rating double, n_updates bigint, "
-                                          "last_updated_at timestamp_ntz")
-    return apply_updates(orders, state)
+    updates = _append(file_stream(spark, updates_source), paths, "order_updates")
+    write_run(updates.join(orders.select("order_id"), "order_id", "left_anti"), paths.table("unknown_updates"))
+    path = write_run(apply_updates(orders, latest_updates(updates)), paths.table("current_orders"))
+    return spark.read.parquet(path)
