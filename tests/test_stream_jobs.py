@@ -107,3 +107,20 @@ def test_hourly_and_anomaly_streams_restart_to_the_same_tables(spark, sf0001, tm
                      con.execute(J.STREAM_HOURLY_ORDERS_SQL).fetchall(), ["city", "window_start"])
     got = ST.anomaly_flags_stream(spark, str(feed), flags)
     assert_same_rows(got, con.execute(J.STREAM_ANOMALY_FLAGS_SQL).fetchall(), ["city", "date"])
+
+
+def test_rollups_lose_no_order_when_files_arrive_out_of_order(spark, sf0001, tmp_path):
+    """The newer half of the feed comes first, cut in the middle of a day; each closed day is published once."""
+    files = _split_source(sf0001, "order_lines", 2, str(tmp_path / "all"))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    paths = ST.StreamPaths(str(tmp_path / "run"))
+    for f in reversed(files):
+        os.link(f, feed / os.path.basename(f))
+        daily = ST.daily_rollup_stream(spark, str(feed), paths)
+        flags = ST.anomaly_flags_stream(spark, str(feed), ST.StreamPaths(str(tmp_path / "flags")))
+    con = duck(sf0001)
+    assert_same_rows(daily, con.execute(J.STREAM_DAILY_ROLLUP_SQL).fetchall(), ["city", "date"])
+    assert_same_rows(flags, con.execute(J.STREAM_ANOMALY_FLAGS_SQL).fetchall(), ["city", "date"])
+    published = spark.read.parquet(*ST.complete_runs(spark, paths.table("daily_rollup")))
+    assert published.count() == published.select("city", "date").distinct().count() > 0
