@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from orderlens.llm.archives import read_archives, write_archives
 from orderlens.llm.components import connected_components
 from orderlens.llm.language_id import learn_prototypes, predict_language
-from orderlens.llm.language_model import Attention, CLASSES, WINDOW, score_texts, windows_of
+from orderlens.llm.language_model import Attention, CLASSES, WINDOW, earlier_uses, score_texts, windows_of
 from orderlens.llm.mixing import cumulative_poisson, mix_sources
 from orderlens.llm.packing import first_fit_decreasing, pack_documents
 from orderlens.llm.ranked_search import B, K1, search_documents
@@ -161,7 +161,7 @@ def test_attention_gradient_and_windows():
     rng = np.random.default_rng(0)
     classes, model = rng.integers(0, CLASSES, (4, WINDOW + 1)), Attention(seed=1)
     gradient = model.gradient(classes)
-    loss = lambda w: -Attention(w).log_probabilities(classes).astype(float).mean()
+    loss = lambda w: -Attention(w).log_probabilities(classes, np.ones((4, WINDOW), bool)).astype(float).mean()
     for at in rng.integers(0, len(gradient), 10):
         step = np.zeros(len(gradient), np.float32)
         step[at] = 0.01
@@ -171,6 +171,10 @@ def test_attention_gradient_and_windows():
         assert rows[:, 1:][counts].tolist() == list(range(1, length))
 
 
+def test_own_words_count_only_what_came_before():
+    assert earlier_uses([b"a", b"b", b"a", b"a", b""]) == [0, 0, 1, 2, 0]
+
+
 def test_text_scores(docs):
     held_out = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
     rows = score_texts(docs, held_out, tokenizer("byte_bpe_50k.tiktoken")).collect()
