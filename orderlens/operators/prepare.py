@@ -211,6 +211,12 @@ def fit_target_encoding(df: DataFrame, columns: Sequence[str] = tuple(TARGET_ENC
     return per.where(F.col("column_name") != everything).select("column_name", "value", "n", enc.alias("encoded"))
 
 
+def fit_overall_mean(df: DataFrame, target: str = "total_amount") -> DataFrame:
+    """``(column_name, mean)`` of the target over all rows, exact in cents: the encoding of values unknown when it was fitted."""
+    return df.agg((F.sum(cents(target)).cast("double") / 100.0 / F.count(target)).alias("mean")).select(
+        F.lit(target).alias("column_name"), "mean")
+
+
 def fit_label_codes(df: DataFrame, columns: Sequence[str] = tuple(LABEL_COLUMNS)) -> DataFrame:
     """``(column_name, value, code)``: 0-based rank in code point order; null is the text ``nan``."""
     vals = (df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("nan")).alias(c) for c in columns])
@@ -261,6 +267,27 @@ def apply_minmax(df: DataFrame, params: DataFrame, columns: Sequence[str] = tupl
     return df.withColumns(out)
 
 
+# ---------------------------------------------------------------- stored parameters
+
+ENCODED = [*[f"{c}_encoded" for c in TARGET_ENCODED], *[f"{c}_le" for c in LABEL_COLUMNS]]
+
+
+def apply_stored(rows: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """Clean, encode and scale new rows by parameter tables that were fitted and stored before.
+
+    Nothing is fitted here, so a row's result doesn't depend on other rows.
+    Values unknown to the target encoding get the overall mean, those unknown
+    to the label codes null.
+    """
+    rows = apply_group_medians(rows, stored["medians"], stored["fallback"], materialized=True)
+    rows = apply_fences(apply_modes(rows, stored["modes"]), stored["fences"])
+    rows = apply_dictionary(rows, stored["target_encoding"], TARGET_ENCODED, "encoded", "_encoded", materialized=True)
+    mean = F.lit(small_params(stored["overall_mean"], "column_name")["total_amount"]["mean"])
+    rows = rows.withColumns({f"{c}_encoded": F.coalesce(f"{c}_encoded", F.when(F.col(c).isNotNull(), mean)) for c in TARGET_ENCODED})
+    rows = apply_dictionary(rows, stored["label_codes"], LABEL_COLUMNS, "code", "_le", null_key="nan", materialized=True)
+    return apply_minmax(rows, stored["minmax"], [*SCALED_MEASURES, *ENCODED])
+
+
 # ---------------------------------------------------------------- null report
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import prepare as P
-from orderlens.session import output_path
+from orderlens.plans.upload_jobs import sales_export_ingest
+from orderlens.session import cut_lineage, output_path
 from orderlens.sources.publish import save_table
 from orderlens.sources.tables import orders
 
@@ -178,23 +179,36 @@ def preprocess_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     imputation of three dimensions, IQR capping of four measures, target
     encoding (``*_encoded``) of restaurant, product and customer, label
     encoding (``*_le``) of seven dimensions, then min-max scaling of the ten
-    measures and the ten encoded columns. Each fitted table is written under
-    the output root; the result is materialised once more so later jobs do
-    not recompute the chain.
+    measures and the ten encoded columns.
     """
-    from orderlens.session import cut_lineage
+    return fit_preprocessing(spark, base_dir)[0]
+
+
+def fit_preprocessing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The preprocessed orders, and the stored parameter tables by name, each fitted on the result of the steps before it."""
+    stored: dict[str, DataFrame] = {}
+
+    def save(name: str, params: DataFrame) -> DataFrame:
+        stored[name] = _save(params, "preprocess", name)
+        return stored[name]
+
     o = cut_lineage(orders(spark, base_dir), "orders")
     med, fallback = P.fit_group_medians(o)
-    o = P.apply_group_medians(o, _save(med, "preprocess", "medians"), _save(fallback, "preprocess", "fallback"),
-                              materialized=True)
-    o = P.apply_modes(o, _save(P.fit_modes(o), "preprocess", "modes"))
-    o = P.apply_fences(o, _save(P.fit_fences(o), "preprocess", "fences"))
+    o = P.apply_group_medians(o, save("medians", med), save("fallback", fallback), materialized=True)
+    o = P.apply_modes(o, save("modes", P.fit_modes(o)))
+    o = P.apply_fences(o, save("fences", P.fit_fences(o)))
     o = cut_lineage(o, "cleaned_orders")
-    te = _save(P.fit_target_encoding(o), "preprocess", "target_encoding")
-    o = P.apply_dictionary(o, te, P.TARGET_ENCODED, "encoded", "_encoded", materialized=True)
-    codes = _save(P.fit_label_codes(o), "preprocess", "label_codes")
-    o = P.apply_dictionary(o, codes, P.LABEL_COLUMNS, "code", "_le", null_key="nan", materialized=True)
-    scaled = [*P.SCALED_MEASURES, *[f"{c}_encoded" for c in P.TARGET_ENCODED],
-              *[f"{c}_le" for c in P.LABEL_COLUMNS]]
-    mm = _save(P.fit_minmax(o, scaled), "preprocess", "minmax")
-    return P.apply_minmax(o, mm, scaled)
+    save("overall_mean", P.fit_overall_mean(o))
+    o = P.apply_dictionary(o, save("target_encoding", P.fit_target_encoding(o)), P.TARGET_ENCODED, "encoded", "_encoded",
+                           materialized=True)
+    o = P.apply_dictionary(o, save("label_codes", P.fit_label_codes(o)), P.LABEL_COLUMNS, "code", "_le", null_key="nan",
+                           materialized=True)
+    scaled = [*P.SCALED_MEASURES, *P.ENCODED]
+    return P.apply_minmax(o, save("minmax", P.fit_minmax(o, scaled)), scaled), stored
+
+
+def preprocess_uploaded_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded sales exports, cleaned, encoded and scaled by the parameters fitted on the order feed."""
+    _, stored = fit_preprocessing(spark, base_dir)
+    return P.apply_stored(sales_export_ingest(spark, base_dir), stored).select(
+        "file_id", "line_no", "order_id", *P.SCALED_MEASURES, *P.ENCODED)
