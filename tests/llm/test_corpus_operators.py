@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from orderlens.llm.archives import read_archives, write_archives
 from orderlens.llm.components import connected_components
 from orderlens.llm.language_id import learn_prototypes, predict_language
-from orderlens.llm.language_model import Attention, CLASSES, WINDOW, earlier_uses, score_texts, windows_of
+from orderlens.llm.language_model import CLASSES, WINDOW, Attention, earlier_uses, score_texts, smoothing, windows_of
 from orderlens.llm.mixing import cumulative_poisson, mix_sources
 from orderlens.llm.packing import first_fit_decreasing, pack_documents
 from orderlens.llm.ranked_search import B, K1, search_documents
@@ -175,6 +175,14 @@ def test_own_words_count_only_what_came_before():
     assert earlier_uses([b"a", b"b", b"a", b"a", b""]) == [0, 0, 1, 2, 0]
 
 
+def test_smoothed_shares_of_a_class_sum_to_one():
+    words = [1] * 30 + [2] * 10 + [7, 50]
+    counts = np.array([[sum(words)], [len(words)], [30], [10]], float)
+    added, totals = smoothing(np.zeros(1, np.int64), counts)
+    unseen = 1 + 30 / added[0]
+    assert math.isclose((sum(words) + added[0] * (len(words) + unseen)) / totals[0], 1)
+
+
 def test_text_scores(docs):
     held_out = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
     rows = score_texts(docs, held_out, tokenizer("byte_bpe_50k.tiktoken")).collect()
@@ -190,6 +198,14 @@ def test_text_scores(docs):
             own = words[r.doc_id][0]
             assert (r.n_tokens, r.n_known) == (len(own), sum(w in seen for w in own))
             assert math.isclose(r.base_score, sum(math.log10((seen[w] + 0.5) / spread) for w in own), rel_tol=1e-9)
+    assert score_texts(docs.limit(0), held_out, tokenizer("byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_held_out_texts_are_likelier_in_context(spark):
+    rng = random.Random(8)
+    made = spark.createDataFrame([(i, invented(rng, ("aa", "zz")[i % 2], 60)) for i in range(2000)], "doc_id long, text string").repartition(2)
+    held = [r for r in score_texts(made, F.col("doc_id") % 5 == 1, tokenizer("byte_bpe_50k.tiktoken")).collect() if r.held_out]
+    assert sum(r.score > r.base_score for r in held) > 0.9 * len(held) == 360
 
 
 def test_mixture_follows_the_weights(spark, docs):
