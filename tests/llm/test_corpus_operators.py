@@ -208,6 +208,17 @@ def test_held_out_texts_are_likelier_in_context(spark):
     assert sum(r.score > r.base_score for r in held) > 0.9 * len(held) == 360
 
 
+def test_new_words_are_scored_by_their_whole_spelling(spark):
+    rng = random.Random(9)
+    texts = [invented(rng, "aa", 60) for _ in range(500)]
+    start = "".join(SYLLABLES["aa"][:4])
+    # Made-up words for this test: both are new and start alike, the second goes on with garbled letters.
+    new = [start + "".join(SYLLABLES["aa"][:3]), start + "xq#7wj"]
+    made = spark.createDataFrame([*enumerate(texts), *((1000 + i, f"{texts[0]} {word} {texts[1]}") for i, word in enumerate(new))], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(made, F.col("doc_id") >= 1000, tokenizer("byte_bpe_50k.tiktoken")).collect()}
+    assert score[1000] > score[1001] + 1
+
+
 def test_mixture_follows_the_weights(spark, docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 == 0, "b").otherwise("a").alias("source"))
     weights = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 5.0)], "source string, weight double")
