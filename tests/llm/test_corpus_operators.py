@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from orderlens.llm.archives import read_archives, write_archives
 from orderlens.llm.components import connected_components
 from orderlens.llm.language_id import learn_prototypes, predict_language
-from orderlens.llm.language_model import CLASSES, WINDOW, Attention, earlier_uses, score_texts, smoothing, windows_of
+from orderlens.llm.language_model import (
+    CLASSES, END, PADDING, WINDOW, Attention, earlier_uses, score_texts, smoothing, training_windows, window_ids, windows_of)
 from orderlens.llm.mixing import cumulative_poisson, mix_sources
 from orderlens.llm.packing import first_fit_decreasing, pack_documents
 from orderlens.llm.ranked_search import B, K1, search_documents
@@ -171,6 +172,25 @@ def test_attention_gradient_and_windows():
         assert rows[:, 1:][counts].tolist() == list(range(1, length))
 
 
+def test_training_windows_hold_every_text_whole(spark):
+    texts = ["ba", None, "", " ".join(["ba"] * 31), " ".join(["ba"] * 32), " ".join(["ba"] * 5000)]
+    made = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = window_ids(training_windows(made, tokenizer("byte_bpe_50k.tiktoken")).toPandas())
+    learned = rows[:, 1:][rows[:, 1:] != PADDING]
+    assert (learned == END).sum() == len(texts)
+    assert (learned != END).sum() == 1 + 31 + 32 + 5000
+
+
+def test_padding_teaches_nothing():
+    classes, model = np.random.default_rng(2).integers(0, CLASSES, (3, WINDOW + 1)), Attention(seed=1)
+    wanted = np.ones((3, WINDOW), bool)
+    wanted[:, 5:] = False
+    other = classes.copy()
+    other[:, 6:] = 0
+    assert np.allclose(model.gradient(classes, wanted), model.gradient(other, wanted), atol=1e-6)
+    assert np.allclose(model.gradient(classes, wanted), model.gradient(classes[:, :6]), atol=1e-6)
+
+
 def test_own_words_count_only_what_came_before():
     assert earlier_uses([b"a", b"b", b"a", b"a", b""]) == [0, 0, 1, 2, 0]
 
