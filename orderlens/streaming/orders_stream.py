@@ -70,34 +70,52 @@ def _run(writer, timeout_s: float | None = None) -> None:
         raise q.exception()
 
 
+def _append(rows: DataFrame, paths: StreamPaths, name: str, table: str | None = None) -> DataFrame:
+    """Add the stream's new rows to ``table`` (by default ``name``), each exactly once, and return the table."""
+    path = paths.table(table or name)
+    _run(rows.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint(name)).option("path", path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- de-duplication
 
 
 def dedup_orders(spark: SparkSession, source: str, paths: StreamPaths, max_repeat_gap: str = "14 days") -> DataFrame:
-    """Write each order once to the sink table and return that table.
+    """Write each order once and return all orders.
 
     Repeated deliveries are identical and arrive within ``max_repeat_gap`` of
     arrival time, so de-duplication state per order is dropped once the
     arrival-time watermark passes that gap. The file sink commits each
     micro-batch exactly once, so a restart neither loses nor repeats orders.
+
+    The watermark also drops records of files that come late. So a second
+    stream keeps all records, and after each run the orders that are missing
+    from the sink table are added to the table ``orders_behind_watermark``.
     """
-    s = order_stream(spark, source).withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    out = (s.withWatermark("_arrival", max_repeat_gap).dropDuplicatesWithinWatermark(["order_id"])
+    s = order_stream(spark, source)
+    out = (s.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
+           .withWatermark("_arrival", max_repeat_gap).dropDuplicatesWithinWatermark(["order_id"])
            .drop("_arrival"))
-    _run(out.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", paths.checkpoint("order_dedup"))
-         .option("path", paths.table("orders_once")))
-    return spark.read.parquet(paths.table("orders_once"))
+    once = _append(out, paths, "order_dedup", "orders_once")
+    missing = _without(_append(s, paths, "order_records"), once).dropDuplicates(["order_id"])
+    behind = paths.table("orders_behind_watermark")
+    if runs := complete_runs(spark, behind):
+        missing = _without(missing, spark.read.schema(s.schema).parquet(*runs))
+    if not missing.isEmpty():
+        write_run(missing, behind)
+    if not (runs := complete_runs(spark, behind)):
+        return once
+    # A repeat of a late order may have reached the sink table in a later run.
+    return once.unionByName(_without(spark.read.schema(s.schema).parquet(*runs), once))
 
 
-# ---------------------------------------------------------------- period rollups
+def _without(orders: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``orders`` whose order is not in ``known``."""
+    ids = known.select(F.col("order_id").alias("_known"))
+    return orders.join(ids, F.col("order_id").eqNullSafe(F.col("_known")), "left_anti")
 
 
-def _append(rows: DataFrame, paths: StreamPaths, name: str) -> DataFrame:
-    """Add the stream's new rows to table ``name``, each exactly once, and return the table."""
-    _run(rows.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint(name))
-         .option("path", paths.table(name)))
-    return rows.sparkSession.read.schema(rows.schema).parquet(paths.table(name))
+# ---------------------------------------------------------------- period rollups
 
 
 def _periods(spark: SparkSession, source: str, paths: StreamPaths, name: str, start: Column, limit: str) -> tuple[DataFrame, DataFrame]:

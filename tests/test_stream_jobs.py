@@ -75,6 +75,19 @@ def test_dedup_restart_writes_each_order_once(spark, sf0001, tmp_path):
     assert len(ids) == want
 
 
+def test_dedup_keeps_orders_of_late_files(spark, sf0001, tmp_path):
+    """The newer half of the feed comes first, so the older one is behind the watermark; then the older one is repeated."""
+    files = _split_source(sf0001, "order_lines", 2, str(tmp_path / "all"))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    paths = ST.StreamPaths(str(tmp_path / "run"))
+    want = duck(sf0001).execute("SELECT DISTINCT order_id FROM order_lines ORDER BY 1").fetchall()
+    for name, f in (("newer", files[1]), ("older", files[0]), ("again", files[0])):
+        os.link(f, feed / f"{name}.parquet")
+        out = ST.dedup_orders(spark, str(feed), paths)
+    assert sorted(r.order_id for r in out.select("order_id").collect()) == [r[0] for r in want]
+
+
 def test_upsert_replay_changes_nothing(spark, sf0001, tmp_path):
     files = _split_source(sf0001, "order_updates", 3, str(tmp_path / "u"))
     feed = tmp_path / "feed"
