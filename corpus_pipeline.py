@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm.jobs import tokenizer_file
-from orderlens.llm.language_id import UNKNOWN, learn_prototypes, predict_language
+from orderlens.llm.language_id import UNKNOWN, has_letter, learn_prototypes, predict_language
 from orderlens.llm.mixing import mix_sources, tempered_weights
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.text_dedup import near_duplicates
@@ -18,8 +18,11 @@ from orderlens.session import cut_lineage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Leave out documents without text or letters, whose language can't be told."""
-    return predict_language(docs, learn_prototypes(docs)).where(f"lang_pred != '{UNKNOWN}'").select(docs.columns)
+    """Leave out documents without text or letters, whose language can't be told; without any known language, keep all others."""
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(has_letter("text"))
+    return predict_language(docs, prototypes).where(f"lang_pred != '{UNKNOWN}'").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -38,6 +39,12 @@ def letters(text: str) -> np.ndarray:
     return codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))]
 
 
+@F.pandas_udf(BooleanType())
+def has_letter(texts: pd.Series) -> pd.Series:
+    """Whether each text has a letter; false for null texts."""
+    return texts.map(lambda text: bool(text) and bool(letters(text).any())).astype(bool)
+
+
 class Profiles:
     """Profiles of texts; the vectors of the n-grams met last are kept."""
 

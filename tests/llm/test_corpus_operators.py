@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from orderlens.llm.archives import read_archives, write_archives
 from orderlens.llm.components import connected_components
 from orderlens.llm.language_id import learn_prototypes, predict_language
@@ -259,6 +260,14 @@ def test_languages_of_held_out_texts(docs):
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    want = [r.doc_id for r in docs.collect() if any(c.isalpha() for c in r.text or "")]
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(want)
+
+
 def test_shards_have_near_equal_bytes(spark, docs):
     even = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50 + 1).cast("int")).alias("text"), F.lit("aa").alias("lang"))
     rows = shard_documents(even, shards=7).collect()
