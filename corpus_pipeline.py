@@ -8,6 +8,7 @@ step's ``docs``. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm.jobs import tokenizer_file
 from orderlens.llm.language_id import UNKNOWN, has_letter, learn_prototypes, predict_language
@@ -27,8 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four in five of its five-word shingles."""
-    kept = near_duplicates(docs, size=5, hundredths=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    # Documents may lack an id or share one, so rows are told apart by numbers in the order of ids.
+    rows = cut_lineage(docs.orderBy(F.col("doc_id").cast("long").asc_nulls_last(), "text").withColumn(
+        "_row", F.monotonically_increasing_id()), "numbered")
+    kept = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, hundredths=80).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

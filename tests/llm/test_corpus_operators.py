@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import drop_near_duplicates, keep_known_languages
 from orderlens.llm.archives import read_archives, write_archives
 from orderlens.llm.components import connected_components
 from orderlens.llm.language_id import learn_prototypes, predict_language
@@ -83,6 +83,14 @@ def test_near_duplicates_match_all_pairs(docs, size, hundredths):
         i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_copies_without_an_id_are_dropped(spark):
+    rng = random.Random(3)
+    first, second, third = (invented(rng, "aa", 100) for _ in range(3))
+    rows = [(7, first), (3, first + " ba"), (None, first), (None, second), (None, second + " ba"), (9, third), (9, first)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(3, first + " ba"), (0, second), (9, third)])
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
