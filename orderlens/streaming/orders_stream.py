@@ -139,15 +139,33 @@ def _periods(spark: SparkSession, source: str, paths: StreamPaths, name: str, st
 
 
 def _publish_closed(rows: DataFrame, paths: StreamPaths, name: str) -> None:
-    """Add the periods that have closed by the latest arrival, and are not there yet, to table ``name``."""
+    """Add the periods that have closed by the latest arrival, and are not there yet, to table ``name``.
+
+    Those that are there with other values go to the table ``name``_corrections.
+    """
     spark, seen = rows.sparkSession, rows.agg(F.max("seen")).first()[0]
     closed = rows.where(F.col("close") <= F.lit(seen)).drop("close", "seen")
     before = complete_runs(spark, paths.table(name))
     if before:
-        closed = closed.join(spark.read.schema(closed.schema).parquet(*before), ["city", "date"], "left_anti")
+        published = spark.read.schema(closed.schema).parquet(*before)
+        _correct(closed, published, paths.table(f"{name}_corrections"))
+        closed = closed.join(published, ["city", "date"], "left_anti")
     write_run(closed, paths.table(name))
 
 
+def _correct(closed: DataFrame, published: DataFrame, table: str) -> None:
+    """Add the rows of ``closed`` that differ from their latest version to ``table``; the highest ``version`` of a row holds."""
+    runs = complete_runs(closed.sparkSession, table)
+    known = published.withColumn("version", F.lit(0))
+    if runs:
+        known = known.unionByName(closed.sparkSession.read.schema(known.schema).parquet(*runs))
+    values = F.struct(*(c for c in closed.columns if c not in ("city", "date")))
+    latest = known.groupBy("city", "date").agg(F.max_by(values, "version").alias("_latest"))
+    changed = closed.join(latest, ["city", "date"]).where(~values.eqNullSafe(F.col("_latest"))).drop("_latest")
+    if not changed.isEmpty():
+        write_run(changed.withColumn("version", F.lit(len(runs) + 1)), table)
+
+
 def _daily(spark: SparkSession, source: str, paths: StreamPaths, allowed_lateness: str) -> DataFrame:
     limit = f"{1 + int(allowed_lateness.split()[0])} days"
     periods, _ = _periods(spark, source, paths, "daily", day_of("datetime"), limit)
@@ -161,7 +179,8 @@ def daily_rollup_stream(spark: SparkSession, source: str, paths: StreamPaths,
 
     A record is on time when it arrives before the end of its day plus
     ``allowed_lateness``; later records go to a side table. Each day is added
-    to the ``daily_rollup`` table once, after its limit has passed. The result
+    to the ``daily_rollup`` table once, after its limit has passed; if a later run
+    changes it, its new values go to ``daily_rollup_corrections``. The result
     also holds the days still open, which a later run brings up to date.
     """
     daily = _daily(spark, source, paths, allowed_lateness)
@@ -190,7 +209,8 @@ def anomaly_flags_stream(spark: SparkSession, source: str, paths: StreamPaths,
     """Flag each city-day against the preceding 30 days.
 
     A flag is added to the ``anomaly_flags`` table once, after its day has
-    closed. The result also holds flags of days still open, which a later run
+    closed; if a later run changes it, it goes to ``anomaly_flags_corrections``.
+    The result also holds flags of days still open, which a later run
     brings up to date.
     """
     daily = _daily(spark, source, paths, allowed_lateness)

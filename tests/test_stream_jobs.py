@@ -137,3 +137,11 @@ def test_rollups_lose_no_order_when_files_arrive_out_of_order(spark, sf0001, tmp
     assert_same_rows(flags, con.execute(J.STREAM_ANOMALY_FLAGS_SQL).fetchall(), ["city", "date"])
     published = spark.read.parquet(*ST.complete_runs(spark, paths.table("daily_rollup")))
     assert published.count() == published.select("city", "date").distinct().count() > 0
+    for root, name, result in ((paths, "daily_rollup", daily), (ST.StreamPaths(str(tmp_path / "flags")), "anomaly_flags", flags)):
+        now = {}
+        for table in (name, f"{name}_corrections"):
+            rows = spark.read.parquet(*ST.complete_runs(spark, root.table(table))).select(result.columns).collect()
+            assert rows
+            now |= {(r.city, r.date): r for r in rows}
+        want = {(r.city, r.date): r for r in result.collect()}
+        assert now == {key: want[key] for key in now}
