@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.archives import read_archives, write_archives
+from orderlens.llm.byte_pairs import decode_documents, encode_documents
 from orderlens.llm.language_id import learn_prototypes, predict_language
 from orderlens.llm.language_model import score_texts
 from orderlens.llm.mixing import mix_sources, tempered_weights
@@ -86,3 +87,12 @@ def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every embedding, at a cosine of 0.98 within its label."""
     return near_duplicate_vectors(read(spark, base_dir, "embeddings"), cosine=0.98)
+
+
+def document_round_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document and decode it again; gives token counts and checksums of ids and text."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    decoded = decode_documents(encode_documents(read(spark, base_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
