@@ -6,6 +6,8 @@ rows. They are joined to the records, which are never assembled by file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,16 +73,29 @@ def write_typed_tables(csv_lines: DataFrame, types: DataFrame, folder: str) -> N
     layouts = types.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "type"))).alias("columns"))
     for file in layouts.toLocalIterator():
         records = U.split_records(csv_lines.where((F.col("file_id") == file["file_id"]) & (F.col("line_no") >= 1)))
+        names = table_names([c["column_name"] for c in file["columns"]])
         write_run(records.select(*[
-            typed_value(F.get("fields", F.lit(c["position"])), c["type"]).alias(c["column_name"] or f"column_{c['position']}")
-            for c in file["columns"]]), f"{folder}/file_id={file['file_id']}")
+            typed_value(F.get("fields", F.lit(c["position"])), c["type"]).alias(name) for name, c in zip(names, file["columns"])]),
+            f"{folder}/file_id={file['file_id']}")
+
+
+def table_names(headers: Sequence[str]) -> list[str]:
+    """Column names of a table: a blank header becomes ``column_<position>``, with more underscores where a header has that name."""
+    names = list(headers)
+    for position, name in enumerate(names):
+        if not name:
+            underscores = 1
+            while (name := f"column{'_' * underscores}{position}") in names:
+                underscores += 1
+            names[position] = name
+    return names
 
 
 def json_columns(docs: DataFrame) -> DataFrame:
     """``(file_id, field, position)`` with fields in order of first appearance."""
     # A variant sorts its fields, so their order comes from the text.
     records = docs.select("file_id", F.posexplode(F.from_json("doc", "array<string>")).alias("row", "record"))
-    keys = records.unionByName(docs.where(F.ltrim("doc").startswith("{")).select("file_id", F.lit(0).alias("row"), F.col("doc").alias("record")))
+    keys = records.unionByName(docs.where(F.col("doc").rlike(r"^\s*\{")).select("file_id", F.lit(0).alias("row"), F.col("doc").alias("record")))
     first = keys.select("file_id", "row", F.posexplode(F.json_object_keys("record")).alias("at", "field")).groupBy("file_id", "field").agg(
         F.min(F.struct("row", "at")).alias("first"))
     ordered = first.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("first", "field"))).alias("fields"))

@@ -106,8 +106,8 @@ def materialize_parquet(spark: SparkSession, csv_path: str, target: str,
     return publish(spark, target, [csv_path], lambda: read_sales_csv(spark, csv_path), partition_by=partition_by)
 
 
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-"""Options that write text values as they are, spaces at their ends included."""
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+"""Options that write text values as they are, spaces at their ends included, and quotes within a value doubled."""
 
 
 def write_csv(df: DataFrame, table: str) -> str:

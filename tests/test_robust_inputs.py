@@ -1,13 +1,16 @@
 """Long fields, awkward headers, outer spaces, empty sources and zero totals; all rows are made up for the tests."""
 
+import csv
+
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import csv_fields
 from orderlens.operators.analytics import revenue_breakdown, revenue_drill_down
 from orderlens.operators.forecast_eval import scenario_table
+from orderlens.operators.upload_tables import table_names
 from orderlens.operators.uploads import normalized_orders
 from orderlens.plans.upload_jobs import sales_export_ingest
-from orderlens.sources.files import CSV_OPTIONS, write_csv
+from orderlens.sources.files import CSV_OPTIONS, read_sales_csv, write_csv
 
 UPLOAD = "file_id long, file_name string, line_no int, line string"
 
@@ -29,6 +32,18 @@ def test_csv_export_keeps_outer_spaces(spark, tmp_path):
     assert {r.name for r in spark.read.options(**CSV_OPTIONS).csv(path).collect()} == {" a ", "b"}
 
 
+def test_csv_export_keeps_quotes_and_commas(spark, tmp_path):
+    names = ['Joe "Big" Diner, East', '"', 'back\\slash', 'a, b']
+    path = write_csv(spark.createDataFrame([(n, 2) for n in names], "restaurant string, quantity int"), str(tmp_path / "out"))
+    assert sorted((r.restaurant, r.quantity) for r in read_sales_csv(spark, path).collect()) == sorted((n, 2) for n in names)
+    with open(next(tmp_path.glob("out/*/part-*.csv"))) as file:
+        assert set(names) >= {row["restaurant"] for row in csv.DictReader(file)}
+
+
+def test_blank_headers_beside_generated_names():
+    assert table_names(["", "column_0", "", "x"]) == ["column__0", "column_0", "column_2", "x"]
+
+
 def test_each_source_folder_has_its_own_exports(spark, sf0001, tmp_path):
     spark.createDataFrame([(1, "f.csv", 0, "a,b"), (1, "f.csv", 1, "1,2")], UPLOAD).write.parquet(str(tmp_path / "upload_lines.parquet"))
     assert sales_export_ingest(spark, sf0001).count() > 0

@@ -17,7 +17,7 @@ SHOP = ["Order ID,When,total_amount,Paid,Note,Empty,Paid", "7,2024-03-01 10:00,1
         "9,2024-03-02,none,,x", ",2024-03-02,5,true,7,,99999999999999999999", "10,soon,1,true,,,3"]
 RECORDS = ['[{"zone": "2024-01-01", "Date": "2024-05-01", "rating": 4, "order_id": "a"},',
            '{"Date": "2024-05-01 08:30", "rating": "3", "order_id": ""}, {"Date": null, "rating": 1}]']
-COLUMNS = ['{"city": {"0": "Bo", "1": "Bo"}, "z": {"0": "2024-06-01", "1": "2024-06-02"}, "a": {"0": "2023-01-01", "1": "2023-01-01"},',
+COLUMNS = ['', '{"city": {"0": "Bo", "1": "Bo"}, "z": {"0": "2024-06-01", "1": "2024-06-02"}, "a": {"0": "2023-01-01", "1": "2023-01-01"},',
            '"total_amount": {"0": 2.5, "1": "x"}}']
 
 
