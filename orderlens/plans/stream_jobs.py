@@ -67,6 +67,11 @@ def stream_anomaly_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.anomaly_flags_stream(spark, src, _paths(spark, "anomaly_flags", src))
 
 
+def stream_daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = _source(base_dir, "order_lines")
+    return ST.daily_features_stream(spark, src, _paths(spark, "daily_features", src))
+
+
 def stream_order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _source(base_dir, "order_updates")
     out = ST.upsert_stream(spark, src, orders(spark, base_dir), _paths(spark, "order_upsert", src))

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_of
 from orderlens.functions.money import cents
-from orderlens.operators.series import add_anomaly_flags
+from orderlens.operators.series import DAILY_MEASURES, add_anomaly_flags, add_window_features
 from orderlens.session import cut_lineage
 from orderlens.sources.publish import complete_runs, write_run
+from orderlens.streaming.period_totals import period_totals
 
 FILES_PER_BATCH = 1000
 
@@ -118,24 +119,22 @@ def _without(orders: DataFrame, known: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- period rollups
 
 
-def _periods(spark: SparkSession, source: str, paths: StreamPaths, name: str, start: Column, limit: str) -> tuple[DataFrame, DataFrame]:
-    """On-time orders per city and period, and the late records.
+def _periods(spark: SparkSession, source: str, paths: StreamPaths, name: str, start: Column, limit: str,
+             sums: dict[str, Column] | None = None, tops: dict[str, Column] | None = None) -> DataFrame:
+    """``orders``, ``revenue`` and further totals per city and period, apart for records that were ``on_time``.
 
     A record is on time when it arrives before its period's start plus
-    ``limit``. The stream only sorts records into the two tables, so no order
-    is lost however files are delayed or mixed up. Repeats are removed and
-    periods summed from the on-time table after each run.
+    ``limit``. Only new records are read. ``close`` is the end of that time and
+    ``seen`` the latest arrival.
     """
-    close = start.cast("timestamp") + F.expr(f"INTERVAL {limit}")
-    s = order_stream(spark, source).select(
-        "order_id", "city", "datetime", "ingested_at", "total_amount", start.alias("start"), close.alias("close"))
-    on_time = F.col("ingested_at").cast("timestamp") < F.col("close")
-    late = _append(s.where(~on_time), paths, f"{name}_late_records")
-    kept = _append(s.where(on_time), paths, f"{name}_on_time_records").dropDuplicates(["order_id", "start"])
-    periods = kept.groupBy("city", "start", "close").agg(
-        F.count("*").alias("orders"), (F.sum(cents("total_amount")).cast("double") / 100.0).alias("revenue"),
-        F.max(F.col("ingested_at").cast("timestamp")).alias("seen"))
-    return cut_lineage(periods, name), late
+    sums = {"cents": cents("total_amount"), **(sums or {})}
+    tops = {"seen": F.col("ingested_at").cast("timestamp"), **(tops or {})}
+    close = F.col("start").cast("timestamp") + F.expr(f"INTERVAL {limit}")
+    s = order_stream(spark, source).withColumn("start", start).select(
+        "order_id", "city", "start", (F.col("ingested_at").cast("timestamp") < close).alias("on_time"),
+        *(c.alias(n) for n, c in (sums | tops).items()))
+    periods = period_totals(s, paths.table(f"{name}_periods"), paths.checkpoint(f"{name}_periods"), ["city"], list(sums), list(tops))
+    return cut_lineage(periods.withColumns({"close": close, "revenue": F.col("cents").cast("double") / 100.0}), name)
 
 
 def _publish_closed(rows: DataFrame, paths: StreamPaths, name: str) -> None:
@@ -168,8 +167,8 @@ def _correct(closed: DataFrame, published: DataFrame, table: str) -> None:
 
 def _daily(spark: SparkSession, source: str, paths: StreamPaths, allowed_lateness: str) -> DataFrame:
     limit = f"{1 + int(allowed_lateness.split()[0])} days"
-    periods, _ = _periods(spark, source, paths, "daily", day_of("datetime"), limit)
-    return periods.select("city", F.col("start").alias("date"), F.col("revenue").alias("daily_revenue"),
+    periods = _periods(spark, source, paths, "daily", day_of("datetime"), limit)
+    return periods.where("on_time").select("city", F.col("start").alias("date"), F.col("revenue").alias("daily_revenue"),
                           F.col("orders").alias("daily_orders"), "close", "seen")
 
 
@@ -198,9 +197,9 @@ def hourly_orders_stream(spark: SparkSession, source: str, paths: StreamPaths,
     """
     limit = f"{1 + int(allowed_lateness.split()[0])} hours"
     start = F.date_trunc("hour", "datetime").cast("timestamp_ntz")
-    hourly, late = _periods(spark, source, paths, "hourly_orders", start, limit)
-    late = late.groupBy("city", "start").agg(F.count_distinct("order_id").alias("late"))
-    return hourly.join(late, ["city", "start"], "left").select(
+    periods = _periods(spark, source, paths, "hourly_orders", start, limit)
+    late = periods.where("NOT on_time").select("city", "start", F.col("orders").alias("late"))
+    return periods.where("on_time").join(late, ["city", "start"], "left").select(
         "city", F.col("start").alias("window_start"), "orders", "revenue", F.coalesce("late", F.lit(0)).alias("late"))
 
 
@@ -220,6 +219,35 @@ def anomaly_flags_stream(spark: SparkSession, source: str, paths: StreamPaths,
     return flags.drop("close", "seen")
 
 
+MEANS = {"avg_rating": "rating", "avg_temperature": "temperature", "avg_prep_time": "preparation_time", "avg_discount": "discount_pct",
+         "avg_competitor_idx": "competitor_price_index", "avg_demand_idx": "demand_index", "cancel_rate": "cancellation_flag",
+         "pct_new_customer": "is_new_customer"}
+"""Daily measures that are means of an order column."""
+
+
+def daily_features_stream(spark: SparkSession, source: str, paths: StreamPaths, allowed_lateness: str = "2 days") -> DataFrame:
+    """The daily measures of each city and their lags, moving figures and trends, from on-time records.
+
+    Only new orders are read; the features come from the daily totals. A day is
+    added to the ``daily_features`` table once, after its limit has passed; if a later run
+    changes it, its new values go to ``daily_features_corrections``. The result also
+    holds the days still open.
+    """
+    sums = {"delivery": (F.coalesce(F.col("order_type") == "Delivery", F.lit(False))).cast("long")}
+    for name, column in MEANS.items():
+        sums |= {name: F.col(column).cast("double"), f"{name}_n": F.col(column).isNotNull().cast("long")}
+    periods = _periods(spark, source, paths, "daily_features", day_of("datetime"), f"{1 + int(allowed_lateness.split()[0])} days", sums,
+                       {"is_holiday": F.col("is_holiday").cast("int")})
+    daily = periods.where("on_time").select(
+        "city", F.col("start").alias("date"), F.col("revenue").alias("daily_revenue"), F.col("orders").alias("daily_orders"),
+        (F.col("revenue") / F.col("orders")).alias("avg_order_value"), *(F.when(F.col(f"{m}_n") > 0, F.col(m) / F.col(f"{m}_n")).alias(m) for m in MEANS),
+        (F.col("delivery") / F.col("orders")).alias("pct_delivery"), "is_holiday", "close", "seen")
+    features = add_window_features(daily, "daily_revenue", ["city"])
+    rows = features.select("city", "date", *DAILY_MEASURES, *(c for c in features.columns if c not in daily.columns), "close", "seen")
+    _publish_closed(rows, paths, "daily_features")
+    return rows.drop("close", "seen")
+
+
 # ---------------------------------------------------------------- correction feed
 
 

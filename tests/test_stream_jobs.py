@@ -8,7 +8,10 @@ import duckdb
 import pytest
 
 from orderlens.plans import stream_jobs as J
+from orderlens.operators.series import add_window_features, daily_rollup
+from orderlens.sources.tables import distinct_orders
 from orderlens.streaming import orders_stream as ST
+from orderlens.streaming.period_totals import batch_runs
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -145,3 +148,31 @@ def test_rollups_lose_no_order_when_files_arrive_out_of_order(spark, sf0001, tmp
             now |= {(r.city, r.date): r for r in rows}
         want = {(r.city, r.date): r for r in result.collect()}
         assert now == {key: want[key] for key in now}
+
+
+def test_daily_features_equal_the_batch_features_after_restarts(spark, sf0001, tmp_path):
+    """Without late records; the files come in three runs, the newest first, and one of them comes again."""
+    on_time = spark.read.parquet(f"{sf0001}/order_lines.parquet").where("ingested_at < datetime + INTERVAL 2 DAYS").orderBy("ingested_at").coalesce(1)
+    on_time.write.parquet(str(tmp_path / "base" / "order_lines.parquet"))
+    feed = tmp_path / "feed"
+    for where in ["year(datetime) = 2024", "year(datetime) = 2022", "year(datetime) = 2023 OR month(datetime) = 12"]:
+        on_time.where(where).write.mode("append").parquet(str(feed))
+        found = ST.daily_features_stream(spark, str(feed), ST.StreamPaths(str(tmp_path / "run")))
+    want = add_window_features(daily_rollup(distinct_orders(on_time), ["city"]), "daily_revenue", ["city"])
+    assert found.columns == ["city", "date", *want.columns[2:]]
+    assert_same_rows(found, [tuple(r) for r in want.collect()], ["city", "date"], rel=1e-9, abs_=1e-9)
+
+
+def test_later_runs_read_only_new_records(spark, sf0001, tmp_path):
+    files = _split_source(sf0001, "order_lines", 3, str(tmp_path / "all"))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    paths = ST.StreamPaths(str(tmp_path / "run"))
+    stored = []
+    for f in files:
+        os.link(f, feed / os.path.basename(f))
+        daily = ST.daily_rollup_stream(spark, str(feed), paths)
+        stored.append([spark.read.parquet(run).count() for run in batch_runs(spark, paths.table("daily_periods/records"))])
+    assert [len(s) for s in stored] == [1, 2, 3] and stored[2][:2] == stored[1]
+    assert sum(stored[2]) == duck(sf0001).execute("SELECT COUNT(DISTINCT order_id) FROM order_lines").fetchone()[0]
+    assert daily.agg({"daily_orders": "sum"}).first()[0] <= sum(stored[2])
