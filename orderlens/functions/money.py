@@ -21,3 +21,13 @@ def cents(col: Column | str) -> Column:
 def money_sum(col: Column | str) -> Column:
     """Exact sum of a currency column, as a double; 0 for an empty group."""
     return F.coalesce(F.sum(cents(col)), F.lit(0)).cast("double") / 100.0
+
+
+FINE = 100_000
+"""Parts of a currency unit in which capped amounts are summed; a fence lies at eighths of a cent."""
+
+
+def fine_parts(col: Column | str) -> Column:
+    """Amount in whole parts of ``1 / FINE`` as a long; null stays null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(c * FINE).cast("long")

@@ -220,6 +220,7 @@ def product_insights(orders: DataFrame, recent_days: int = 90) -> DataFrame:
     day, the period sums and the total come from that rollup, which is
     materialised once.
     """
+    from orderlens.operators.quantiles import with_percent_rank
     from orderlens.session import cut_lineage
     pd_ = cut_lineage(orders.select("product", day_of("datetime").alias("day"), "total_amount")
                       .groupBy("product", "day").agg(F.sum(cents("total_amount")).alias("_c")), "product_days")
@@ -236,7 +237,7 @@ def product_insights(orders: DataFrame, recent_days: int = 90) -> DataFrame:
                     F.col("_recent").cast("double") / F.col("_prior").cast("double") - 1)
     out = per.select("product", (F.col("_cents").cast("double") / 100.0).alias("revenue"),
                      share.alias("share"), growth.alias("growth"))
-    out = out.withColumn("share_rank", F.percent_rank().over(Window.orderBy("share")))
+    out = with_percent_rank(out, "share", "share_rank")
     label = (F.when((F.col("share_rank") >= 0.75) & (F.col("growth") > 0), "star")
              .when(F.col("growth") < -0.1, "declining")
              .when(F.col("share_rank") < 0.25, "niche")

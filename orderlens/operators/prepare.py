@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import cents
+from orderlens.functions.money import FINE, fine_parts
 from orderlens.operators.quantiles import (approx_quantiles, quantiles_from_counts,
                                             value_counts)
 from orderlens.session import cut_lineage, is_small
@@ -194,8 +194,8 @@ def fit_target_encoding(df: DataFrame, columns: Sequence[str] = tuple(TARGET_ENC
     """``(column_name, value, n, encoded)``: mean target shrunk to the overall mean.
 
     ``encoded = (n·mean + m·global) / (n + m)`` with n counting rows with a
-    non-null target; the row's own target is included. Sums are exact in
-    cents. The overall mean is one more group of the same aggregation, so
+    non-null target; the row's own target is included. Sums are exact,
+    also of capped amounts. The overall mean is one more group of the same aggregation, so
     the rows are scanned once.
     """
     everything = "__all__"
@@ -204,16 +204,16 @@ def fit_target_encoding(df: DataFrame, columns: Sequence[str] = tuple(TARGET_ENC
             .unpivot([target], [*columns, everything], "column_name", "value")
             .where(F.col("value").isNotNull()))
     per = cut_lineage(long.groupBy("column_name", "value").agg(
-        F.count(target).alias("n"), F.coalesce(F.sum(cents(target)), F.lit(0)).alias("_cents")), "target_sums")
+        F.count(target).alias("n"), F.coalesce(F.sum(fine_parts(target)), F.lit(0)).alias("_sum")), "target_sums")
     overall = small_params(per.where(F.col("column_name") == everything), "column_name").get(everything)
-    g = F.lit(overall["_cents"] / 100.0 / overall["n"] if overall and overall["n"] else None).cast("double")
-    enc = (F.col("_cents").cast("double") / 100.0 + F.lit(smoothing) * g) / (F.col("n") + F.lit(smoothing))
+    g = F.lit(overall["_sum"] / FINE / overall["n"] if overall and overall["n"] else None).cast("double")
+    enc = (F.col("_sum").cast("double") / FINE + F.lit(smoothing) * g) / (F.col("n") + F.lit(smoothing))
     return per.where(F.col("column_name") != everything).select("column_name", "value", "n", enc.alias("encoded"))
 
 
 def fit_overall_mean(df: DataFrame, target: str = "total_amount") -> DataFrame:
-    """``(column_name, mean)`` of the target over all rows, exact in cents: the encoding of values unknown when it was fitted."""
-    return df.agg((F.sum(cents(target)).cast("double") / 100.0 / F.count(target)).alias("mean")).select(
+    """``(column_name, mean)`` of the target over all rows: the encoding of values unknown when it was fitted."""
+    return df.agg((F.sum(fine_parts(target)).cast("double") / FINE / F.count(target)).alias("mean")).select(
         F.lit(target).alias("column_name"), "mean")
 
 

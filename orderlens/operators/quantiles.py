@@ -3,11 +3,9 @@
 Exact quantiles are computed from value counts rather than by buffering every
 value of a group in one task: the columns are unpivoted into
 ``(column_name, value)`` pairs, counted per ``(group, column_name, value)``
-with map-side combining, and the sorted running count of each group locates
-the values at the interpolation positions. The counted table is bounded by
-the number of distinct values per group, and the sort behind the running
-count spills to disk, so a group holding a large share of the rows does not
-need to fit in memory.
+with map-side combining. Counts of narrow ranges of values tell which ranges
+hold the interpolation positions, and only their values are sorted. So many
+tasks share the values of a column, whatever share of the rows a group has.
 
 Quantile p of n sorted values is taken at 0-based position (n − 1)·p,
 interpolated linearly between neighbours (the default of pandas and of
@@ -17,8 +15,9 @@ Spark's ``percentile``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +29,12 @@ def value_counts(df: DataFrame, columns: Sequence[str], groups: Sequence[str] =
     return long.groupBy(*groups, "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def value_range(value: Column) -> Column:
+    """Number of the range that holds a value, in the order of values. A range spans about one percent of its values' size."""
+    size = F.floor(F.least(F.log2(F.abs(value)), F.lit(1100.0)) * 64) + 100_000
+    return F.when(value == 0, 0).when(value > 0, size).otherwise(-size)
+
+
 def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], groups: Sequence[str] = ()) -> DataFrame:
     """``(*groups, column_name, n, q_<i>…)`` from a value-count table (null values ignored).
 
@@ -37,10 +42,18 @@ def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], groups: Seq
     group has no non-null value.
     """
     part = [*groups, "column_name"]
-    c = counts.where(F.col("value").isNotNull())
-    w = Window.partitionBy(*part).orderBy("value")
-    c = (c.withColumn("_end", F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-         .withColumn("_n", F.sum("cnt").over(Window.partitionBy(*part)))
+    c = counts.where(F.col("value").isNotNull()).withColumn("_range", value_range(F.col("value")))
+    # Only the ranges that hold a wanted position are sorted by value.
+    w = Window.partitionBy(*part)
+    ranges = c.groupBy(*part, "_range").agg(F.sum("cnt").alias("_in")).withColumns({
+        "_before": F.coalesce(F.sum("_in").over(w.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_n": F.sum("_in").over(w)})
+    wanted = [at((F.col("_n") - 1).cast("double") * F.lit(float(p))) for p in probs for at in (F.floor, F.ceil)]
+    holds = reduce(lambda a, b: a | b, ((F.col("_before") <= k) & (k < F.col("_before") + F.col("_in")) for k in wanted))
+    ranges = ranges.where(holds).select(*(F.col(k).alias(f"_of_{k}") for k in [*part, "_range"]), "_before", "_n")
+    c = c.join(ranges, reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*part, "_range"])))
+    inside = Window.partitionBy(*part, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    c = (c.withColumn("_end", F.col("_before") + F.sum("cnt").over(inside))
          .withColumn("_start", F.col("_end") - F.col("cnt")))
     aggs = []
     for i, p in enumerate(probs):
@@ -61,6 +74,17 @@ def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], groups: Seq
         for i in range(len(probs))])
 
 
+def with_percent_rank(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add each row's percent rank by ``column``, null first; only rows of like size are sorted together."""
+    rows = df.withColumn("_range", F.coalesce(value_range(F.col(column)), F.lit(-(10**9))))
+    every = Window.partitionBy()
+    ranges = rows.groupBy("_range").agg(F.count("*").alias("_in")).select(
+        "_range", (F.sum("_in").over(Window.orderBy("_range")) - F.col("_in")).alias("_before"), F.sum("_in").over(every).alias("_n"))
+    before = F.col("_before") + F.rank().over(Window.partitionBy("_range").orderBy(column)) - 1
+    return rows.join(ranges, "_range").withColumn(
+        name, F.when(F.col("_n") > 1, before.cast("double") / (F.col("_n") - 1)).otherwise(0.0)).drop("_range", "_before", "_n")
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                     groups: Sequence[str] = ()) -> DataFrame:
     return quantiles_from_counts(value_counts(df, columns, groups), probs, groups)

@@ -7,13 +7,15 @@ so that new rows can be transformed with the same values.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import prepare as P
 from orderlens.plans.upload_jobs import sales_export_ingest
 from orderlens.session import cut_lineage, output_path
-from orderlens.sources.publish import save_table
+from orderlens.sources.publish import is_reusable, latest_run, save_table
 from orderlens.sources.tables import orders
 
 O = "WITH o AS (SELECT DISTINCT * FROM order_lines)"
@@ -184,12 +186,29 @@ def preprocess_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit_preprocessing(spark, base_dir)[0]
 
 
+PARAMETERS = ["medians", "fallback", "modes", "fences", "overall_mean", "target_encoding", "label_codes", "minmax"]
+"""Tables that the preprocessing stores, in the order of fitting."""
+
+
+def _parameter_table(spark: SparkSession, base_dir: str, name: str) -> str:
+    feed = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, "params", f"preprocess-{feed}", name)
+
+
+def stored_preprocessing(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The parameter tables of the last fit, or of a new one if the order feed has changed since."""
+    runs = {name: latest_run(spark, _parameter_table(spark, base_dir, name)) for name in PARAMETERS}
+    if all(is_reusable(spark, run, [f"{base_dir.rstrip('/')}/order_lines.parquet"]) for run in runs.values()):
+        return {name: spark.read.parquet(run) for name, run in runs.items()}
+    return fit_preprocessing(spark, base_dir)[1]
+
+
 def fit_preprocessing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The preprocessed orders, and the stored parameter tables by name, each fitted on the result of the steps before it."""
     stored: dict[str, DataFrame] = {}
 
     def save(name: str, params: DataFrame) -> DataFrame:
-        stored[name] = _save(params, "preprocess", name)
+        stored[name] = save_table(params, _parameter_table(spark, base_dir, name))
         return stored[name]
 
     o = cut_lineage(orders(spark, base_dir), "orders")
@@ -209,6 +228,5 @@ def fit_preprocessing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, di
 
 def preprocess_uploaded_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uploaded sales exports, cleaned, encoded and scaled by the parameters fitted on the order feed."""
-    _, stored = fit_preprocessing(spark, base_dir)
-    return P.apply_stored(sales_export_ingest(spark, base_dir), stored).select(
+    return P.apply_stored(sales_export_ingest(spark, base_dir), stored_preprocessing(spark, base_dir)).select(
         "file_id", "line_no", "order_id", *P.SCALED_MEASURES, *P.ENCODED)

@@ -365,11 +365,15 @@ def cleaned_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders with missing measures filled by their city-and-category median (else the overall median).
 
     Only the columns the daily rollup reads are kept. Amounts are not capped
-    or scaled here, so revenue stays in currency.
+    or scaled here, so revenue stays in currency. Medians come from the training days
+    alone, so that nothing of the later days enters a model.
     """
     from orderlens.operators import prepare as P
     o = orders(spark, base_dir, ["city", "datetime", *S.ROLLUP_INPUTS, "category"])
-    med, fallback = P.fit_group_medians(o.select("city", "category", *P.MEDIAN_COLUMNS))
+    days = [r.day for r in o.select(day_of("datetime").alias("day")).distinct().orderBy("day").collect()]
+    training = days[:int(len(days) * S.TRAIN_RATIO)] or days
+    known = o.where(day_of("datetime") <= F.lit(training[-1])) if training else o
+    med, fallback = P.fit_group_medians(known.select("city", "category", *P.MEDIAN_COLUMNS))
     return P.apply_group_medians(o, med, fallback)
 
 
