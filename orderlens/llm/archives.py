@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.frames import map_rows
 from orderlens.session import cut_lineage, shared_dir
 
 ARCHIVE_BYTES = 16 << 20
@@ -114,9 +115,8 @@ def write_archives(pages: DataFrame, date: str = "2024-01-01T00:00:00Z", least_b
 
         records, held = [], 0
         for batch in batches:
-            for page_id, url, body, digest, refers_to in batch.astype({"page_id": "Int64", "refers_to": "Int64"}).itertuples(index=False):
-                ids = [None if pd.isna(x) else int(x) for x in (page_id, refers_to)]
-                records.append(record(ids[0], url, bytes(body), digest, ids[1], date))
+            for page_id, url, body, digest, refers_to in batch.itertuples(index=False):
+                records.append(record(page_id, url, bytes(body), digest, refers_to, date))
                 held += len(records[-1])
                 if held >= ARCHIVE_BYTES:
                     yield close(records)
@@ -124,7 +124,7 @@ def write_archives(pages: DataFrame, date: str = "2024-01-01T00:00:00Z", least_b
         if records:
             yield close(records)
 
-    manifest = planned.mapInPandas(write, "path string, records long, bytes long")
+    manifest = map_rows(planned, write, "path string, records long, bytes long")
     return cut_lineage(manifest.withColumn("folder", F.lit(place)), "manifest")
 
 
@@ -150,9 +150,9 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                     rows.append((number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], size, digest, kind,
                                  number(headers.get("WARC-Refers-To")), body if kind == "response" else None))
                 table = pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
-                yield table.astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield table.assign(**{c: pd.Series([row[at] for row in rows], dtype="object") for c, at in (("page_id", 0), ("refers_to", 5))})
 
     files = manifest.select("path", "folder")
     spread = files.repartition(max(1, min(files.count(), 10_000)), "path")
-    return spread.mapInPandas(read, "page_id long, url string, payload_bytes long, payload_digest string, "
+    return map_rows(spread, read, "page_id long, url string, payload_bytes long, payload_digest string, "
                                     "record_type string, refers_to long, payload binary")

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from orderlens.llm.frames import free_name
+
 DIMENSIONS = 512
 UNKNOWN = "und"
 SHARPNESS = 20.0
@@ -135,5 +137,5 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text: C
                     out.append((names[int(share.argmax())], float(1 / share.sum())))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    found = docs.withColumn("language_prediction", predict(text))
-    return found.withColumns({c: F.col(f"language_prediction.{c}") for c in ("lang_pred", "score")}).drop("language_prediction")
+    found = free_name(docs, "language_prediction")
+    return docs.withColumn(found, predict(text)).withColumns({c: F.col(f"{found}.{c}") for c in ("lang_pred", "score")}).drop(found)

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.frames import free_name
 from orderlens.llm.sharding import unit_hash
 from orderlens.session import cut_lineage
 
@@ -58,10 +59,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: int | None = None, s
 
     source_type = docs.schema["source"].dataType.simpleString()
     chances = cut_lineage(sizes.mapInPandas(invert, f"mixed_source {source_type}, mixed_chances array<double>"), "chances")
+    chances = chances.toDF(*(free_name(docs, c) for c in chances.columns))
     draw = unit_hash(F.lit(seed), "doc_id", "text")
-    copies = F.size(F.filter("mixed_chances", lambda p: p <= draw))
-    drawn = docs.join(chances, docs["source"].eqNullSafe(chances["mixed_source"])).withColumn("copies_drawn", copies)
-    drawn = drawn.where("copies_drawn > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies_drawn")))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    mixed = drawn.drop("mixed_source", "mixed_chances", "copies_drawn").withColumn("mixed_place", place)
-    return mixed.repartition("mixed_place").sortWithinPartitions("mixed_place").drop("mixed_place")
+    copies = F.size(F.filter(chances.columns[1], lambda p: p <= draw))
+    drawn, place = free_name(docs, "copies_drawn"), free_name(docs, "mixed_place")
+    mixed = docs.join(chances, docs["source"].eqNullSafe(F.col(chances.columns[0]))).withColumn(drawn, copies)
+    mixed = mixed.where(F.col(drawn) > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(drawn))))
+    mixed = mixed.drop(*chances.columns, drawn).withColumn(
+        place, F.xxhash64(F.lit(seed + 1), "doc_id", F.coalesce("text", F.lit("")), "copy"))
+    return mixed.repartition(place).sortWithinPartitions(place).drop(place)

@@ -12,9 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from orderlens.llm.frames import map_rows, rows_of
 from orderlens.llm.subwords import word_bpe
 
 GROUP_DOCUMENTS = 4096
@@ -54,15 +58,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         tokens = word_bpe(tokenizer_file)
         for batch in batches:
             pieces = []
-            for doc_id, text in zip(batch["doc_id"].astype("object"), batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = tokens.encode(text) + end
                 total = len(ids) // 4
                 pieces += [(doc_id, at, min(capacity, total - at), total, ids[4 * at:4 * (at + capacity)])
                            for at in range(0, total, capacity)]
-            yield pd.DataFrame(pieces, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+            columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
+            yield pd.DataFrame({name: pd.Series(values, dtype="object") for name, values in zip(columns, zip(*pieces))}, columns=columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2, seed: int = 0) -> DataFrame:
@@ -77,13 +81,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     """
     groups = max(1, round(docs.count() / GROUP_DOCUMENTS))
     pieces = token_pieces(docs, tokenizer_file, capacity, end_id)
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens"), F.lit(groups)))
+    pieces = pieces.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens", "ids"), F.lit(groups)))
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
+    def pack(table: pa.Table) -> pa.Table:
+        group = rows_of(table)
         group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
         bins = first_fit_decreasing(group["length"].tolist(), capacity)
         first = int(group["part"].iloc[0]) << 32
-        return group.drop(columns="part").assign(sequence_id=[first + b for b, _ in bins], offset=[o for _, o in bins])
+        group = group.assign(sequence_id=[first + b for b, _ in bins], offset=[o for _, o in bins])
+        return pa.Table.from_pandas(group[schema.names], schema, preserve_index=False)
 
-    return pieces.groupBy("part").applyInPandas(
-        pack, "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long")
+    packed = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
+    schema = to_arrow_schema(StructType.fromDDL(packed))
+    return pieces.groupBy("part").applyInArrow(pack, packed)

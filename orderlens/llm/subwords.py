@@ -26,11 +26,17 @@ class WordBpe(dict):
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
-        self.model = Tokenizer.from_file(path).model
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.added = {token["content"]: token["id"].to_bytes(4, "little") for token in parts["added_tokens"]}
+        self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.pattern = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:
+        if not word.isprintable():
+            # Control signs and letters newer than Python's own are left to the library.
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         # Letter by letter, as the file's normaliser does: no form depends on the letters around it.
         plain = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
         ids = [token.id for piece in self.pattern.findall(plain)
@@ -43,7 +49,12 @@ class WordBpe(dict):
         return found
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        """Ids of a whole text; the file's added tokens are found as they are written."""
+        if not text:
+            return b""
+        if any(token in text for token in self.added):
+            return b"".join(self.added.get(part) or self.encode(part) for part in self.added_pattern.split(text))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def byte_letters() -> dict[int, str]:

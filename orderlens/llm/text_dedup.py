@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
+from orderlens.llm.frames import map_rows
 from orderlens.llm.words import WordHashes, mixed, shingles
 from orderlens.session import cut_lineage
 
@@ -81,8 +82,7 @@ def shingle_signatures(docs: DataFrame, size: int, similarity: float) -> DataFra
             table = pd.DataFrame(out, columns=["n_shingles", "set_a", "set_b", "bands"])
             yield table.assign(doc_id=batch["doc_id"].to_numpy())
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sign, "n_shingles long, set_a long, set_b long, bands array<long>, doc_id long")
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), sign, "n_shingles long, set_a long, set_b long, bands array<long>, doc_id long")
 
 
 def linked_pairs(sets: list[np.ndarray], hundredths: int) -> np.ndarray:

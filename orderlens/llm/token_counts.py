@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.frames import map_rows
 from orderlens.llm.words import MEMO_WORDS
 
 WORD_START = "▁"
@@ -113,6 +114,6 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
             table = pd.DataFrame(rows, columns=["n_words", "n_tokens", "longest_word_tokens"])
             yield table.assign(doc_id=batch["doc_id"].to_numpy())
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        count, "doc_id long, n_words long, n_tokens long, longest_word_tokens long").select(
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), count,
+                    "doc_id long, n_words long, n_tokens long, longest_word_tokens long").select(
         "doc_id", "n_words", "n_tokens", "longest_word_tokens")
