@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.frames import free_name
 from orderlens.llm.jobs import tokenizer_file
 from orderlens.llm.language_id import UNKNOWN, has_letter, learn_prototypes, predict_language
 from orderlens.llm.mixing import mix_sources, tempered_weights
@@ -27,21 +28,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four in five of its five-word shingles."""
+    """Keep the first document of each group that shares four in five of its five-word shingles.
+
+    Null and blank texts are alike with nothing and stay; repeated rows stay once. An empty table gives no rows.
+    """
     # Documents may lack an id or share one, so rows are told apart by numbers in the order of ids.
-    rows = cut_lineage(docs.orderBy(F.col("doc_id").cast("long").asc_nulls_last(), "text").withColumn(
-        "_row", F.monotonically_increasing_id()), "numbered")
-    kept = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, hundredths=80).where("kept")
-    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    row = free_name(docs, "row_number")
+    rows = cut_lineage(docs.orderBy(F.col("doc_id").cast("long").asc_nulls_last(), F.xxhash64("text")).withColumn(
+        row, F.monotonically_increasing_id()), "numbered")
+    kept = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), size=5, hundredths=80).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias(row)), row, "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat documents so that small sources weigh more than their size."""
+    """Repeat documents so that small sources weigh more than their size.
+
+    A null source counts as one, and rows with equal id and text are drawn alike. An empty table gives no rows.
+    """
     return mix_sources(docs, tempered_weights(docs)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pieces of all documents with their places in sequences of 4096 tokens."""
+    """Pieces of all documents with their places in sequences of 4096 tokens. Null and empty texts are one token long; an empty table gives no rows."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
