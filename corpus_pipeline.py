@@ -32,9 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Null and blank texts are alike with nothing and stay; repeated rows stay once. An empty table gives no rows.
     """
-    # Documents may lack an id or share one, so rows are told apart by numbers in the order of ids.
+    # Documents may lack an id or share one, so rows are told apart by numbers in the order of ids, then lengths.
     row = free_name(docs, "row_number")
-    rows = cut_lineage(docs.orderBy(F.col("doc_id").cast("long").asc_nulls_last(), F.xxhash64("text")).withColumn(
+    rows = cut_lineage(docs.orderBy(F.col("doc_id").cast("long").asc_nulls_last(), F.length("text"), F.xxhash64("text")).withColumn(
         row, F.monotonically_increasing_id()), "numbered")
     kept = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), size=5, hundredths=80).where("kept")
     return rows.join(kept.select(F.col("doc_id").alias(row)), row, "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
