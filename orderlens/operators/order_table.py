@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_of
@@ -32,3 +32,21 @@ def corrected(orders: DataFrame, updates: DataFrame) -> DataFrame:
     last = latest_updates(updates).select("order_id", "_cf", "_rating")
     return orders.join(last, "order_id", "left").withColumns({
         "cancellation_flag": F.coalesce("_cf", "cancellation_flag"), "rating": F.coalesce("_rating", "rating")}).select(*orders.columns)
+
+
+def order_states(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state of an order's cancellation flag and rating, with the time from which and until which it was known.
+
+    An order is known from its ``ingested_at``, a correction from its
+    ``updated_at`` but never before its order. Each such time makes one version, even if it changes no value.
+    """
+    own = orders.select("order_id", "ingested_at", F.lit(None).cast("timestamp_ntz").alias("updated_at"), "cancellation_flag", "rating")
+    known = updates.dropDuplicates(["order_id", "updated_at"]).join(own.select("order_id", "ingested_at"), "order_id").select(own.columns)
+    in_time = Window.partitionBy("order_id").orderBy(F.col("updated_at").asc_nulls_first())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    # Corrections known at one time make one version: the state after the last of them.
+    states = own.unionByName(known).select(
+        "order_id", F.greatest("ingested_at", "updated_at").alias("valid_from"), "updated_at",
+        *(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in ("cancellation_flag", "rating")))
+    states = states.withColumn("valid_to", F.lead("valid_from").over(in_time)).where("valid_to IS NULL OR valid_to > valid_from")
+    return states.select("order_id", F.row_number().over(in_time).cast("int").alias("version"), "valid_from", "valid_to", "cancellation_flag", "rating")
