@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates, keep_known_languages
+from orderlens.llm import ranked_search
 from orderlens.llm.archives import read_archives, write_archives
 from orderlens.llm.components import connected_components
 from orderlens.llm.language_id import learn_prototypes, predict_language
@@ -301,3 +302,11 @@ def test_search_matches_all_scores(docs):
                          for w, n in bags[query].items() if w in b) for i, b in bags.items()}
         want = sorted(((round(s, 6), -i) for i, s in scores.items() if s > 0), reverse=True)[:5]
         assert found[query] == [(-i, s) for s, i in want]
+
+
+def test_search_is_the_same_in_many_shards(docs, monkeypatch):
+    """Copies in different shards score the same to the last bit, so ties still go to the smaller id."""
+    queries = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    whole = sorted(search_documents(docs, queries, k=8).collect())
+    monkeypatch.setattr(ranked_search, "SHARD_DOCUMENTS", 30)
+    assert sorted(search_documents(docs, queries, k=8).collect()) == whole
