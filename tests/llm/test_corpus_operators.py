@@ -26,6 +26,7 @@ from orderlens.llm.sharding import shard_documents
 from orderlens.llm.text_dedup import near_duplicates
 from orderlens.llm.token_counts import WORD_START, TokenTrie, count_tokens
 from orderlens.llm.vector_dedup import near_duplicate_vectors
+from orderlens.session import cut_lineage
 
 SYLLABLES = {"aa": "ba be bi bo bu da de di do du ka ke ki ko ku".split(), "zz": "szu rza czy prze kry wzo tru dlo gny mro".split()}
 DOCS = "doc_id long, text string, lang string, source string, family int, rank int, word string"
@@ -310,3 +311,20 @@ def test_search_is_the_same_in_many_shards(docs, monkeypatch):
     whole = sorted(search_documents(docs, queries, k=8).collect())
     monkeypatch.setattr(ranked_search, "SHARD_DOCUMENTS", 30)
     assert sorted(search_documents(docs, queries, k=8).collect()) == whole
+
+
+def test_search_shuffles_hits_alone(docs, monkeypatch):
+    """However many batches the queries come in, no copy of the documents is made for them."""
+    queries = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    whole, plans = sorted(search_documents(docs, queries, k=8).collect()), []
+
+    def noted(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return cut_lineage(df, name)
+
+    monkeypatch.setattr(ranked_search, "cut_lineage", noted)
+    monkeypatch.setattr(ranked_search, "QUERY_BATCH", 4)
+    assert sorted(search_documents(docs, queries, k=8).collect()) == whole
+    visits = [plan for name, plan in plans if name == "hits"]
+    assert len(visits) > 1
+    assert all(plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow") for plan in visits)
