@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import text as T
 from orderlens.operators import uploads as U
-from orderlens.session import is_small
-from orderlens.sources.publish import write_run
+from orderlens.session import cut_lineage, is_small
+from orderlens.sources.publish import write_run, write_runs
 
 MISSING_TEXTS = ["", "na", "n/a", "nan", "null", "none"]
 """Trimmed lower-case texts that stand for a missing value."""
@@ -69,14 +69,25 @@ def typed_cells(csv_lines: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def write_typed_tables(csv_lines: DataFrame, types: DataFrame, folder: str) -> None:
-    """Write each file as a table ``<folder>/file_id=<id>`` with typed columns, in one narrow job per file."""
-    layouts = types.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "type"))).alias("columns"))
-    for file in layouts.toLocalIterator():
-        records = U.split_records(csv_lines.where((F.col("file_id") == file["file_id"]) & (F.col("line_no") >= 1)))
-        names = table_names([c["column_name"] for c in file["columns"]])
-        write_run(records.select(*[
-            typed_value(F.get("fields", F.lit(c["position"])), c["type"]).alias(name) for name, c in zip(names, file["columns"])]),
-            f"{folder}/file_id={file['file_id']}")
+    """Write each file as a table ``<folder>/file_id=<id>`` with typed columns, in one job for all files of the same layout.
+
+    Records are first stored by layout, so each job reads only its own.
+    """
+    columns = F.array_sort(F.collect_list(F.struct("position", "column_name", "type")))
+    files = types.groupBy("file_id").agg(columns.alias("columns")).withColumn("layout", F.sha2(F.to_json("columns"), 256))
+    records = per_file(csv_lines.where("line_no >= 1"), files.select("file_id", "layout"), ["file_id"])
+    records = cut_lineage(records.select("layout", "file_id", "line_no", "line").hint("rebalance", "layout"), "layouts", partition_by=["layout"])
+    layouts = files.groupBy("layout").agg(F.first("columns").alias("columns"), F.collect_list("file_id").alias("files"))
+    for layout in layouts.toLocalIterator():
+        names = table_names([c["column_name"] for c in layout["columns"]])
+        key = "_" * (1 + max(map(len, names))) + "file"
+        rows = U.split_records(records.where(F.col("layout") == layout["layout"])).select(F.col("file_id").alias(key), *[
+            typed_value(F.get("fields", F.lit(c["position"])), c["type"]).alias(name) for name, c in zip(names, layout["columns"])])
+        written = write_runs(rows, key, folder, "file_id")
+        for file_id in layout["files"]:
+            if str(file_id) not in written:
+                # A file without records is an empty table.
+                write_run(rows.drop(key).limit(0), f"{folder}/file_id={file_id}")
 
 
 def table_names(headers: Sequence[str]) -> list[str]:

@@ -10,7 +10,7 @@ from orderlens.operators import prepare as P
 from orderlens.operators import upload_tables as UT
 from orderlens.plans import prepare_jobs, upload_jobs
 from orderlens.session import output_path
-from orderlens.sources.publish import read_latest
+from orderlens.sources.publish import read_latest, write_runs
 
 # Uploads made up for these tests.
 SHOP = ["Order ID,When,total_amount,Paid,Note,Empty,Paid", "7,2024-03-01 10:00,10.5,true,NA,,1", "8,2024-03-01, 4 ,FALSE, kept ,n/a,2,surplus",
@@ -47,6 +47,18 @@ def test_typed_tables_are_stored_per_file(spark, sf001):
         assert table.count() == records and [t for _, t in table.dtypes] == kinds
 
 
+def test_files_of_one_layout_are_written_together(spark, tmp_path, monkeypatch):
+    """Each has its own table, also one without records and one whose header has the names of the folders."""
+    files = {1: ["file_id,run", "1,a", "2,b"], 2: ["file_id,run", "3,c"], 3: ["Paid"], 4: ["file_id,run", "4,d"]}
+    csv = spark.createDataFrame([(i, n, line) for i, content in files.items() for n, line in enumerate(content)], "file_id long, line_no int, line string")
+    jobs = []
+    monkeypatch.setattr(UT, "write_runs", lambda *args: jobs.append(args) or write_runs(*args))
+    UT.write_typed_tables(csv, UT.column_types(csv), str(tmp_path))
+    got = {i: read_latest(spark, f"{tmp_path}/file_id={i}") for i in files}
+    assert {i: sorted(map(tuple, t.collect())) for i, t in got.items()} == {1: [(1, "a"), (2, "b")], 2: [(3, "c")], 3: [], 4: [(4, "d")]}
+    assert got[1].dtypes == [("file_id", "bigint"), ("run", "string")] and got[3].dtypes == [("paid", "double")] and len(jobs) == 2
+
+
 def test_daily_summary_uses_the_columns_a_file_has(spark):
     rows = lines(spark)
     got = {(r.file_id, r.date): tuple(r)[2:] for r in UT.daily_summary(rows.where("file_id = 1"), rows.where("file_id > 1")).collect()}
