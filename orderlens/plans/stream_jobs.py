@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import output_path
-from orderlens.sources.publish import write_run
+from orderlens.sources.publish import save_table, write_run
 from orderlens.sources.tables import order_updates, orders
 from orderlens.streaming import orders_stream as ST
 
@@ -32,19 +32,14 @@ def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the correction feed into the orders: one current row per order.
 
     A new run of the current-orders table (all order columns) is written
-    under the output root and updates for unknown orders go to a quarantine
-    table. The
-    merge is a keyed aggregate of the feed, so applying the same feed again
+    under the output root, and updates of orders that are not in it go to a
+    quarantine table. The merge is a keyed aggregate of the feed, so applying the same feed again
     or in another order gives the same table.
     """
-    o = orders(spark, base_dir)
-    u = order_updates(spark, base_dir)
-    ids = o.select("order_id")
-    write_run(u.join(ids, "order_id", "left_anti"), output_path(spark, "quarantine", "unknown_order_updates"))
-    merged = ST.latest_updates(u.join(ids, "order_id", "left_semi"))
-    current = ST.apply_updates(o, merged)
-    path = write_run(current, output_path(spark, "tables", "current_orders"))
-    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+    updates = order_updates(spark, base_dir)
+    current = save_table(ST.apply_updates(orders(spark, base_dir), ST.latest_updates(updates)), output_path(spark, "tables", "current_orders"))
+    write_run(updates.join(current.select("order_id"), "order_id", "left_anti"), output_path(spark, "quarantine", "unknown_order_updates"))
+    return current.select(*UPSERT_COLUMNS)
 
 
 def stream_order_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -176,3 +176,12 @@ def test_later_runs_read_only_new_records(spark, sf0001, tmp_path):
     assert [len(s) for s in stored] == [1, 2, 3] and stored[2][:2] == stored[1]
     assert sum(stored[2]) == duck(sf0001).execute("SELECT COUNT(DISTINCT order_id) FROM order_lines").fetchone()[0]
     assert daily.agg({"daily_orders": "sum"}).first()[0] <= sum(stored[2])
+
+
+@pytest.mark.parametrize("job,module", [(J.order_upsert, J)], ids=["batch"])
+def test_unknown_updates_are_found_by_ids_alone(spark, sf0001, monkeypatch, job, module):
+    """The orders with all their columns are merged once, not again for the quarantine."""
+    plans = []
+    monkeypatch.setattr(module, "write_run", lambda df, table: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    job(spark, sf0001)
+    assert len(plans) == 1 and "LeftAnti" in plans[0] and "datetime#" not in plans[0]
