@@ -23,7 +23,7 @@ from orderlens.functions.calendar import day_of
 from orderlens.functions.money import cents
 from orderlens.operators.series import DAILY_MEASURES, add_anomaly_flags, add_window_features
 from orderlens.session import cut_lineage
-from orderlens.sources.publish import complete_runs, write_run
+from orderlens.sources.publish import complete_runs, save_table, write_run
 from orderlens.streaming.period_totals import period_totals
 
 FILES_PER_BATCH = 1000
@@ -285,6 +285,6 @@ def upsert_stream(spark: SparkSession, updates_source: str, orders: DataFrame, p
     Corrections of unknown orders go to a quarantine table.
     """
     updates = _append(file_stream(spark, updates_source), paths, "order_updates")
-    write_run(updates.join(orders.select("order_id"), "order_id", "left_anti"), paths.table("unknown_updates"))
-    path = write_run(apply_updates(orders, latest_updates(updates)), paths.table("current_orders"))
-    return spark.read.parquet(path)
+    current = save_table(apply_updates(orders, latest_updates(updates)), paths.table("current_orders"))
+    write_run(updates.join(current.select("order_id"), "order_id", "left_anti"), paths.table("unknown_updates"))
+    return current

@@ -178,7 +178,7 @@ def test_later_runs_read_only_new_records(spark, sf0001, tmp_path):
     assert daily.agg({"daily_orders": "sum"}).first()[0] <= sum(stored[2])
 
 
-@pytest.mark.parametrize("job,module", [(J.order_upsert, J)], ids=["batch"])
+@pytest.mark.parametrize("job,module", [(J.order_upsert, J), (J.stream_order_upsert, ST)], ids=["batch", "stream"])
 def test_unknown_updates_are_found_by_ids_alone(spark, sf0001, monkeypatch, job, module):
     """The orders with all their columns are merged once, not again for the quarantine."""
     plans = []
