@@ -13,8 +13,9 @@ never shuffles the order rows by a possibly skewed business key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import FINE, fine_parts
@@ -291,12 +292,16 @@ def apply_stored(rows: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- null report
 
 
+FLAGS_PER_NUMBER = 63
+"""Null flags that are held in one long."""
+
+
 def null_report(df: DataFrame, id_col: str | None = None) -> DataFrame:
     """Missing cells per column (floating-point NaN counts as missing).
 
     With ``id_col`` the rows are repeated deliveries of records keyed by it:
     each record is counted once by de-duplicating ``(id, null flags)``, so
-    the shuffle carries one small flag per column instead of every value.
+    the shuffle carries one bit per column instead of every value.
     """
     from pyspark.sql.types import DoubleType, FloatType
 
@@ -307,12 +312,14 @@ def null_report(df: DataFrame, id_col: str | None = None) -> DataFrame:
         return c.isNull()
 
     fields = df.schema.fields
-    flags = df.select(*([F.col(id_col)] if id_col else []),
-                      *[missing(f).cast("byte").alias(f"_m{i}") for i, f in enumerate(fields)])
+    bits = [F.shiftleft(missing(f).cast("long"), i % FLAGS_PER_NUMBER) for i, f in enumerate(fields)]
+    flags = df.select(*([F.col(id_col).alias("_id")] if id_col else []), *[
+        reduce(Column.bitwiseOR, bits[at:at + FLAGS_PER_NUMBER]).alias(f"_flags{at // FLAGS_PER_NUMBER}")
+        for at in range(0, len(bits), FLAGS_PER_NUMBER)])
     if id_col:
         flags = flags.distinct()
-    row = flags.agg(F.count(F.lit(1)).alias("_n"),
-                    *[F.coalesce(F.sum(f"_m{i}"), F.lit(0)).cast("long").alias(f"_m{i}") for i in range(len(fields))])
+    row = flags.agg(F.count(F.lit(1)).alias("_n"), *[
+        F.count_if(F.getbit(f"_flags{i // FLAGS_PER_NUMBER}", F.lit(i % FLAGS_PER_NUMBER)) == 1).alias(f"_m{i}") for i in range(len(fields))])
     arr = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_m{i}").alias("n_null"))
                     for i, f in enumerate(fields)])
     return row.select(F.explode(arr).alias("_r"), "_n").select(

@@ -88,3 +88,14 @@ def test_preprocess_runs_and_scales(spark, sf0001):
     assert {"restaurant_encoded", "city_le", "weather_le"} <= cols
     row = df.agg(F.min("city_le"), F.max("city_le"), F.count(F.lit(1))).first()
     assert row[0] == 0.0 and row[1] == 1.0 and row[2] > 0
+
+
+def test_null_report_keeps_one_number_for_all_flags(spark):
+    """More than 63 columns need a second number; a repeated record counts once."""
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "id string").select(
+        "id", *(F.when(F.col("id") == "a", F.lit(float("nan") if i % 2 else 1.0)).alias(f"c{i}") for i in range(70)))
+    report = P.null_report(rows, "id")
+    assert {r.column_name: (r.n_null, r.n_orders) for r in report.collect()} == {"id": (1, 3)} | {f"c{i}": (3 if i % 2 else 2, 3) for i in range(70)}
+    shuffled = next(line for line in P.null_report(rows.select("id", "c0", "c1"), "id")._jdf.queryExecution().executedPlan().toString().splitlines()
+                    if "Exchange hashpartitioning" in line)
+    assert shuffled.count("#") == 2 + shuffled.count("plan_id=#")
