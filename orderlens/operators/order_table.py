@@ -19,11 +19,11 @@ def last_uploaded(uploads: DataFrame) -> DataFrame:
         F.max_by(row, F.struct("file_id", "line_no")).alias("row")).select("order_id", "row.*")
 
 
-def all_orders(feed: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Every order once, with its ``source``: whole from the feed if it is there, else from the uploads."""
+def all_orders(feed: DataFrame, uploads: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every order once, with its ``source`` and corrections: whole from the feed if it is there, else from the uploads."""
     own = distinct_orders(feed, ORDER_COLUMNS)
-    added = last_uploaded(uploads).join(own.select("order_id"), "order_id", "left_anti")
-    rows = own.withColumn("source", F.lit("feed")).unionByName(added.withColumn("source", F.lit("upload")))
+    added = last_uploaded(uploads).join(feed.select("order_id"), "order_id", "left_anti")
+    rows = corrected(own, updates).withColumn("source", F.lit("feed")).unionByName(corrected(added, updates).withColumn("source", F.lit("upload")))
     return rows.withColumn("date", day_of("datetime")).select(*COLUMNS)
 
 

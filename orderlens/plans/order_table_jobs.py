@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators.order_table import all_orders, corrected, order_states
+from orderlens.operators.order_table import all_orders, order_states
 from orderlens.plans.upload_jobs import sales_export_ingest
 from orderlens.session import cut_lineage, output_path
 from orderlens.sources.dated_table import is_current, read_days, update_days
@@ -24,12 +24,12 @@ def unified_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     base = base_dir.rstrip("/")
     table = output_path(spark, "tables", f"unified_orders-{hashlib.sha1(base.encode()).hexdigest()[:12]}")
     uploads, updates = sales_export_ingest(spark, base), order_updates(spark, base)
-    rows = all_orders(order_lines(spark, base), uploads)
+    rows = all_orders(order_lines(spark, base), uploads, updates)
     if not is_current(spark, table, [f"{base}/{name}.parquet" for name in ("order_lines", "upload_lines", "order_updates")]):
         rows = cut_lineage(rows, "all_orders")
         write_run(uploads.where("order_id IS NULL"), f"{table}/uploads_without_id")
         write_run(updates.join(rows.select("order_id"), "order_id", "left_anti"), f"{table}/unknown_updates")
-        update_days(corrected(rows, updates), table)
+        update_days(rows, table)
     return read_days(spark, table, rows.schema)
 
 

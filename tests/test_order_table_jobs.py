@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators.order_table import all_orders
 from orderlens.plans.order_table_jobs import unified_orders
 from orderlens.session import output_path
-from orderlens.sources.tables import ORDER_COLUMNS
+from orderlens.sources.tables import ORDER_COLUMNS, order_lines, order_updates
 
 DAY = dt.datetime(2024, 3, 1, 12)
 
@@ -74,3 +75,11 @@ def test_precedence_corrections_and_changed_days(spark, folder):
     assert one_day.count() == 1
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_whole_orders_are_read_once(spark, sf0001):
+    """Uploads are compared with the feed by order ids alone."""
+    feed = order_lines(spark, sf0001)
+    uploads = spark.createDataFrame([], feed.withColumns({"file_id": F.lit(1), "line_no": F.lit(1)}).schema)
+    plan = all_orders(feed, uploads, order_updates(spark, sf0001))._jdf.queryExecution().sparkPlan().toString()
+    assert sum("FileScan" in line and "datetime#" in line for line in plan.splitlines()) == 1
