@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import day_of
 from orderlens.functions.money import cents
+from orderlens.operators.enrich import small_lookup
 from orderlens.operators.series import add_anomaly_flags, daily_revenue
 from orderlens.session import cut_lineage
 
 LOOKBACK = 30
+OWNED_PER_TASK = 100_000
 
 
 def revenue_drivers(orders: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -48,8 +50,17 @@ def product_likeness(owned: DataFrame) -> DataFrame:
 
 
 def recommendations(owned: DataFrame, likeness: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` products that each customer lacks and that are most like those they have."""
-    scores = owned.join(likeness, "product").groupBy("customer_id", F.col("other").alias("product")).agg(F.round(F.sum("likeness"), 6).alias("score"))
+    """The ``k`` products that each customer lacks and that are most like those they have.
+
+    All candidates of a customer, up to the whole catalogue, are made, summed and
+    ranked in one task, so only the products that customers have are shuffled.
+    """
+    # Each product is paired with itself too: that tells which candidates the customer has already.
+    itself = likeness.select("other").distinct().select(F.col("other").alias("product"), "other", F.lit(None).cast("double").alias("likeness"))
+    tasks = max(int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions")), owned.count() // OWNED_PER_TASK + 1)
+    scores = owned.repartition(tasks, "customer_id").join(small_lookup(likeness.unionByName(itself)), "product").groupBy(
+        "customer_id", F.col("other").alias("product")).agg(
+        F.round(F.sum("likeness"), 6).alias("score"), F.bool_or(F.col("product") == F.col("other")).alias("has"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product")
-    return scores.join(owned, ["customer_id", "product"], "left_anti").where("score > 0").withColumn(
-        "rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).select("customer_id", "rank", "product", "score")
+    return scores.where("score > 0 AND NOT has").withColumn("rank", F.row_number().over(best).cast("int")).where(
+        F.col("rank") <= k).select("customer_id", "rank", "product", "score")
