@@ -59,17 +59,23 @@ def with_rates(rows: DataFrame, columns: Sequence[str], rates: DataFrame, fold:
     return out.drop("_fold")
 
 
-def fit_outcome(rows: DataFrame, outcome: str, columns: Sequence[str], numbers: Sequence[str], penalty: float) -> PipelineModel:
-    """Fit on rows that have their ``*_odds``. Numbers without any value are left out, other gaps get the median."""
+def fit_outcome(rows: DataFrame, outcome: str, columns: Sequence[str], numbers: Sequence[str], penalties: Sequence[float]) -> list[PipelineModel]:
+    """A model for each penalty, fitted on rows that have their ``*_odds``. Numbers without any value are left out, other gaps get the median.
+
+    Medians and scales don't depend on the penalty, so all models share them.
+    """
     present = rows.agg(*(F.count(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in numbers)).first()
     known = [c for c in numbers if present[c]]
     filled = [f"{c}_filled" for c in known]
-    return Pipeline(stages=[
+    prepared = Pipeline(stages=[
         *([Imputer(inputCols=known, outputCols=filled, strategy="median")] if known else []),
         VectorAssembler(inputCols=[*(f"{c}_odds" for c in columns), *filled], outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        LogisticRegression(labelCol=outcome, regParam=penalty, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_class"),
     ]).fit(rows)
+    features = prepared.transform(rows).select(outcome, "features")
+    return [PipelineModel([*prepared.stages, LogisticRegression(
+        labelCol=outcome, regParam=penalty, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_class").fit(features)])
+        for penalty in penalties]
 
 
 def outcome_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

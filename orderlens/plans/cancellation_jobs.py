@@ -62,8 +62,10 @@ def cancellation_risk(spark: SparkSession, base_dir: str) -> DataFrame:
         rates = cut_lineage(OM.outcome_rates(train, TEXTS, "cancelled", OM.fold_of("order_id")), "cancellation_rates")
         known = cut_lineage(OM.with_rates(train, TEXTS, rates, OM.fold_of("order_id")), "cancellation_training")
         checked = cut_lineage(later(placed.where("part = 'validation' AND cancelled IS NOT NULL"), rates), "cancellation_validation")
-        models = [OM.fit_outcome(known, "cancelled", TEXTS, NUMBERS, penalty) for penalty in PENALTIES]
-        losses = [OM.outcome_probability(m, checked).agg(OM.log_loss(F.col("cancelled"), F.col("probability"))).first()[0] or 0.0 for m in models]
+        models = OM.fit_outcome(known, "cancelled", TEXTS, NUMBERS, PENALTIES)
+        for i, model in enumerate(models):
+            checked = OM.outcome_probability(model, checked).withColumnRenamed("probability", f"risk_{i}")
+        losses = [loss or 0.0 for loss in checked.agg(*(OM.log_loss(F.col("cancelled"), F.col(f"risk_{i}")) for i in range(len(models)))).first()]
         best = models[losses.index(min(losses))]
         rate = rates.where("column_name IS NULL").first()["rate"]
         found = OM.outcome_probability(best, later(test, rates)).select(F.lit("cancellation_risk").alias("series"), F.col("cancelled").alias("actual"), F.explode(

@@ -66,3 +66,11 @@ def test_no_training_day(spark, tmp_path):
     spark.read.parquet(str(tmp_path / "all/order_lines.parquet")).where("datetime < '2024-01-02'").write.parquet(f"{one_day}/order_lines.parquet")
     spark.read.parquet(str(tmp_path / "all/order_updates.parquet")).write.parquet(f"{one_day}/order_updates.parquet")
     assert [tuple(r) for r in C.cancellation_risk(spark, one_day).select("risk").distinct().collect()] == [(0.5,)]
+
+
+def test_models_of_all_penalties_share_medians_and_scales(spark):
+    rows = spark.createDataFrame([(n % 2, float(n % 2), None if n % 5 == 0 else float(n)) for n in range(40)], "yes int, kind_odds double, size double")
+    light, strong = OM.fit_outcome(rows, "yes", ["kind"], ["size"], (0.01, 10.0))
+    assert [s.uid for s in light.stages[:-1]] == [s.uid for s in strong.stages[:-1]]
+    spread = [OM.outcome_probability(m, rows).agg(F.max("probability") - F.min("probability")).first()[0] for m in (light, strong)]
+    assert spread[0] > 2 * spread[1] > 0
