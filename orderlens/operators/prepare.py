@@ -251,6 +251,12 @@ def fit_minmax(df: DataFrame, columns: Sequence[str] = tuple(SCALED_MEASURES)) -
     return row.select(F.explode(arr).alias("_p")).select("_p.*")
 
 
+def dictionary_minmax(table: DataFrame, value_col: str, suffix: str) -> DataFrame:
+    """What :func:`fit_minmax` finds in the columns that a dictionary adds to the rows it was fitted on: each of its values is in some row."""
+    return table.groupBy(F.concat("column_name", F.lit(suffix)).alias("column_name")).agg(
+        F.min(F.col(value_col).cast("double")).alias("min"), F.max(F.col(value_col).cast("double")).alias("max"))
+
+
 def apply_minmax(df: DataFrame, params: DataFrame, columns: Sequence[str] = tuple(SCALED_MEASURES),
                  inverse: bool = False) -> DataFrame:
     """Scale to [0, 1] with ``(x − min) / (max − min)``, 0 for a constant column;

@@ -16,7 +16,7 @@ from orderlens.operators import prepare as P
 from orderlens.plans.upload_jobs import sales_export_ingest
 from orderlens.session import cut_lineage, output_path
 from orderlens.sources.publish import is_reusable, latest_run, save_table
-from orderlens.sources.tables import orders
+from orderlens.sources.tables import order_lines, orders
 
 O = "WITH o AS (SELECT DISTINCT * FROM order_lines)"
 
@@ -140,7 +140,6 @@ FROM l, g WHERE value IS NOT NULL GROUP BY column_name, value, g
 
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dictionary codes of seven low-cardinality columns (null coded as the text nan)."""
-    from orderlens.sources.tables import order_lines
     return _save(P.fit_label_codes(order_lines(spark, base_dir)), "label_codes")
 
 
@@ -170,7 +169,6 @@ MINMAX_SCALE_SQL = O + ",\nmm AS (SELECT " + ", ".join(
 
 
 def null_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from orderlens.sources.tables import order_lines
     return P.null_report(order_lines(spark, base_dir), id_col="order_id")
 
 
@@ -216,14 +214,14 @@ def fit_preprocessing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, di
     o = P.apply_group_medians(o, save("medians", med), save("fallback", fallback), materialized=True)
     o = P.apply_modes(o, save("modes", P.fit_modes(o)))
     o = P.apply_fences(o, save("fences", P.fit_fences(o)))
-    o = cut_lineage(o, "cleaned_orders")
     save("overall_mean", P.fit_overall_mean(o))
-    o = P.apply_dictionary(o, save("target_encoding", P.fit_target_encoding(o)), P.TARGET_ENCODED, "encoded", "_encoded",
-                           materialized=True)
-    o = P.apply_dictionary(o, save("label_codes", P.fit_label_codes(o)), P.LABEL_COLUMNS, "code", "_le", null_key="nan",
-                           materialized=True)
-    scaled = [*P.SCALED_MEASURES, *P.ENCODED]
-    return P.apply_minmax(o, save("minmax", P.fit_minmax(o, scaled)), scaled), stored
+    targets = save("target_encoding", P.fit_target_encoding(o))
+    labels = save("label_codes", P.fit_label_codes(o))
+    save("minmax", P.fit_minmax(o).unionByName(P.dictionary_minmax(targets, "encoded", "_encoded")).unionByName(
+        P.dictionary_minmax(labels, "code", "_le")))
+    o = P.apply_dictionary(o, targets, P.TARGET_ENCODED, "encoded", "_encoded", materialized=True)
+    o = P.apply_dictionary(o, labels, P.LABEL_COLUMNS, "code", "_le", null_key="nan", materialized=True)
+    return P.apply_minmax(o, stored["minmax"], [*P.SCALED_MEASURES, *P.ENCODED]), stored
 
 
 def preprocess_uploaded_orders(spark: SparkSession, base_dir: str) -> DataFrame:

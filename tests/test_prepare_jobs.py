@@ -99,3 +99,10 @@ def test_null_report_keeps_one_number_for_all_flags(spark):
     shuffled = next(line for line in P.null_report(rows.select("id", "c0", "c1"), "id")._jdf.queryExecution().executedPlan().toString().splitlines()
                     if "Exchange hashpartitioning" in line)
     assert shuffled.count("#") == 2 + shuffled.count("plan_id=#")
+
+
+def test_ranges_of_codes_are_those_of_the_coded_rows(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 9.0), (None, 4.0)], "customer string, total_amount double")
+    codes = P.fit_target_encoding(rows, ["customer"])
+    coded = P.apply_dictionary(rows, codes, ["customer"], "encoded", "_encoded")
+    assert P.dictionary_minmax(codes, "encoded", "_encoded").collect() == P.fit_minmax(coded, ["customer_encoded"]).collect()
