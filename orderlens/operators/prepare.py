@@ -239,6 +239,33 @@ def apply_dictionary(df: DataFrame, table: DataFrame, columns: Sequence[str], va
     return df
 
 
+FREQUENT_VALUES = 10_000
+"""Values held by more than one in so many rows are at most so many, so they are sent to every task."""
+ROWS_PER_TASK = 250_000
+
+
+def distinct_encoded(rows: DataFrame, table: DataFrame, column: str, id_col: str) -> DataFrame:
+    """Distinct ``rows`` with ``{column}_encoded``, looked up in a ``(value, n, encoded)`` table of any size.
+
+    Both take one shuffle of the rows: copies of a row have the same value, so they meet
+    where the value meets its code. Rows with a frequent value or none are
+    spread by ``id_col`` instead. The number of tasks grows with the rows,
+    so what a task holds doesn't.
+    """
+    n = rows.count()
+    often = F.col("n") > n // FREQUENT_VALUES
+    frequent = table.where(often).select(F.col("value").alias("_value"), F.col("encoded").alias("_frequent"))
+    rare = table.where(~often).select(F.col("value").alias("_key"), F.col("encoded").alias("_rare"))
+    value = F.col(column).cast("string")
+    spread = rows.join(F.broadcast(frequent), value == F.col("_value"), "left").withColumn(
+        "_key", F.when(value.isNull() | F.col("_value").isNotNull(), F.col(id_col).cast("string")).otherwise(value)).drop("_value")
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n // ROWS_PER_TASK + 1)
+    once = spread.repartition(tasks, "_key").distinct()
+    # An id may read like a value.
+    encoded = F.coalesce("_frequent", F.when(value == F.col("_key"), F.col("_rare")))
+    return once.join(rare.hint("shuffle_hash"), "_key", "left").select(*rows.columns, encoded.alias(f"{column}_encoded"))
+
+
 # ---------------------------------------------------------------- min-max scaling
 
 

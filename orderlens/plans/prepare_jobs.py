@@ -16,7 +16,7 @@ from orderlens.operators import prepare as P
 from orderlens.plans.upload_jobs import sales_export_ingest
 from orderlens.session import cut_lineage, output_path
 from orderlens.sources.publish import is_reusable, latest_run, save_table
-from orderlens.sources.tables import order_lines, orders
+from orderlens.sources.tables import distinct_orders, order_lines, orders
 
 O = "WITH o AS (SELECT DISTINCT * FROM order_lines)"
 
@@ -209,19 +209,26 @@ def fit_preprocessing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, di
         stored[name] = save_table(params, _parameter_table(spark, base_dir, name))
         return stored[name]
 
-    o = cut_lineage(orders(spark, base_dir), "orders")
+    # Customers grow with the orders. Their encoding depends on the amounts alone, so it is there when whole orders are shuffled, once.
+    lines = order_lines(spark, base_dir)
+    amounts = cut_lineage(distinct_orders(lines, ["customer_id", "total_amount"]), "order_amounts")
+    capped = P.apply_fences(amounts, P.fit_fences(amounts, ["total_amount"]), ["total_amount"])
+    customers = cut_lineage(P.fit_target_encoding(capped, ["customer_id"]), "customer_encoding")
+    o = cut_lineage(P.distinct_encoded(lines, customers, "customer_id", "order_id"), "orders")
     med, fallback = P.fit_group_medians(o)
     o = P.apply_group_medians(o, save("medians", med), save("fallback", fallback), materialized=True)
     o = P.apply_modes(o, save("modes", P.fit_modes(o)))
     o = P.apply_fences(o, save("fences", P.fit_fences(o)))
     save("overall_mean", P.fit_overall_mean(o))
-    targets = save("target_encoding", P.fit_target_encoding(o))
+    others = [c for c in P.TARGET_ENCODED if c != "customer_id"]
+    targets = save("target_encoding", P.fit_target_encoding(o, others).unionByName(customers))
     labels = save("label_codes", P.fit_label_codes(o))
     save("minmax", P.fit_minmax(o).unionByName(P.dictionary_minmax(targets, "encoded", "_encoded")).unionByName(
         P.dictionary_minmax(labels, "code", "_le")))
-    o = P.apply_dictionary(o, targets, P.TARGET_ENCODED, "encoded", "_encoded", materialized=True)
+    columns = [c for c in o.columns if c not in P.ENCODED]
+    o = P.apply_dictionary(o, targets, others, "encoded", "_encoded", materialized=True)
     o = P.apply_dictionary(o, labels, P.LABEL_COLUMNS, "code", "_le", null_key="nan", materialized=True)
-    return P.apply_minmax(o, stored["minmax"], [*P.SCALED_MEASURES, *P.ENCODED]), stored
+    return P.apply_minmax(o.select(*columns, *P.ENCODED), stored["minmax"], [*P.SCALED_MEASURES, *P.ENCODED]), stored
 
 
 def preprocess_uploaded_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,6 +101,19 @@ def test_null_report_keeps_one_number_for_all_flags(spark):
     assert shuffled.count("#") == 2 + shuffled.count("plan_id=#")
 
 
+def test_whole_rows_meet_their_codes_in_one_shuffle(spark, monkeypatch):
+    """Frequent values, rare ones, nulls, unknown values and an id that reads like a value; copies count once."""
+    monkeypatch.setattr(P, "FREQUENT_VALUES", 4)
+    rows = [("1", "often", 1.0), ("2", "often", 2.0), ("3", "often", 3.0), ("4", "rare", 4.0), ("rare", None, 5.0), ("6", "new", 6.0), ("7", "odd", None)]
+    orders = spark.createDataFrame(rows + rows[2:5], "id string, customer string, amount double")
+    codes = spark.createDataFrame([("often", 3, 0.5), ("rare", 1, 0.25), ("odd", 0, 0.125)], "value string, n long, encoded double")
+    found = P.distinct_encoded(orders, codes, "customer", "id")
+    expected = {"often": 0.5, "rare": 0.25, "odd": 0.125}
+    assert sorted(found.collect(), key=lambda r: r.id) == sorted([(*r, expected.get(r[1])) for r in rows])
+    exchanges = [line for line in P.distinct_encoded(orders, codes, "customer", "id")._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and sum("REPARTITION_BY_NUM" in line for line in exchanges) == 1
+
+
 def test_ranges_of_codes_are_those_of_the_coded_rows(spark):
     rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 9.0), (None, 4.0)], "customer string, total_amount double")
     codes = P.fit_target_encoding(rows, ["customer"])
