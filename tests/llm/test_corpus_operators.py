@@ -18,7 +18,7 @@ from orderlens.llm.archives import read_archives, write_archives
 from orderlens.llm.components import connected_components
 from orderlens.llm.language_id import learn_prototypes, predict_language
 from orderlens.llm.language_model import (
-    CLASSES, END, PADDING, WINDOW, Attention, earlier_uses, score_texts, smoothing, training_windows, window_ids, windows_of)
+    CLASSES, END, PADDING, WINDOW, Attention, WordPieces, earlier_uses, score_texts, smoothing, training_windows, window_ids, windows_of)
 from orderlens.llm.mixing import cumulative_poisson, mix_sources
 from orderlens.llm.packing import first_fit_decreasing, pack_documents
 from orderlens.llm.ranked_search import B, K1, search_documents
@@ -183,6 +183,16 @@ def test_attention_gradient_and_windows():
         assert rows[:, 1:][counts].tolist() == list(range(1, length))
 
 
+def test_words_cut_together_have_the_subwords_of_each_alone():
+    rng = random.Random(7)
+    # Made-up words for this test, some with white space that doesn't part words, broken UTF-8 or marks of special tokens.
+    parts = ["a", "the", "'s", "12", "\u3000", "\xa0", "\x1c", "\x85", "é", "中", "\ud800", "!", "<|endoftext|>"]
+    words = ["".join(rng.choices(parts, k=rng.randint(1, 4))).encode("utf-8", "surrogatepass") for _ in range(2000)] + [b"", b"\xff", b"a\xe3", b"\x80b"]
+    together, alone = (WordPieces(tokenizer("byte_bpe_50k.tiktoken")) for _ in range(2))
+    together.remember(words)
+    assert len(together) > 300 and all(together[word] == alone[word] for word in words)
+
+
 def test_training_windows_hold_every_text_whole(spark):
     texts = ["ba", None, "", " ".join(["ba"] * 31), " ".join(["ba"] * 32), " ".join(["ba"] * 5000)]
     made = spark.createDataFrame([(t,) for t in texts], "text string")
