@@ -8,6 +8,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +23,7 @@ from orderlens.llm.language_model import (
     CLASSES, END, PADDING, WINDOW, Attention, WordPieces, earlier_uses, score_texts, smoothing, training_windows, window_ids, windows_of)
 from orderlens.llm.mixing import cumulative_poisson, mix_sources
 from orderlens.llm.packing import first_fit_decreasing, pack_documents
-from orderlens.llm.ranked_search import B, K1, search_documents
+from orderlens.llm.ranked_search import B, COUNTED_DOCUMENTS, K1, count_terms, search_documents, shards_of
 from orderlens.llm.sharding import shard_documents
 from orderlens.llm.text_dedup import near_duplicates
 from orderlens.llm.token_counts import WORD_START, TokenTrie, count_tokens
@@ -323,6 +325,19 @@ def test_search_is_the_same_in_many_shards(docs, monkeypatch):
     assert sorted(search_documents(docs, queries, k=8).collect()) == whole
 
 
+def test_search_memory_does_not_grow_with_texts():
+    """Words are counted for few texts at a time, and a shard of long texts has fewer of them."""
+    batch = pd.DataFrame({"id": range(3 * COUNTED_DOCUMENTS + 1), "text": "a b a"})
+    counted = list(count_terms(iter([batch])))
+    assert max(map(len, counted)) == COUNTED_DOCUMENTS and [i for part in counted for i in part["id"]] == list(batch["id"])
+    assert all(row == [2, 1] for part in counted for row in part["counts"])
+    sizes = [3, 3, 3, 20, 0, 1, 1, 1, 1, 1, 5, 5]
+    rows = pa.table({"id": range(12), "terms": [[0] * n for n in sizes]})
+    for step in (1, 5, 12):
+        found = [shard["id"].to_pylist() for shard in shards_of(iter(rows.to_batches(step)), 4, 10)]
+        assert found == [[0, 1, 2], [3], [4, 5, 6, 7], [8, 9, 10], [11]]
+
+
 def test_search_shuffles_hits_alone(docs, monkeypatch):
     """However many batches the queries come in, no copy of the documents is made for them."""
     queries = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
